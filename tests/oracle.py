@@ -12,6 +12,10 @@ import pandas as pd
 
 
 def _scalar(v):
+    if isinstance(v, float):
+        if v != v:
+            return None
+        return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, datetime.datetime):
         return pd.Timestamp(v).value // 1000
     if isinstance(v, datetime.date):
@@ -38,8 +42,6 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]").astype("int64").where(s.notna(), None).astype("object")
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(6).astype("object").where(s.notna(), None)
         else:
             out[c] = s.astype("object").map(lambda v: None if v is None or (not hasattr(v, "__len__") and pd.isna(v)) else _scalar(v))
     return out
