@@ -1,8 +1,9 @@
 -- Cumulative totals per job and key with each job's tick and period.
-WITH d AS (
-  SELECT c.*, j.tick_ms, j.period_ms FROM counter_events c JOIN job_configs j USING (job_id)
-  WHERE event_ms IS NOT NULL
+WITH d0 AS (
+  SELECT * FROM counter_events
   QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY arrival_ts, attempt) = 1
+), d AS (
+  SELECT d0.*, j.tick_ms, j.period_ms FROM d0 JOIN job_configs j USING (job_id) WHERE event_ms IS NOT NULL
 ), p AS (
   SELECT job_id, event_key, tick_ms, period_ms,
          event_ms - ((event_ms % period_ms) + period_ms) % period_ms AS pstart,

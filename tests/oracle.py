@@ -52,6 +52,8 @@ def assert_same(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     g = _norm(got)
     e = _norm(expected)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    if len(g) == 0:
+        return
     key = lambda df: df.astype(str).apply(lambda r: "\x1f".join(r), axis=1)
     gs = g.assign(_k=key(g)).sort_values("_k").drop(columns="_k").reset_index(drop=True)
     es = e.assign(_k=key(e)).sort_values("_k").drop(columns="_k").reset_index(drop=True)
