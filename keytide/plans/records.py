@@ -19,15 +19,14 @@ from keytide.functions.text import error_text, timestamp_text, tuple_text
 from keytide.functions.zones import local_date, with_zone
 from keytide.operators.failures import bad_by_modulus, failure_budget, failure_rate
 from keytide.operators.keyed import prefix_sum
+from keytide.operators.records import map_records
 from keytide.operators.timers import cumulative_with_reset, timer_totals
+from keytide.operators.validation import SPAN_END_MS, SPAN_START_MS, validate_rows
 from keytide.sources.tables import first_deliveries, read_table, ts_to_epoch_ms
 
 LATE_AFTER_US = 5_000_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
-# The event span the producers promise: March 2026, UTC.
-SPAN_START_MS = 1_772_323_200_000
-SPAN_END_MS = 1_775_001_600_000
 
 
 def counter_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,26 +491,6 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("job_id", "day", "n", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms"))
 
 
-# --- validation -----------------------------------------------------------------
-
-
-def validation_reason(event_key: Column, amount: Column, event_ms: Column) -> Column:
-    """The first reason a raw row is invalid, or null for a valid row."""
-    blank = F.regexp_replace(event_key, r"^\s+|\s+$", "") == F.lit("")
-    return (
-        F.when(event_key.isNull() | blank, F.lit("null_key"))
-        .when(amount.isNull(), F.lit("null_amount"))
-        .when(event_ms.isNull(), F.lit("null_event_time"))
-        .when((event_ms < F.lit(SPAN_START_MS)) | (event_ms >= F.lit(SPAN_END_MS)), F.lit("event_time_out_of_range"))
-    )
-
-
-def validate_rows(rows: DataFrame) -> DataFrame:
-    """Every row with ``valid`` and ``reason`` (null when valid)."""
-    reason = validation_reason(F.col("event_key"), F.col("amount"), F.col("event_ms"))
-    return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-
-
 def sequence_counter_source(
     spark: SparkSession,
     data_dir: str,
@@ -527,3 +506,45 @@ def sequence_counter_source(
 
     jobs = read_table(spark, data_dir, "job_configs").select("job_id")
     return counter_source(spark, jobs, start_value, step, count, spacing_ms, start_ms)
+
+
+def stream_late_drop_count(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
+    """Records a data-driven watermark drops, per key and event hour.
+
+    The watermark before a record is the highest event time among records that
+    arrived earlier, minus the delay; a record at or behind it is dropped. The
+    highest-so-far is a prefix maximum in arrival order: per arrival minute
+    first, carried across minutes on the small per-minute table, then inside
+    each minute, so no task ever holds more than one minute of arrivals.
+    """
+    rec = counter_records(spark, data_dir).where(F.col("event_ms").isNotNull())
+    rec = rec.withColumn("_minute", F.date_trunc("minute", "arrival_ts"))
+    per_minute = rec.groupBy("_minute").agg(F.max("event_ms").alias("_mmax"))
+    carried = per_minute.select(
+        "_minute",
+        F.max("_mmax").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    inside = Window.partitionBy("_minute").orderBy("arrival_ts", "event_seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rec.withColumn("_inside", F.max("event_ms").over(inside)).join(carried, on="_minute")
+    highest = F.greatest(F.col("_inside"), F.col("_before"))
+    dropped = seen.where(F.col("event_ms") <= highest - F.lit(delay_ms))
+    hour = F.timestamp_millis(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(HOUR_MS)))
+    return dropped.groupBy("event_key", hour.alias("window_start")).agg(F.count(F.lit(1)).alias("dropped"))
+
+
+def _describe(batch: pd.DataFrame) -> pd.DataFrame:
+    """Example user code: cents as 64-bit integers and a tidy key."""
+    return pd.DataFrame(
+        {
+            "event_seq": batch["event_seq"],
+            "key_tidy": batch["event_key"].str.strip().str.lower(),
+            "amount_cents": batch["amount"].astype("Int64") * 100,
+        }
+    )
+
+
+def user_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User per-row code over every first delivery, one row in and one out,
+    in Arrow batches; an exception in the code fails the job."""
+    rec = counter_records(spark, data_dir).select("event_seq", "event_key", "amount")
+    return map_records(rec, _describe, "event_seq bigint, key_tidy string, amount_cents bigint")

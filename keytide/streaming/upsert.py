@@ -1,0 +1,85 @@
+"""A per-key totals table merged from each micro-batch (``foreachBatch``).
+
+Each micro-batch writes two versioned folders under the table folder:
+
+* ``seen/batch_id=<b>``   -- record ids first counted in batch ``b``;
+* ``totals/batch_id=<b>`` -- the whole totals table after batch ``b``.
+
+A batch reads only versions of earlier batches, so replaying a batch after a
+failure overwrites its own folders with the same content: the merge is
+idempotent and the streaming checkpoint makes it exactly-once. A record id is
+added once however many times, and in however many batches, it is delivered.
+Readers take the newest ``totals`` version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keytide.sources.tables import COUNTER_EVENTS, first_deliveries, read_stream
+from keytide.streaming.jobs import run_to_end
+
+TOTALS_TABLE_SCHEMA = "event_key string, total bigint, records bigint, last_arrival_ts timestamp, batch_id bigint"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
+    if not _exists(spark, folder):
+        return None
+    return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge one micro-batch of records into the totals table at ``table``."""
+    spark = batch.sparkSession
+    firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts")
+    seen = _earlier(spark, f"{table}/seen", batch_id, "event_seq bigint, batch_id bigint")
+    if seen is not None:
+        firsts = firsts.join(seen.select("event_seq"), on="event_seq", how="left_anti")
+    firsts = firsts.persist()
+    firsts.select("event_seq").write.mode("overwrite").parquet(f"{table}/seen/batch_id={batch_id}")
+    added = firsts.groupBy(F.struct("event_key").alias("_k")).agg(
+        F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias("_t"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("arrival_ts").alias("_a"),
+    )
+    previous = _earlier(spark, f"{table}/totals", batch_id, TOTALS_TABLE_SCHEMA)
+    if previous is not None:
+        last = previous.agg(F.max("batch_id")).scalar()
+        previous = previous.where(F.col("batch_id") == last).select(
+            F.struct("event_key").alias("_k"), "total", "records", "last_arrival_ts"
+        )
+        merged = previous.join(added, on="_k", how="full").select(
+            "_k",
+            (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_t"), F.lit(0))).alias("total"),
+            (F.coalesce(F.col("records"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("records"),
+            F.greatest(F.col("last_arrival_ts"), F.col("_a")).alias("last_arrival_ts"),
+        )
+    else:
+        merged = added.select("_k", F.col("_t").alias("total"), F.col("_n").alias("records"), F.col("_a").alias("last_arrival_ts"))
+    merged.select(F.col("_k.event_key").alias("event_key"), "total", "records", "last_arrival_ts").write.mode(
+        "overwrite"
+    ).parquet(f"{table}/totals/batch_id={batch_id}")
+    firsts.unpersist()
+
+
+def upsert_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None):
+    """Stream record files into the totals table, one merge per micro-batch."""
+    stream = read_stream(spark, source, COUNTER_EVENTS, max_files)
+    writer = stream.writeStream.foreachBatch(lambda df, b: merge_batch(df, b, table)).option(
+        "checkpointLocation", checkpoint
+    )
+    return run_to_end(writer)
+
+
+def totals_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of the totals table."""
+    versions = spark.read.schema(TOTALS_TABLE_SCHEMA).parquet(f"{table}/totals")
+    newest = versions.agg(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
