@@ -28,9 +28,13 @@ from keytide.sources.tables import read_table
 ROOT_JOB_PATTERN = r"^[a-z0-9]+://[^/]+/([^/]+)/[^/]+$"
 
 
-def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``checkpoint_files`` listing table in ``data_dir``."""
+    return read_table(spark, data_dir, "checkpoint_files")
+
+
+def with_parts(files: DataFrame) -> DataFrame:
     """The listing with ``checkpoint_root`` and the state-folder parts."""
-    files = read_table(spark, data_dir, "checkpoint_files")
     return files.withColumn("checkpoint_root", checkpoint_root(F.col("path"))).withColumn(
         "_st", state_parts(F.col("path"))
     )
@@ -49,24 +53,24 @@ def _partition_files(files: DataFrame) -> DataFrame:
     )
 
 
-def manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifests(files: DataFrame) -> DataFrame:
     """State-version files ``<v>.zip`` with their parsed SST entries
     (``_entries`` is null when the manifest does not read)."""
-    parts = _partition_files(listing(spark, data_dir))
+    parts = _partition_files(with_parts(files))
     return parts.withColumn("version", version_of(F.col("_rest"))).where(F.col("version").isNotNull()).withColumn(
         "_entries", parse_manifest(F.col("content"))
     )
 
 
-def sst_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = _partition_files(listing(spark, data_dir))
+def sst_files(files: DataFrame) -> DataFrame:
+    parts = _partition_files(with_parts(files))
     return parts.withColumn("dfs_file", sst_name(F.col("_rest"))).where(F.col("dfs_file").isNotNull())
 
 
-def checkpoint_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_listing_job_of(files: DataFrame) -> DataFrame:
     """Per root, operator and partition folder: latest state version, files
     anywhere under the folder and their bytes."""
-    parts = _partition_files(listing(spark, data_dir))
+    parts = _partition_files(with_parts(files))
     return parts.groupBy("checkpoint_root", "operator_id", "partition_id").agg(
         F.max(version_of(F.col("_rest"))).alias("latest_version"),
         F.count(F.lit(1)).alias("files"),
@@ -74,11 +78,10 @@ def checkpoint_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checkpoint_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_operators_of(files: DataFrame) -> DataFrame:
     """Per root and stateful operator: partition folders, newest state version,
     stored bytes (schema and metadata files included) and whether a state
     schema was written."""
-    files = read_table(spark, data_dir, "checkpoint_files")
     op = files.select(
         "size_bytes",
         F.regexp_extract("path", OPERATOR_PATTERN, 1).alias("checkpoint_root"),
@@ -94,13 +97,13 @@ def checkpoint_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checkpoint_sst_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_sst_manifest_of(files: DataFrame) -> DataFrame:
     """Every readable manifest entry with its listed size and whether the SST
     file it names is in the listing."""
-    entries = manifests(spark, data_dir).where(F.col("_entries").isNotNull()).select(
+    entries = manifests(files).where(F.col("_entries").isNotNull()).select(
         "checkpoint_root", "operator_id", "partition_id", "version", F.explode("_entries").alias("_e")
     )
-    present = sst_files(spark, data_dir).select(
+    present = sst_files(files).select(
         "checkpoint_root", "operator_id", "partition_id", "dfs_file", F.lit(True).alias("present")
     ).distinct()
     out = entries.select(
@@ -124,10 +127,10 @@ def checkpoint_sst_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_sst_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_sst_files_of(files: DataFrame) -> DataFrame:
     """Listed SST files no readable manifest of their partition names."""
     named = (
-        manifests(spark, data_dir)
+        manifests(files)
         .where(F.col("_entries").isNotNull())
         .select(
             "checkpoint_root",
@@ -137,17 +140,17 @@ def orphan_sst_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
     )
-    ssts = sst_files(spark, data_dir)
+    ssts = sst_files(files)
     orphans = ssts.join(named, on=["checkpoint_root", "operator_id", "partition_id", "dfs_file"], how="left_anti")
     return orphans.select("path", "checkpoint_root", "operator_id", "partition_id", "size_bytes", "modified_ts")
 
 
-def corrupt_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrupt_manifests_of(files: DataFrame) -> DataFrame:
     """State-version files a restore would fail on, with the first problem:
     missing text, bad header, unreadable JSON, or a named SST not listed."""
-    mans = manifests(spark, data_dir).withColumn("problem", manifest_problem(F.col("content")))
+    mans = manifests(files).withColumn("problem", manifest_problem(F.col("content")))
     keys = ["checkpoint_root", "operator_id", "partition_id"]
-    present = sst_files(spark, data_dir).select(*keys, "dfs_file", F.lit(True).alias("_here")).distinct()
+    present = sst_files(files).select(*keys, "dfs_file", F.lit(True).alias("_here")).distinct()
     named = mans.where(F.col("problem").isNull()).select(
         "path", *keys, F.explode("_entries.dfsSstFileName").alias("dfs_file")
     )
@@ -166,10 +169,10 @@ def corrupt_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def state_version_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_version_bytes_of(files: DataFrame) -> DataFrame:
     """Bytes each state version needs for a restore: per root, operator and
     version, the manifests themselves plus the distinct SST files they name."""
-    mans = manifests(spark, data_dir).where(F.col("_entries").isNotNull())
+    mans = manifests(files).where(F.col("_entries").isNotNull())
     distinct_ssts = F.array_distinct(
         F.transform("_entries", lambda e: F.struct(e["dfsSstFileName"].alias("n"), e["sizeBytes"].alias("b")))
     )
@@ -182,10 +185,9 @@ def state_version_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def uncommitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncommitted_batches_of(files: DataFrame) -> DataFrame:
     """Per root: last planned and last committed micro-batch, and the planned
     batches without a commit (a restart runs them again)."""
-    files = read_table(spark, data_dir, "checkpoint_files")
     batches = files.select(
         F.regexp_extract("path", BATCH_PATTERN, 1).alias("checkpoint_root"),
         F.regexp_extract("path", BATCH_PATTERN, 2).alias("_kind"),
@@ -207,15 +209,58 @@ def uncommitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unretained_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def unretained_checkpoints_of(files: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """Checkpoint roots still on storage for jobs that do not retain them."""
-    files = listing(spark, data_dir).where(F.col("checkpoint_root").isNotNull())
-    per_root = files.groupBy("checkpoint_root").agg(
+    rooted = with_parts(files).where(F.col("checkpoint_root").isNotNull())
+    per_root = rooted.groupBy("checkpoint_root").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").alias("bytes"),
         F.max("modified_ts").alias("last_modified"),
     ).withColumn("job_name", F.regexp_extract("checkpoint_root", ROOT_JOB_PATTERN, 1))
-    jobs = read_table(spark, data_dir, "job_configs").where(~F.col("retain_checkpoints")).select("job_name", "job_id")
-    return per_root.join(F.broadcast(jobs), on="job_name").select(
+    unretained = jobs.where(~F.col("retain_checkpoints")).select("job_name", "job_id")
+    return per_root.join(F.broadcast(unretained), on="job_name").select(
         "checkpoint_root", "job_id", "files", "bytes", "last_modified"
     )
+
+
+# --- jobs over the listing table ---------------------------------------------------
+
+
+def checkpoint_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per root, operator and partition folder: latest version, files, bytes."""
+    return checkpoint_listing_job_of(files_table(spark, data_dir))
+
+
+def checkpoint_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per root and stateful operator: partitions, newest version, bytes, schema."""
+    return checkpoint_operators_of(files_table(spark, data_dir))
+
+
+def checkpoint_sst_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable manifest entry, its size and whether its SST is listed."""
+    return checkpoint_sst_manifest_of(files_table(spark, data_dir))
+
+
+def orphan_sst_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed SST files that no readable manifest of their partition names."""
+    return orphan_sst_files_of(files_table(spark, data_dir))
+
+
+def corrupt_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-version files a restore would fail on, with the first problem."""
+    return corrupt_manifests_of(files_table(spark, data_dir))
+
+
+def state_version_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes each state version needs for a restore."""
+    return state_version_bytes_of(files_table(spark, data_dir))
+
+
+def uncommitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned, committed and uncommitted micro-batches per root."""
+    return uncommitted_batches_of(files_table(spark, data_dir))
+
+
+def unretained_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roots left on storage by jobs that do not retain checkpoints."""
+    return unretained_checkpoints_of(files_table(spark, data_dir), read_table(spark, data_dir, "job_configs"))
