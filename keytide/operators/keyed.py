@@ -44,6 +44,33 @@ def _numeric(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
+def hot_key_buckets(
+    stats_from: DataFrame, keys: Sequence[str], first_order: str, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows and the bucket width that cuts
+    their range of ``first_order`` into pieces of about ``hot_rows`` rows.
+
+    One partial aggregation; at most ``rows / hot_rows`` rows come out. Any
+    superset of the real rows (for example a table before de-duplication)
+    gives valid buckets, since bucket widths only steer the work split.
+    """
+    dtypes = dict(stats_from.dtypes)
+    pos = _numeric(F.col(first_order), dtypes[first_order])
+    stats = (
+        stats_from.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), pos.alias(_POS))
+        .groupBy(_GROUP)
+        .agg(F.count(F.lit(1)).alias("_kt_rows"), F.min(_POS).alias("_kt_lo"), F.max(_POS).alias("_kt_hi"))
+    )
+    return stats.where(F.col("_kt_rows") > F.lit(hot_rows)).select(
+        _GROUP,
+        "_kt_lo",
+        F.greatest(
+            F.lit(1.0),
+            F.ceil((F.col("_kt_hi") - F.col("_kt_lo") + F.lit(1)) * F.lit(hot_rows) / F.col("_kt_rows")),
+        ).alias("_kt_width"),
+    )
+
+
 def prefix_sum(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -53,6 +80,7 @@ def prefix_sum(
     *,
     peers_share: bool = False,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
@@ -61,48 +89,50 @@ def prefix_sum(
     every order column share one total that includes all of them; without it
     the order must be total within a key. A null ``value`` adds 0; a null key
     is a group of its own. The sum is a bigint; overflow raises in ANSI mode.
+
+    ``stats_from`` is a cheaper superset of ``df``'s rows (same key and order
+    columns) to find hot keys on, such as the table before de-duplication.
+    Bucket totals come out of the same window pass as the running sums; when
+    ``df`` holds only the key, order and value columns, the offsets branch
+    reuses that pass's shuffle instead of evaluating ``df`` again.
     """
     keys = _as_list(keys)
     order = _as_list(order)
     val = F.col(value) if isinstance(value, str) else value
     dtypes = dict(df.dtypes)
     pos = _numeric(F.col(order[0]), dtypes[order[0]])
+    hot = hot_key_buckets(df if stats_from is None else stats_from, keys, order[0], hot_rows)
 
     # struct(...) is never null and compares null fields as equal, so it
-    # groups and joins null keys like any other key.
-    base = df.withColumn(_GROUP, F.struct(*[F.col(k) for k in keys])).withColumn(_POS, pos)
-    stats = base.groupBy(_GROUP).agg(
-        F.count(F.lit(1)).alias("_kt_rows"),
-        F.min(_POS).alias("_kt_lo"),
-        F.max(_POS).alias("_kt_hi"),
-    )
-    hot = stats.where(F.col("_kt_rows") > F.lit(hot_rows)).select(
-        _GROUP,
-        "_kt_lo",
-        F.greatest(
-            F.lit(1.0),
-            F.ceil((F.col("_kt_hi") - F.col("_kt_lo") + F.lit(1)) * F.lit(hot_rows) / F.col("_kt_rows")),
-        ).alias("_kt_width"),
-    )
+    # groups and joins null keys like any other key. The key columns travel
+    # inside it only, so both branches below need the same columns.
+    columns = df.columns
+    base = df.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), *[c for c in columns if c not in keys])
     marked = base.join(hot, on=_GROUP, how="left").withColumn(
         _BUCKET,
-        F.when(F.col("_kt_width").isNull() | F.col(_POS).isNull(), F.lit(-1).cast("bigint")).otherwise(
-            F.floor((F.col(_POS) - F.col("_kt_lo")) / F.col("_kt_width")).cast("bigint")
+        F.when(F.col("_kt_width").isNull() | pos.isNull(), F.lit(-1).cast("bigint")).otherwise(
+            F.floor((pos - F.col("_kt_lo")) / F.col("_kt_width")).cast("bigint")
         ),
     )
-    amount = F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint"))
-    w = Window.partitionBy(_GROUP, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers_share else w.rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # Summing the value column itself (nulls skipped, then 0) keeps the rows
+    # below the window identical in both branches, so their shuffle is shared.
+    amount = F.col(value) if isinstance(value, str) else val.cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    ordered = Window.partitionBy(_GROUP, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    upto = (
+        ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        if peers_share
+        else ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = marked.withColumn("_kt_local", F.sum(amount).over(w))
-
-    # Offsets only exist for hot keys: at most rows / hot_rows buckets.
-    bucket_totals = (
-        marked.where(F.col("_kt_width").isNotNull())
-        .groupBy(_GROUP, _BUCKET)
-        .agg(F.sum(amount).alias("_kt_bucket_total"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = marked.withColumn("_kt_local", F.coalesce(F.sum(amount).over(upto).cast("bigint"), zero)).withColumn(
+        "_kt_bucket_total", F.coalesce(F.sum(amount).over(whole).cast("bigint"), zero)
     )
+
+    # One row per key and bucket: keys plus at most rows / hot_rows hot
+    # buckets. It is aggregated on the window's own partitioning, so no
+    # further shuffle of the rows is needed.
+    bucket_totals = local.groupBy(_GROUP, _BUCKET).agg(F.max("_kt_bucket_total").alias("_kt_bucket_total"))
     offsets = bucket_totals.withColumn(
         "_kt_offset",
         F.coalesce(
@@ -112,11 +142,10 @@ def prefix_sum(
             F.lit(0).cast("bigint"),
         ),
     ).select(_GROUP, _BUCKET, "_kt_offset")
-    return (
-        local.join(offsets, on=[_GROUP, _BUCKET], how="left")
-        .withColumn(out, F.col("_kt_local") + F.coalesce(F.col("_kt_offset"), F.lit(0).cast("bigint")))
-        .drop(_GROUP, _BUCKET, _POS, "_kt_lo", "_kt_width", "_kt_local", "_kt_offset")
-    )
+    joined = local.join(offsets, on=[_GROUP, _BUCKET], how="left")
+    total = (F.col("_kt_local") + F.coalesce(F.col("_kt_offset"), F.lit(0).cast("bigint"))).alias(out)
+    restored = [F.col(f"{_GROUP}.{c}").alias(c) if c in keys else F.col(c) for c in columns if c != out]
+    return joined.select(*restored, total)
 
 
 def keyed_totals(df: DataFrame, keys: str | Sequence[str], value: str = "value", out: str = "total") -> DataFrame:

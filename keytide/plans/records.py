@@ -34,6 +34,12 @@ def counter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(read_table(spark, data_dir, "counter_events"))
 
 
+def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row. Per-key row counts over it bound those of the
+    first deliveries, so it finds hot keys without a de-duplication shuffle."""
+    return read_table(spark, data_dir, "counter_events")
+
+
 def _amount() -> Column:
     return F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))
 
@@ -75,8 +81,10 @@ def status_norm(status: Column) -> Column:
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key running sum after every record in arrival order (batch form of
     the streaming running-sum job)."""
-    rec = counter_records(spark, data_dir)
-    out = prefix_sum(rec, "event_key", ["arrival_ts", "event_seq"], "amount", "running_total")
+    rec = counter_records(spark, data_dir).select("event_seq", "event_key", "arrival_ts", "amount")
+    out = prefix_sum(
+        rec, "event_key", ["arrival_ts", "event_seq"], "amount", "running_total", stats_from=delivered_rows(spark, data_dir)
+    )
     return out.select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
 
