@@ -29,6 +29,7 @@ DEFAULT_HOT_ROWS = 2_000_000
 _GROUP = "_kt_group"
 _BUCKET = "_kt_bucket"
 _POS = "_kt_pos"
+_HOT = "_kt_hot"
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -57,12 +58,12 @@ def hot_key_buckets(
     dtypes = dict(stats_from.dtypes)
     pos = _numeric(F.col(first_order), dtypes[first_order])
     stats = (
-        stats_from.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), pos.alias(_POS))
-        .groupBy(_GROUP)
+        stats_from.select(F.struct(*[F.col(k) for k in keys]).alias(_HOT), pos.alias(_POS))
+        .groupBy(_HOT)
         .agg(F.count(F.lit(1)).alias("_kt_rows"), F.min(_POS).alias("_kt_lo"), F.max(_POS).alias("_kt_hi"))
     )
     return stats.where(F.col("_kt_rows") > F.lit(hot_rows)).select(
-        _GROUP,
+        _HOT,
         "_kt_lo",
         F.greatest(
             F.lit(1.0),
@@ -81,6 +82,7 @@ def prefix_sum(
     peers_share: bool = False,
     hot_rows: int = DEFAULT_HOT_ROWS,
     stats_from: DataFrame | None = None,
+    stats_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
@@ -90,8 +92,11 @@ def prefix_sum(
     the order must be total within a key. A null ``value`` adds 0; a null key
     is a group of its own. The sum is a bigint; overflow raises in ANSI mode.
 
-    ``stats_from`` is a cheaper superset of ``df``'s rows (same key and order
-    columns) to find hot keys on, such as the table before de-duplication.
+    ``stats_from`` is a cheaper superset of ``df``'s rows to find hot keys on,
+    such as the table before de-duplication; it needs the ``stats_keys``
+    (default: all keys, else a leading subset of them) and the first order
+    column. Coarser stats keys are fine: any cut of a key's order range into
+    buckets gives the same sums, the stats only steer how work is split.
     Bucket totals come out of the same window pass as the running sums; when
     ``df`` holds only the key, order and value columns, the offsets branch
     reuses that pass's shuffle instead of evaluating ``df`` again.
@@ -101,14 +106,16 @@ def prefix_sum(
     val = F.col(value) if isinstance(value, str) else value
     dtypes = dict(df.dtypes)
     pos = _numeric(F.col(order[0]), dtypes[order[0]])
-    hot = hot_key_buckets(df if stats_from is None else stats_from, keys, order[0], hot_rows)
+    stats_keys = keys if stats_keys is None else list(stats_keys)
+    hot = hot_key_buckets(df if stats_from is None else stats_from, stats_keys, order[0], hot_rows)
 
     # struct(...) is never null and compares null fields as equal, so it
     # groups and joins null keys like any other key. The key columns travel
     # inside it only, so both branches below need the same columns.
     columns = df.columns
     base = df.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), *[c for c in columns if c not in keys])
-    marked = base.join(hot, on=_GROUP, how="left").withColumn(
+    hot_of_row = F.struct(*[F.col(f"{_GROUP}.{k}").alias(k) for k in stats_keys])
+    marked = base.withColumn(_HOT, hot_of_row).join(hot, on=_HOT, how="left").drop(_HOT).withColumn(
         _BUCKET,
         F.when(F.col("_kt_width").isNull() | pos.isNull(), F.lit(-1).cast("bigint")).otherwise(
             F.floor((pos - F.col("_kt_lo")) / F.col("_kt_width")).cast("bigint")

@@ -189,10 +189,18 @@ def daily_local_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_reset_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per record, restarting at each local midnight of the key."""
     rec = counter_records(spark, data_dir).where(F.col("event_ms").isNotNull())
-    zoned = _with_profile_zone(rec, read_table(spark, data_dir, "key_profiles")).withColumn(
-        "local_date", local_date("event_ms", "zone_used")
+    zoned = _with_profile_zone(rec, read_table(spark, data_dir, "key_profiles")).select(
+        "event_seq", "event_key", local_date("event_ms", "zone_used").alias("local_date"), "arrival_ts", "amount"
+    )
+    out = prefix_sum(
+        zoned,
+        ["event_key", "local_date"],
+        ["arrival_ts", "event_seq"],
+        "amount",
+        "running_total",
+        stats_from=delivered_rows(spark, data_dir),
+        stats_keys=["event_key"],
     )
-    out = prefix_sum(zoned, ["event_key", "local_date"], ["arrival_ts", "event_seq"], "amount", "running_total")
     return out.select("event_seq", "event_key", "local_date", "running_total")
 
 
@@ -260,7 +268,10 @@ def budget_restart_job(spark: SparkSession, data_dir: str, budget: int = 3) -> D
     """Good records of each key until its bad records exceed the budget (per-key
     form of a fixed-delay restart policy with three restarts)."""
     rec = _bad_for_job(counter_records(spark, data_dir), read_table(spark, data_dir, "job_configs"))
-    out = failure_budget(rec, "event_key", ["arrival_ts", "event_seq"], F.col("_bad"), budget)
+    rec = rec.select("event_seq", "event_key", "arrival_ts", "amount", "_bad")
+    out = failure_budget(
+        rec, "event_key", ["arrival_ts", "event_seq"], F.col("_bad"), budget, stats_from=delivered_rows(spark, data_dir)
+    )
     return out.select("event_seq", "event_key", "amount", F.col("failures_before").cast("int").alias("failures_before"))
 
 
@@ -272,7 +283,10 @@ def key_failure_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     budgeted = rec.join(profiles, on="event_key", how="left").withColumn(
         "budget", F.coalesce(F.col("max_failures"), F.col("max_restarts"))
     )
-    out = failure_budget(budgeted, "event_key", ["arrival_ts", "event_seq"], F.col("_bad"), "budget")
+    budgeted = budgeted.select("event_seq", "event_key", "arrival_ts", "amount", "_bad", "budget")
+    out = failure_budget(
+        budgeted, "event_key", ["arrival_ts", "event_seq"], F.col("_bad"), "budget", stats_from=delivered_rows(spark, data_dir)
+    )
     return out.select(
         "event_seq",
         "event_key",
