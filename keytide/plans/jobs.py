@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keytide.functions.text import tuple_text
+from keytide.plans.checkpoints import checkpoint_listing_job_of
 from keytide.session import new_work_dir
+from keytide.sources.checkpoint import list_checkpoint, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
 from keytide.streaming.processors import DEFAULT_HORIZON_MS, ThresholdAlertProcessor
 from keytide.streaming import jobs as J
@@ -216,3 +218,20 @@ def user_keyed_process(spark: SparkSession, data_dir: str, step: int = 1_000_000
         ALERT_SCHEMA,
     )
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
+
+
+def live_checkpoint_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the keyed totals stream over the record table, then list its own
+    checkpoint the way the listing jobs read a listing table: per operator and
+    state partition, the latest state version, files and bytes."""
+    work = new_work_dir(spark, "live_checkpoint")
+    J.key_totals_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    return checkpoint_listing_job_of(list_checkpoint(spark, f"{work}/checkpoint"))
+
+
+def live_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the keyed totals stream over the record table, then read its keyed
+    state back: keys and summed totals per state partition, to see skew."""
+    work = new_work_dir(spark, "live_state")
+    J.key_totals_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    return state_partitions(spark, f"{work}/checkpoint")
