@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keytide.session import ROCKSDB_PROVIDER
+
 COUNTER_EVENTS = T.StructType(
     [
         T.StructField("event_seq", T.LongType()),
@@ -127,7 +129,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
+    """Batch read of one table with its declared schema.
+
+    The tables' times are UTC and every day, hour and text rendering here is
+    too, so the session time zone is pinned to UTC before the read.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -143,11 +150,14 @@ def stream_glob(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet file stream with a declared schema.
+    """Parquet file stream with a declared schema, on a UTC session with the
+    RocksDB state store (keyed state spills to disk instead of the heap).
 
     ``max_files`` bounds each micro-batch (``maxFilesPerTrigger``), which keeps a
     hot key's share of one micro-batch bounded as well.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
