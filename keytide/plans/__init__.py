@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement that states what job ``name`` computes, if there is one."""
     f = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_result_sql() -> dict[str, str]:
     """Every job's SQL statement, by job name."""
     folder = resources.files(__package__).joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keytide.plans import all_reference_sql, attempts, checkpoints, events, jobs, records, state
+from keytide.plans import all_result_sql, attempts, checkpoints, events, jobs, records, state
 
 from conftest import data_root
 from oracle import check_query
@@ -32,7 +32,7 @@ def job(name):
     raise KeyError(name)
 
 
-CASES = sorted(all_reference_sql().items())
+CASES = sorted(all_result_sql().items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
