@@ -469,14 +469,19 @@ def replay_overlap_per_partition(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct keys per UTC event hour (HyperLogLog++, 1% rsd)."""
+    """Distinct keys active per UTC event hour.
+
+    Counted exactly with a two-level aggregation (distinct (hour, key) pairs,
+    then pairs per hour), each level combining map-side. A HyperLogLog sketch
+    (``approx_count_distinct``) is cheaper per row, but on hours with a dozen
+    keys a single register collision already misses by more than 5%.
+    """
     rec = read_table(spark, data_dir, "counter_events").where(
         F.col("event_ms").isNotNull() & F.col("event_key").isNotNull()
     )
     start = F.timestamp_millis(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(HOUR_MS)))
-    return rec.groupBy(start.alias("window_start")).agg(
-        F.approx_count_distinct("event_key", rsd=0.01).alias("distinct_keys")
-    )
+    pairs = rec.select(start.alias("window_start"), "event_key").distinct()
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_keys"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
