@@ -26,7 +26,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 SEEN_SCHEMA = StructType([StructField("seq", LongType()), StructField("arrival_us", LongType())])
 TOTAL_SCHEMA = StructType([StructField("total", LongType()), StructField("records", LongType())])
-FIRST_SCHEMA = StructType([StructField("first_event_ms", LongType())])
+RUNNING_SCHEMA = StructType(
+    [StructField("total", LongType()), StructField("records", LongType()), StructField("first_event_ms", LongType())]
+)
 POINTS_SCHEMA = StructType([StructField("t", LongType()), StructField("amount", LongType())])
 BASE_SCHEMA = StructType([StructField("base", LongType()), StructField("clock_us", LongType())])
 
@@ -59,8 +61,9 @@ class _SeenRecords:
         frame = frame.assign(_arrival_us=_arrival_us(frame))
         frame = frame.sort_values(["_arrival_us", "event_seq"], kind="stable")
         frame = frame.drop_duplicates("event_seq", keep="first")
-        seen = pd.DataFrame(list(self.state.get()), columns=["seq", "arrival_us"]) if self.state.exists() else None
-        if seen is not None and len(seen):
+        stored = list(self.state.get())
+        seen = pd.DataFrame(stored, columns=["seq", "arrival_us"]) if stored else None
+        if seen is not None:
             frame = frame[~frame["event_seq"].isin(seen["seq"])]
         fresh = pd.DataFrame({"seq": frame["event_seq"].astype("int64"), "arrival_us": frame["_arrival_us"]})
         kept = pd.concat([seen, fresh], ignore_index=True) if seen is not None else fresh
@@ -121,11 +124,10 @@ class RunningTotalProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = _SeenRecords(handle, self.horizon_ms)
-        self.total = handle.getValueState("total", TOTAL_SCHEMA)
-        self.first = handle.getValueState("first", FIRST_SCHEMA)
+        self.acc = handle.getValueState("running", RUNNING_SCHEMA)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.total.update((_carried_total(initialState), 0))
+        self.acc.update((_carried_total(initialState), 0, None))
         self.seen.seed(initialState)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -135,13 +137,12 @@ class RunningTotalProcessor(StatefulProcessor):
         fresh = self.seen.first_new_deliveries(frame)
         if not len(fresh):
             return
-        total, records = self.total.get() if self.total.exists() else (0, 0)
+        total, records, first_event_ms = self.acc.get() or (0, 0, None)
         running = np.cumsum(_amount(fresh), dtype=np.int64) + np.int64(total)
-        if not self.first.exists():
+        if records == 0 and first_event_ms is None:
             first_ms = fresh["event_ms"].iloc[0]
-            self.first.update((None if pd.isna(first_ms) else int(first_ms),))
-        first_event_ms = self.first.get()[0]
-        self.total.update((int(running[-1]), int(records) + len(fresh)))
+            first_event_ms = None if pd.isna(first_ms) else int(first_ms)
+        self.acc.update((int(running[-1]), int(records) + len(fresh), first_event_ms))
         out = fresh.assign(running_total=running, first_event_ms=first_event_ms)
         yield out[self.columns]
 
@@ -168,7 +169,7 @@ class KeyTotalsProcessor(StatefulProcessor):
         if not len(frame):
             return
         fresh = self.seen.first_new_deliveries(frame)
-        total, records = self.total.get() if self.total.exists() else (0, 0)
+        total, records = self.total.get() or (0, 0)
         if len(fresh):
             total = int(total) + int(_amount(fresh).sum())
             records = int(records) + len(fresh)
@@ -207,9 +208,10 @@ class TimerTotalsProcessor(StatefulProcessor):
         self.timers = handle.getListState("timers", POINTS_SCHEMA)
 
     def _load(self, state) -> pd.DataFrame:
-        if not state.exists():
+        stored = list(state.get())
+        if not stored:
             return pd.DataFrame({"t": pd.Series(dtype="int64"), "amount": pd.Series(dtype="int64")})
-        return pd.DataFrame(list(state.get()), columns=["t", "amount"]).astype("int64")
+        return pd.DataFrame(stored, columns=["t", "amount"]).astype("int64")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _gather(rows)
@@ -219,7 +221,7 @@ class TimerTotalsProcessor(StatefulProcessor):
         fresh = fresh[fresh["event_ms"].notna()]
         if not len(fresh):
             return
-        base, clock_us = self.base.get() if self.base.exists() else (0, None)
+        base, clock_us = self.base.get() or (0, None)
         pending = self._load(self.pending)
         timers = self._load(self.timers)
         new_pts = pd.DataFrame({"t": fresh["event_ms"].astype("int64").to_numpy(), "amount": _amount(fresh)})
@@ -337,7 +339,7 @@ class ThresholdAlertProcessor(StatefulProcessor):
         fresh = self.seen.first_new_deliveries(frame)
         if not len(fresh):
             return
-        total, records = self.total.get() if self.total.exists() else (0, 0)
+        total, records = self.total.get() or (0, 0)
         running = np.cumsum(_amount(fresh), dtype=np.int64) + np.int64(total)
         level = np.floor_divide(running, self.step)
         previous = np.concatenate([[np.floor_divide(np.int64(total), self.step)], level[:-1]])
