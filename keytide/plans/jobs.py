@@ -19,6 +19,8 @@ from keytide.sources.checkpoint import list_checkpoint, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
 from keytide.streaming.processors import DEFAULT_HORIZON_MS, ThresholdAlertProcessor
 from keytide.streaming import jobs as J
+from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
+from keytide.streaming.processors import NO_DEDUPE
 from keytide.streaming.upsert import totals_table, upsert_totals_stream
 
 
@@ -26,10 +28,22 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "counter_events")
 
 
+def _first_deliveries(
+    spark: SparkSession, data_dir: str, work: str, horizon_ms: int | None = None, since_us: int | None = None
+) -> str:
+    """Stream the record table through the exact first-delivery stage; the
+    returned path is the stream source of its output for the keyed stage."""
+    first_delivery_table_stream(
+        spark, _source(data_dir), f"{work}/firsts", f"{work}/firsts_checkpoint", horizon_ms=horizon_ms, since_us=since_us
+    )
+    return first_deliveries_glob(f"{work}/firsts")
+
+
 def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key running sum emitted for every record as the stream reads it."""
     work = new_work_dir(spark, "running_sum")
-    J.running_sum_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.running_sum_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     out = spark.read.schema(J.RUNNING_SCHEMA).parquet(f"{work}/out")
     return out.select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
@@ -37,7 +51,8 @@ def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly cumulative totals per key reset at UTC midnight, from a stream."""
     work = new_work_dir(spark, "cumulative_reset")
-    J.cumulative_stream(spark, _source(data_dir), f"{work}/ticks", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     table = J.cumulative_table(spark, f"{work}/ticks")
     table.write.mode("overwrite").parquet(f"{work}/table")
     return spark.read.parquet(f"{work}/table")
@@ -47,7 +62,10 @@ def stream_cumulative_reset(spark: SparkSession, data_dir: str, late_ms: int = 5
     """As ``cumulative_reset_job``, dropping rows behind the processing-clock
     watermark (event time at or before arrival minus five seconds)."""
     work = new_work_dir(spark, "stream_cumulative_reset")
-    J.cumulative_stream(spark, _source(data_dir), f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms)
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.cumulative_stream(
+        spark, firsts, f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms, horizon_ms=NO_DEDUPE
+    )
     return J.cumulative_table(spark, f"{work}/ticks")
 
 
@@ -55,7 +73,8 @@ def stream_event_timer_totals(spark: SparkSession, data_dir: str, delay_ms: int
     """Event-time timers five seconds after each kept record; late rows are
     dropped and counted in the query's ``late_rows`` metric."""
     work = new_work_dir(spark, "stream_event_timers")
-    J.timer_stream(spark, _source(data_dir), f"{work}/timers", f"{work}/checkpoint", delay_ms=delay_ms)
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.timer_stream(spark, firsts, f"{work}/timers", f"{work}/checkpoint", delay_ms=delay_ms, horizon_ms=NO_DEDUPE)
     return J.timer_table(spark, f"{work}/timers")
 
 
@@ -63,15 +82,16 @@ def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, horizon_m
     """Each record's earliest delivery, with de-duplication state kept for
     fifteen minutes of arrival time."""
     work = new_work_dir(spark, "stream_dedupe")
-    J.first_delivery_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint", horizon_ms=horizon_ms)
-    return spark.read.schema(J.COUNTER_EVENTS).parquet(f"{work}/out")
+    _first_deliveries(spark, data_dir, work, horizon_ms=horizon_ms)
+    return spark.read.parquet(f"{work}/firsts").select(*J.RECORD_COLUMNS)
 
 
 def checkpointed_stamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good records stamped with their processing time as text; bad records
     (amount divisible by 30) go to the quarantine output."""
     work = new_work_dir(spark, "checkpointed_stamp")
-    J.stamp_and_quarantine_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.stamp_and_quarantine_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     out = spark.read.schema(J.STAMPED_SCHEMA).parquet(f"{work}/out")
     return out.where(F.col("output") == "main").select("event_seq", "event_key", "amount", "processed_at")
 
@@ -91,47 +111,39 @@ def guard_no_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ``BadRecordError('Bad data [v] ...')`` and committing nothing of the
     failing input. Returns the output when no record is bad."""
     work = new_work_dir(spark, "guard_no_restart")
-    J.guarded_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.guarded_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     return spark.read.schema("event_key string, amount int").parquet(f"{work}/out")
 
 
-def _old_state(spark: SparkSession, data_dir: str, horizon_ms: int = DEFAULT_HORIZON_MS) -> tuple[DataFrame, DataFrame, int]:
-    """The latest checkpoint's operator-0 totals, the instant it covers, and
-    the initial state for a new job version.
-
-    The initial state holds each key's carried total plus the ids of records
-    first delivered within ``horizon_ms`` before that instant: the ids the old
-    version's de-duplication state held, so a late replay of them is not
-    counted again. Only that bounded window of the source is read.
-    """
+def _old_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The latest checkpoint's operator-0 totals and the instant it covers
+    (epoch microseconds)."""
     state = read_table(spark, data_dir, "state_rows").where(F.col("operator_id") == 0)
     latest = state.agg(F.max("checkpoint_id")).scalar()
     old = state.where(F.col("checkpoint_id") == latest).select("event_key", "total", "as_of_ts")
     as_of_us = old.agg(F.max(F.unix_micros("as_of_ts"))).first()[0]
-    totals = old.select("event_key", "total")
-    arrival_us = F.unix_micros("arrival_ts")
-    recent = read_table(spark, data_dir, "counter_events").where(
-        (arrival_us >= F.lit(as_of_us - horizon_ms * 1000)) & (arrival_us < F.lit(as_of_us))
-    )
-    ids = recent.select(
-        "event_key",
-        F.lit(None).cast("bigint").alias("total"),
-        F.col("event_seq").alias("seq"),
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-    )
-    initial = totals.select(
-        "event_key", "total", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("arrival_us")
-    ).unionByName(ids)
-    return totals, initial, as_of_us
+    return old.select("event_key", "total"), as_of_us
+
+
+def _new_records(spark: SparkSession, data_dir: str, work: str, as_of_us: int) -> str:
+    """First deliveries of records that arrived after the old checkpoint.
+
+    The first-delivery stage starts one de-duplication horizon before that
+    instant, the ids the old version's state still held, so a replay arriving
+    after the checkpoint of a record counted before it is not new.
+    """
+    return _first_deliveries(spark, data_dir, work, since_us=as_of_us - DEFAULT_HORIZON_MS * 1000)
 
 
 def carry_state_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A changed job version started from the old version's per-key totals,
     continued with the records that arrived after the old checkpoint."""
     work = new_work_dir(spark, "carry_state")
-    old, initial, as_of = _old_state(spark, data_dir)
+    old, as_of = _old_state(spark, data_dir)
+    firsts = _new_records(spark, data_dir, work, as_of)
     J.key_totals_stream(
-        spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint", initial_totals=initial, since_us=as_of
+        spark, firsts, f"{work}/out", f"{work}/checkpoint", initial_totals=old, since_us=as_of, horizon_ms=NO_DEDUPE
     )
     new = J.key_totals_table(spark, f"{work}/out")
     carried = old.groupBy(F.struct("event_key").alias("_k")).agg(
@@ -155,9 +167,10 @@ def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     key's first new record's event time, and writes the raw new records
     unchanged to a side output."""
     work = new_work_dir(spark, "topology_change")
-    _, initial, as_of = _old_state(spark, data_dir)
+    old, as_of = _old_state(spark, data_dir)
+    firsts = _new_records(spark, data_dir, work, as_of)
     J.running_sum_stream(
-        spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint", initial_totals=initial, since_us=as_of
+        spark, firsts, f"{work}/out", f"{work}/checkpoint", initial_totals=old, since_us=as_of, horizon_ms=NO_DEDUPE
     )
     J.raw_copy_stream(spark, _source(data_dir), f"{work}/side", f"{work}/side_checkpoint", since_us=as_of)
     out = spark.read.schema(J.RUNNING_SCHEMA).parquet(f"{work}/out")
@@ -211,10 +224,10 @@ def user_keyed_process(spark: SparkSession, data_dir: str, step: int = 1_000_000
     work = new_work_dir(spark, "user_keyed_process")
     J.keyed_process_stream(
         spark,
-        _source(data_dir),
+        _first_deliveries(spark, data_dir, work),
         f"{work}/alerts",
         f"{work}/checkpoint",
-        ThresholdAlertProcessor(step),
+        ThresholdAlertProcessor(step, NO_DEDUPE),
         ALERT_SCHEMA,
     )
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")

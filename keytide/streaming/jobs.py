@@ -67,6 +67,17 @@ def _records(spark: SparkSession, source: str, max_files: int | None) -> DataFra
     return read_stream(spark, source, COUNTER_EVENTS, max_files)
 
 
+def _firsts(spark: SparkSession, source: str, max_files: int | None, horizon_ms: int | None) -> DataFrame:
+    """The stream's first deliveries: de-duplicated per key here, or taken as
+    they are when ``horizon_ms`` is None (the source is already de-duplicated)."""
+    stream = _records(spark, source, max_files)
+    if horizon_ms is None:
+        return stream
+    return stream.groupBy("event_key").transformWithStateInPandas(
+        FirstDeliveryProcessor(RECORD_COLUMNS, horizon_ms), COUNTER_EVENTS, "Append", "None"
+    )
+
+
 # --- first deliveries ------------------------------------------------------------
 
 
@@ -75,7 +86,7 @@ def first_delivery_stream(
     source: str,
     output: str,
     checkpoint: str,
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Drop repeated deliveries: each record's earliest delivery passes once.
@@ -111,14 +122,15 @@ def running_sum_stream(
     output: str,
     checkpoint: str,
     initial_totals: DataFrame | None = None,
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
     since_us: int | None = None,
 ) -> StreamingQuery:
     """Per-key running total after every record, in arrival order, appended as
     each micro-batch commits.
 
-    ``initial_totals`` (``event_key, total``) starts keys from an earlier job
+    ``horizon_ms=None`` skips de-duplication for an already de-duplicated
+    source. ``initial_totals`` (``event_key, total``) starts keys from an earlier job
     version's state; ``since_us`` (epoch microseconds) skips records that arrived before that
     instant
     (they are already in the carried state).
@@ -155,7 +167,7 @@ def key_totals_stream(
     output: str,
     checkpoint: str,
     initial_totals: DataFrame | None = None,
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
     since_us: int | None = None,
 ) -> StreamingQuery:
@@ -202,7 +214,7 @@ def cumulative_stream(
     tick_ms: int = 3_600_000,
     period_ms: int = 86_400_000,
     drop_late_ms: int | None = None,
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Cumulative per-key totals that reset every ``period_ms``, reported on
@@ -245,7 +257,7 @@ def timer_stream(
     output: str,
     checkpoint: str,
     delay_ms: int = 5_000,
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Event-time timers ``delay_ms`` after each record under a watermark that
@@ -307,7 +319,7 @@ def stamp_and_quarantine_stream(
     checkpoint: str,
     modulus: int = 30,
     template: str = "Bad data [%d]...",
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Stamp good records with their processing time as text and quarantine
@@ -317,9 +329,7 @@ def stamp_and_quarantine_stream(
     together they hold every first delivery exactly once. The checkpoint is
     kept after the job stops, so a rerun resumes where it ended.
     """
-    firsts = _records(spark, source, max_files).groupBy("event_key").transformWithStateInPandas(
-        FirstDeliveryProcessor(RECORD_COLUMNS, horizon_ms), COUNTER_EVENTS, "Append", "None"
-    )
+    firsts = _firsts(spark, source, max_files, horizon_ms)
     bad = bad_by_modulus("amount", modulus)
     out = firsts.select(
         "event_seq",
@@ -339,7 +349,7 @@ def guarded_stream(
     checkpoint: str,
     modulus: int = 20,
     template: str = "Bad data [%d] ...",
-    horizon_ms: int = DEFAULT_HORIZON_MS,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
 ) -> StreamingQuery:
     """Pass ``(event_key, amount)`` of first deliveries through a guard that
     stops the job on a bad record, with no restart.
@@ -348,9 +358,7 @@ def guarded_stream(
     nothing of it is written; the error names the bad value. Raises
     ``BadRecordError`` with that message.
     """
-    firsts = _records(spark, source, None).groupBy("event_key").transformWithStateInPandas(
-        FirstDeliveryProcessor(RECORD_COLUMNS, horizon_ms), COUNTER_EVENTS, "Append", "None"
-    )
+    firsts = _firsts(spark, source, None, horizon_ms)
     message = F.replace(F.lit(template), F.lit("%d"), F.col("amount").cast("string"))
     guarded = guard_records(firsts, bad_by_modulus("amount", modulus), message).select("event_key", "amount")
     try:

@@ -33,6 +33,8 @@ POINTS_SCHEMA = StructType([StructField("t", LongType()), StructField("amount",
 BASE_SCHEMA = StructType([StructField("base", LongType()), StructField("clock_us", LongType())])
 
 DEFAULT_HORIZON_MS = 15 * 60 * 1000
+# Inputs that already hold one delivery per record need no de-duplication.
+NO_DEDUPE = None
 INT64_MAX = np.iinfo(np.int64).max
 
 
@@ -49,17 +51,23 @@ def _arrival_us(frame: pd.DataFrame) -> np.ndarray:
 
 
 class _SeenRecords:
-    """Record ids seen for one key, pruned to an arrival-time horizon."""
+    """Record ids seen for one key, pruned to an arrival-time horizon.
 
-    def __init__(self, handle: StatefulProcessorHandle, horizon_ms: int):
-        self.state = handle.getListState("seen", SEEN_SCHEMA)
-        self.horizon_us = horizon_ms * 1000
+    A horizon of ``None`` turns de-duplication off, for inputs that already
+    hold one delivery per record; no state is kept then.
+    """
+
+    def __init__(self, handle: StatefulProcessorHandle, horizon_ms: int | None):
+        self.state = handle.getListState("seen", SEEN_SCHEMA) if horizon_ms is not None else None
+        self.horizon_us = horizon_ms * 1000 if horizon_ms is not None else None
 
     def first_new_deliveries(self, frame: pd.DataFrame) -> pd.DataFrame:
         """The batch's earliest delivery of each record not seen before, in
         arrival order (then record id); remembers them."""
         frame = frame.assign(_arrival_us=_arrival_us(frame))
         frame = frame.sort_values(["_arrival_us", "event_seq"], kind="stable")
+        if self.state is None:
+            return frame.reset_index(drop=True)
         frame = frame.drop_duplicates("event_seq", keep="first")
         stored = list(self.state.get())
         seen = pd.DataFrame(stored, columns=["seq", "arrival_us"]) if stored else None
@@ -75,7 +83,7 @@ class _SeenRecords:
 
     def seed(self, initial: pd.DataFrame) -> None:
         """Remember ids an earlier job version had already counted."""
-        if "seq" not in initial.columns:
+        if self.state is None or "seq" not in initial.columns:
             return
         ids = initial[initial["seq"].notna()]
         if len(ids):
@@ -93,7 +101,7 @@ def _amount(frame: pd.DataFrame) -> np.ndarray:
 class FirstDeliveryProcessor(StatefulProcessor):
     """Emits each record's first delivery once, with all its columns."""
 
-    def __init__(self, columns: list[str], horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, columns: list[str], horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.columns = columns
         self.horizon_ms = horizon_ms
 
@@ -118,7 +126,7 @@ class RunningTotalProcessor(StatefulProcessor):
     job version: totals are added up, ids are remembered as already counted.
     """
 
-    def __init__(self, columns: list[str], horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, columns: list[str], horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.columns = columns
         self.horizon_ms = horizon_ms
 
@@ -153,7 +161,7 @@ class RunningTotalProcessor(StatefulProcessor):
 class KeyTotalsProcessor(StatefulProcessor):
     """The key's total and distinct-record count, emitted when they change."""
 
-    def __init__(self, horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.horizon_ms = horizon_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -197,7 +205,7 @@ class TimerTotalsProcessor(StatefulProcessor):
     pending amounts older than that fold into one base sum and leave state.
     """
 
-    def __init__(self, delay_ms: int = 5_000, horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, delay_ms: int = 5_000, horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.delay_ms = delay_ms
         self.horizon_ms = horizon_ms
 
@@ -279,7 +287,7 @@ class CumulativeDeltaProcessor(StatefulProcessor):
     in state, pruned by arrival time, so nothing outlives its horizon.
     """
 
-    def __init__(self, tick_ms: int, period_ms: int, horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, tick_ms: int, period_ms: int, horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.tick_ms = tick_ms
         self.period_ms = period_ms
         self.horizon_ms = horizon_ms
@@ -324,7 +332,7 @@ class ThresholdAlertProcessor(StatefulProcessor):
     total (first deliveries, arrival order) crosses a new multiple of ``step``;
     zero or more rows per input row."""
 
-    def __init__(self, step: int, horizon_ms: int = DEFAULT_HORIZON_MS):
+    def __init__(self, step: int, horizon_ms: int | None = DEFAULT_HORIZON_MS):
         self.step = step
         self.horizon_ms = horizon_ms
 
