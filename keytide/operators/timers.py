@@ -42,12 +42,17 @@ def timer_totals(
     out: str = "total",
     *,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per key and distinct timer ``time + delay``: the sum of ``value`` over the
     key's rows with ``time <= fire``.
 
     ``time`` is a numeric column (epoch milliseconds or microseconds, matching
-    ``delay``). Rows with a null time set no timer and add to no total.
+    ``delay``). Rows with a null time set no timer and add to no total. Each
+    distinct (key, time) point yields a value row and a timer row in one
+    generator, so the input is read once. ``stats_from`` (rows with the key and
+    ``time`` columns, such as the table before de-duplication) finds hot keys
+    without a second pass over ``df``.
     """
     keys = _as_list(keys)
     val = F.col(value) if isinstance(value, str) else value
@@ -55,14 +60,19 @@ def timer_totals(
     points = timed.groupBy(*keys, F.col(time).alias("_kt_t")).agg(
         F.sum(F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint"))).alias("_kt_amt")
     )
-    values = points.withColumn("_kt_kind", F.lit(0))
-    timers = points.select(
+    both = points.select(
         *keys,
-        (F.col("_kt_t") + F.lit(delay)).alias("_kt_t"),
-        F.lit(0).cast("bigint").alias("_kt_amt"),
-        F.lit(1).alias("_kt_kind"),
-    )
-    summed = prefix_sum(values.unionByName(timers), keys, ["_kt_t", "_kt_kind"], "_kt_amt", out, hot_rows=hot_rows)
+        F.explode(
+            F.array(
+                F.struct(F.col("_kt_t").alias("t"), F.col("_kt_amt").alias("a"), F.lit(0).alias("k")),
+                F.struct(
+                    (F.col("_kt_t") + F.lit(delay)).alias("t"), F.lit(0).cast("bigint").alias("a"), F.lit(1).alias("k")
+                ),
+            )
+        ).alias("_kt_p"),
+    ).select(*keys, F.col("_kt_p.t").alias("_kt_t"), F.col("_kt_p.a").alias("_kt_amt"), F.col("_kt_p.k").alias("_kt_kind"))
+    stats = None if stats_from is None else stats_from.select(*keys, F.col(time).alias("_kt_t"))
+    summed = prefix_sum(both, keys, ["_kt_t", "_kt_kind"], "_kt_amt", out, hot_rows=hot_rows, stats_from=stats)
     return summed.where(F.col("_kt_kind") == 1).select(*keys, F.col("_kt_t").alias(fire_col), out)
 
 

@@ -210,13 +210,15 @@ def daily_reset_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_timer_totals(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Per key and distinct timer at event time + 5 s: total at or before it."""
     rec = counter_records(spark, data_dir)
-    return timer_totals(rec, "event_key", "event_ms", "amount", delay_ms, "fire_ms", "total")
+    raw = delivered_rows(spark, data_dir)
+    return timer_totals(rec, "event_key", "event_ms", "amount", delay_ms, "fire_ms", "total", stats_from=raw)
 
 
 def processing_time_timer_totals(spark: SparkSession, data_dir: str, delay_seconds: int = 5) -> DataFrame:
     """Per key and distinct timer at arrival + 5 s: total of records arrived by then."""
     rec = counter_records(spark, data_dir).withColumn("_us", _arrival_us())
-    out = timer_totals(rec, "event_key", "_us", "amount", delay_seconds * 1_000_000, "_fire", "total")
+    raw = delivered_rows(spark, data_dir).withColumn("_us", _arrival_us())
+    out = timer_totals(rec, "event_key", "_us", "amount", delay_seconds * 1_000_000, "_fire", "total", stats_from=raw)
     return out.select("event_key", F.timestamp_micros("_fire").alias("fire_ts"), "total")
 
 
