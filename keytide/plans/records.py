@@ -21,7 +21,7 @@ from keytide.operators.failures import bad_by_modulus, failure_budget, failure_r
 from keytide.operators.keyed import prefix_sum
 from keytide.operators.records import map_records
 from keytide.operators.timers import cumulative_with_reset, timer_totals
-from keytide.operators.validation import SPAN_END_MS, SPAN_START_MS, validate_rows
+from keytide.operators.validation import SPAN_END_MS, SPAN_START_MS
 from keytide.sources.tables import first_deliveries, read_table, ts_to_epoch_ms
 
 LATE_AFTER_US = 5_000_000
@@ -40,10 +40,6 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "counter_events")
 
 
-def _amount() -> Column:
-    return F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))
-
-
 def _total(name: str = "total") -> Column:
     return F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias(name)
 

@@ -35,7 +35,6 @@ BASE_SCHEMA = StructType([StructField("base", LongType()), StructField("clock_us
 DEFAULT_HORIZON_MS = 15 * 60 * 1000
 # Inputs that already hold one delivery per record need no de-duplication.
 NO_DEDUPE = None
-INT64_MAX = np.iinfo(np.int64).max
 
 
 def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
