@@ -222,7 +222,7 @@ def user_keyed_process(spark: SparkSession, data_dir: str, step: int = 1_000_000
     """User keyed code with per-key state: an alert row whenever a key's
     running total crosses a new multiple of ``step``."""
     work = new_work_dir(spark, "user_keyed_process")
-    J.keyed_process_stream(
+    J.keyed_process(
         spark,
         _first_deliveries(spark, data_dir, work),
         f"{work}/alerts",

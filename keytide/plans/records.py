@@ -22,6 +22,7 @@ from keytide.operators.keyed import prefix_sum
 from keytide.operators.records import map_records
 from keytide.operators.timers import cumulative_with_reset, timer_totals
 from keytide.operators.validation import SPAN_END_MS, SPAN_START_MS
+from keytide.sources.counter import sequence_source
 from keytide.sources.tables import first_deliveries, read_table, ts_to_epoch_ms
 
 LATE_AFTER_US = 5_000_000
@@ -527,10 +528,8 @@ def sequence_counter_source(
 ) -> DataFrame:
     """The counter source for each job: key ``'key'``, value ``start + step*n``
     at ``start_ms + n*spacing_ms``, for n from 0 to ``count - 1``."""
-    from keytide.sources.counter import counter_source
-
     jobs = read_table(spark, data_dir, "job_configs").select("job_id")
-    return counter_source(spark, jobs, start_value, step, count, spacing_ms, start_ms)
+    return sequence_source(spark, jobs, start_value, step, count, spacing_ms, start_ms)
 
 
 def stream_late_drop_count(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:

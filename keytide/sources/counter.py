@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 COUNTER_KEY = "key"
 
 
-def counter_source(
+def sequence_source(
     spark: SparkSession,
     owners: DataFrame,
     start_value: int = 1,

@@ -196,3 +196,27 @@ def ts_to_epoch_ms(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     micros = F.unix_micros(c)
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("bigint")
+
+
+def keyed_scan(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    key: str | list[str],
+    value: str,
+    time_ms: str | None = None,
+    seq: str | None = None,
+    stream: bool = False,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Records of any table or file stream in the library's shape:
+    ``key`` column(s) as they are, ``value`` widened to bigint, ``ts`` from
+    epoch milliseconds and ``seq`` (arrival order). Only these columns are read."""
+    df = read_stream(spark, path, schema, max_files) if stream else spark.read.schema(schema).parquet(path)
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [F.col(k) for k in keys] + [F.col(value).cast("bigint").alias("value")]
+    if time_ms is not None:
+        cols.append(F.timestamp_millis(F.col(time_ms)).alias("ts"))
+    if seq is not None:
+        cols.append(F.col(seq).alias("seq"))
+    return df.select(*cols)

@@ -57,12 +57,28 @@ def run_to_end(writer, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     return query
 
 
-def _parquet_sink(df: DataFrame, output: str, checkpoint: str, partition_by: str | None = None):
-    writer = df.writeStream.format("parquet").outputMode("append")
-    writer = writer.option("path", output).option("checkpointLocation", checkpoint)
+def write_sink(df: DataFrame, output: str | None, checkpoint: str | None, partition_by: str | None = None, fmt: str = "parquet"):
+    """A stream's writer: appended files in ``output`` (``fmt="console"`` prints
+    rows for inspection instead). Without a checkpoint the run is transient:
+    Spark keeps its checkpoint in a temporary folder that goes when it stops."""
+    writer = df.writeStream.format(fmt).outputMode("append")
+    if output is not None and fmt != "console":
+        writer = writer.option("path", output)
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
+
+def resumable_run(
+    df: DataFrame, output: str, checkpoint: str, partition_by: str | None = None, timeout_s: int = DEFAULT_TIMEOUT_S
+) -> StreamingQuery:
+    """Run a stream over what is available and stop; its checkpoint keeps the
+    source position and state, so the next run continues where this one ended
+    and the file sink commits each micro-batch exactly once."""
+    return run_to_end(write_sink(df, output, checkpoint, partition_by), timeout_s)
+
+
 def _records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return read_stream(spark, source, COUNTER_EVENTS, max_files)
 
@@ -98,7 +114,7 @@ def first_delivery_stream(
     out = stream.groupBy("event_key").transformWithStateInPandas(
         FirstDeliveryProcessor(RECORD_COLUMNS, horizon_ms), COUNTER_EVENTS, "Append", "None"
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)
 
 
 # --- running totals ----------------------------------------------------------------
@@ -147,7 +163,25 @@ def running_sum_stream(
         "None",
         initialState=initial,
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)
+
+
+def carry_state(
+    spark: SparkSession,
+    old_totals: DataFrame,
+    source: str,
+    output: str,
+    checkpoint: str,
+    since_us: int,
+    horizon_ms: int | None = DEFAULT_HORIZON_MS,
+) -> StreamingQuery:
+    """Start a changed job version from an earlier version's per-key totals
+    (``event_key, total``, e.g. read back with ``state_rows``): they become the
+    new checkpoint's initial state, and only records that arrived from
+    ``since_us`` on are read and added."""
+    return running_sum_stream(
+        spark, source, output, checkpoint, initial_totals=old_totals, horizon_ms=horizon_ms, since_us=since_us
+    )
 
 
 # --- key totals ---------------------------------------------------------------------
@@ -179,7 +213,7 @@ def key_totals_stream(
     out = stream.groupBy("event_key").transformWithStateInPandas(
         KeyTotalsProcessor(horizon_ms), TOTALS_SCHEMA, "Append", "None", initialState=initial
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)
 
 
 def key_totals_table(spark: SparkSession, output: str) -> DataFrame:
@@ -230,7 +264,7 @@ def cumulative_stream(
     out = stream.groupBy("event_key").transformWithStateInPandas(
         CumulativeDeltaProcessor(tick_ms, period_ms, horizon_ms), DELTA_SCHEMA, "Append", "None"
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)
 
 
 def cumulative_table(spark: SparkSession, output: str) -> DataFrame:
@@ -269,7 +303,7 @@ def timer_stream(
     out = kept.groupBy("event_key").transformWithStateInPandas(
         TimerTotalsProcessor(delay_ms, horizon_ms), TIMER_SCHEMA, "Append", "None"
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)
 
 
 def timer_table(spark: SparkSession, output: str) -> DataFrame:
@@ -295,7 +329,7 @@ def raw_copy_stream(
     stream = _records(spark, source, None)
     if since_us is not None:
         stream = stream.where(F.col("arrival_ts") >= F.timestamp_micros(F.lit(since_us)))
-    return run_to_end(_parquet_sink(stream, output, checkpoint))
+    return resumable_run(stream, output, checkpoint)
 
 
 # --- guarded jobs ------------------------------------------------------------------------
@@ -339,7 +373,7 @@ def stamp_and_quarantine_stream(
         F.when(bad, F.replace(F.lit(template), F.lit("%d"), F.col("amount").cast("string"))).alias("error"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("main")).alias("output"),
     )
-    return run_to_end(_parquet_sink(out, output, checkpoint, partition_by="output"))
+    return resumable_run(out, output, checkpoint, partition_by="output")
 
 
 def guarded_stream(
@@ -362,7 +396,7 @@ def guarded_stream(
     message = F.replace(F.lit(template), F.lit("%d"), F.col("amount").cast("string"))
     guarded = guard_records(firsts, bad_by_modulus("amount", modulus), message).select("event_key", "amount")
     try:
-        return run_to_end(_parquet_sink(guarded, output, checkpoint))
+        return resumable_run(guarded, output, checkpoint)
     except Exception as error:
         found = re.search(r"Bad data \[-?[0-9]+\][ ]?\.\.\.", str(error))
         if found:
@@ -381,13 +415,13 @@ def validate_stream(
     checked = validate_rows(_records(spark, source, max_files)).withColumn(
         "table", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    return run_to_end(_parquet_sink(checked, output, checkpoint, partition_by="table"))
+    return resumable_run(checked, output, checkpoint, partition_by="table")
 
 
 # --- user keyed code ---------------------------------------------------------------------
 
 
-def keyed_process_stream(
+def keyed_process(
     spark: SparkSession,
     source: str,
     output: str,
@@ -400,4 +434,4 @@ def keyed_process_stream(
     """Run a user ``StatefulProcessor`` per key over the record stream and
     append whatever rows it emits."""
     out = _records(spark, source, max_files).groupBy(key).transformWithStateInPandas(processor, schema, "Append", "None")
-    return run_to_end(_parquet_sink(out, output, checkpoint))
+    return resumable_run(out, output, checkpoint)

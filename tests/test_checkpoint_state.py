@@ -42,3 +42,11 @@ def test_state_partitions_hold_every_key_total(spark, live):
     expected = firsts.agg(F.countDistinct(F.coalesce("event_key", F.lit("\u0000"))), F.sum("amount")).first()
     held = C.state_partitions(spark, live).agg(F.sum("keys"), F.sum("total")).first()
     assert (held[0], held[1]) == (expected[0], expected[1])
+
+
+def test_state_files_name_versions_and_ssts(spark, live):
+    files = C.state_files(spark, live)
+    versions = files.where(F.col("version").isNotNull())
+    assert versions.count() == int(C.state_operators(spark, live).first().numPartitions)
+    assert files.where(F.col("sst_file").isNotNull()).count() > 0
+    assert versions.where(~F.col("content").startswith("v1\n")).count() == 0

@@ -2,14 +2,25 @@
 counter source and validation reasons."""
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keytide.operators.records import assign_event_time, flag_late, map_records, project_key_value, stamp_time
+from keytide.operators.records import (
+    assign_event_time,
+    flag_late,
+    format_records,
+    map_records,
+    project_key_value,
+    stamp_time,
+)
 from keytide.operators.validation import validate_rows
-from keytide.sources.counter import counter_source
+from keytide.sources.counter import sequence_source
+from keytide.sources.tables import COUNTER_EVENTS, keyed_scan
+
+from conftest import data_root
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -54,10 +65,10 @@ def test_map_records_one_in_one_out_and_failures(spark):
 
 def test_counter_source_variants(spark):
     owners = spark.createDataFrame([(1,), (2,)], "job_id long")
-    rows = counter_source(spark, owners, start_value=2, step=1, count=4, spacing_ms=500, start_ms=0).orderBy("job_id", "ts")
+    rows = sequence_source(spark, owners, start_value=2, step=1, count=4, spacing_ms=500, start_ms=0).orderBy("job_id", "ts")
     got = [(r.job_id, r.value, r.ts) for r in rows.collect()]
     assert got[:4] == [(1, v, dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=500 * i)) for i, v in enumerate([2, 3, 4, 5])]
-    constant = counter_source(spark, owners, start_value=1, step=0, count=3, spacing_ms=1000)
+    constant = sequence_source(spark, owners, start_value=1, step=0, count=3, spacing_ms=1000)
     assert {r.value for r in constant.collect()} == {1}
 
 
@@ -83,3 +94,15 @@ def test_validation_reasons_in_order(spark):
         "event_time_out_of_range",
         None,
     ]
+
+
+def test_keyed_scan_and_format_records(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    scanned = keyed_scan(spark, f"{data_dir}/counter_events.parquet", COUNTER_EVENTS, "event_key", "amount", "event_ms", "event_seq")
+    assert scanned.columns == ["event_key", "value", "ts", "seq"]
+    rows = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, 12, 0, 0), dt.datetime(2026, 3, 1, 12, 0, 5, 120000), 60)],
+        "ts timestamp, arrival timestamp, amount int",
+    )
+    out = format_records(rows, "ts", "arrival", "amount", F.col("amount") % 30 == 0, "Bad data [%d]...", "Asia/Kolkata").first()
+    assert (out.clock, out.processed_at, out.message) == ("17:30:00", "2026-03-01 12:00:05.12", "Bad data [60]...")

@@ -175,3 +175,13 @@ def test_carried_state_continues(spark):
     initial = spark.createDataFrame([("a", 31, None, None)], "event_key string, total long, seq long, arrival_us long")
     J.key_totals_stream(spark, f"{work}/src", f"{work}/out", f"{work}/ckpt", initial_totals=initial)
     assert [(r.event_key, r.total) for r in J.key_totals_table(spark, f"{work}/out").collect()] == [("a", 131)]
+
+
+def test_carry_state_continues_a_running_sum(spark):
+    work = tempfile.mkdtemp(prefix="kt-carry-rs-")
+    write_batch(f"{work}/src", 0, [record(9, 5, 10, 10), record(10, 100, 90, 90)])
+    old = spark.createDataFrame([("a", 31)], "event_key string, total long")
+    since_us = int((BASE + dt.timedelta(seconds=60)).timestamp() * 1_000_000)
+    J.carry_state(spark, old, f"{work}/src", f"{work}/out", f"{work}/ckpt", since_us)
+    out = spark.read.parquet(f"{work}/out").collect()
+    assert [(r.event_seq, r.running_total, r.first_event_ms) for r in out] == [(10, 131, record(10, 100, 90, 90)["event_ms"])]
