@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keytide.functions.text import error_text, timestamp_text, tuple_text
 from keytide.functions.zones import local_date, with_zone
-from keytide.operators.failures import bad_by_modulus, failure_budget, failure_rate
+from keytide.operators.failures import bad_by_modulus, failure_budget, failure_rate, failures_so_far
 from keytide.operators.keyed import prefix_sum
 from keytide.operators.records import map_records
 from keytide.operators.timers import cumulative_with_reset, timer_totals
@@ -572,3 +572,44 @@ def user_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     in Arrow batches; an exception in the code fails the job."""
     rec = counter_records(spark, data_dir).select("event_seq", "event_key", "amount")
     return map_records(rec, _describe, "event_seq bigint, key_tidy string, amount_cents bigint")
+
+
+def zone_fallback_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose daily figures silently fall back to UTC because their
+    profile zone is missing or not an IANA name, with their first-delivery
+    record counts, so the profiles can be fixed before the reports are read."""
+    profiles = with_zone(read_table(spark, data_dir, "key_profiles").select("event_key", "zone"))
+    fallback = profiles.where(F.col("zone").isNull() | (F.col("zone_used") != F.col("zone")))
+    counts = counter_records(spark, data_dir).groupBy("event_key").agg(F.count(F.lit(1)).alias("records"))
+    return fallback.join(counts, on="event_key", how="left").select(
+        "event_key",
+        F.col("zone").alias("stored_zone"),
+        F.coalesce(F.col("records"), F.lit(0).cast("bigint")).alias("records"),
+    )
+
+
+def budget_exhausted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose bad records exceeded their failure budget (the key's own, else
+    the job's restart limit): when the budget ran out and how many good
+    records were held back after it."""
+    rec = _bad_for_job(counter_records(spark, data_dir), read_table(spark, data_dir, "job_configs"))
+    profiles = read_table(spark, data_dir, "key_profiles").select("event_key", "max_failures")
+    budgeted = (
+        rec.join(profiles, on="event_key", how="left")
+        .withColumn("budget", F.coalesce(F.col("max_failures"), F.col("max_restarts")))
+        .select("event_seq", "event_key", "arrival_ts", "_bad", "budget")
+    )
+    counted = failures_so_far(
+        budgeted,
+        "event_key",
+        ["arrival_ts", "event_seq"],
+        F.col("_bad"),
+        "failures",
+        stats_from=delivered_rows(spark, data_dir),
+    )
+    over = counted.where(F.col("budget").isNotNull() & (F.col("failures") > F.col("budget")))
+    return over.groupBy("event_key").agg(
+        F.max("budget").cast("int").alias("budget"),
+        F.min_by("arrival_ts", F.struct("arrival_ts", "event_seq")).alias("exhausted_at"),
+        F.count_if(F.col("_kt_is_bad") == 0).alias("held_back"),
+    )

@@ -82,3 +82,41 @@ def test_user_map_records_keeps_every_row(spark, data_dir):
     assert len(got) == len(rows)
     for seq, key, amount in rows:
         assert got[seq] == (None if key is None else key.strip().lower(), None if amount is None else amount * 100)
+
+
+def test_budget_exhausted_keys_against_a_loop(spark, data_dir):
+    con = duck(data_dir)
+    mod = dict(con.execute("SELECT job_id, bad_modulus FROM job_configs").fetchall())
+    restarts = dict(con.execute("SELECT job_id, max_restarts FROM job_configs").fetchall())
+    own = dict(con.execute("SELECT event_key, max_failures FROM key_profiles").fetchall())
+    n = defaultdict(int)
+    exhausted = {}
+    held = defaultdict(int)
+    budgets = {}
+    for seq, key, amount, job, arrival in first_rows(data_dir, "event_seq, event_key, amount, job_id, arrival_ts"):
+        budget = own.get(key) if own.get(key) is not None else restarts.get(job)
+        bad = amount is not None and amount % mod[job] == 0
+        n[key] += bad
+        if budget is None or n[key] <= budget:
+            continue
+        budgets[key] = max(budgets.get(key, budget), budget)
+        exhausted.setdefault(key, arrival)
+        held[key] += not bad
+    got = {r.event_key: (r.budget, r.exhausted_at, r.held_back) for r in records.budget_exhausted_keys(spark, data_dir).collect()}
+    expected = {k: (budgets[k], exhausted[k].replace(tzinfo=None), held[k]) for k in exhausted}
+    assert got == expected
+
+
+def test_zone_fallback_keys(spark, data_dir):
+    import zoneinfo
+
+    valid = zoneinfo.available_timezones()
+    con = duck(data_dir)
+    counts = dict(con.execute(FIRSTS + "SELECT event_key, count(*) FROM d GROUP BY 1").fetchall())
+    expected = {
+        (k, z, counts.get(k, 0))
+        for k, z in con.execute("SELECT event_key, zone FROM key_profiles").fetchall()
+        if z is None or z not in valid
+    }
+    got = {(r.event_key, r.stored_zone, r.records) for r in records.zone_fallback_keys(spark, data_dir).collect()}
+    assert got == expected
