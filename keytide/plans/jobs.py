@@ -28,8 +28,18 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "counter_events")
 
 
+# Replays arrive within minutes of the first delivery; record ids older than
+# this much arrival time are no longer checked, which keeps the per-batch
+# check against earlier batches bounded.
+REPLAY_HORIZON_MS = 60 * 60 * 1000
+
+
 def _first_deliveries(
-    spark: SparkSession, data_dir: str, work: str, horizon_ms: int | None = None, since_us: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work: str,
+    horizon_ms: int | None = REPLAY_HORIZON_MS,
+    since_us: int | None = None,
 ) -> str:
     """Stream the record table through the exact first-delivery stage; the
     returned path is the stream source of its output for the keyed stage."""
