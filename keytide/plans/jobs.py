@@ -62,7 +62,7 @@ def cumulative_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly cumulative totals per key reset at UTC midnight, from a stream."""
     work = new_work_dir(spark, "cumulative_reset")
     firsts = _first_deliveries(spark, data_dir, work)
-    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
+    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint")
     table = J.cumulative_table(spark, f"{work}/ticks")
     table.write.mode("overwrite").parquet(f"{work}/table")
     return spark.read.parquet(f"{work}/table")
@@ -73,9 +73,7 @@ def stream_cumulative_reset(spark: SparkSession, data_dir: str, late_ms: int = 5
     watermark (event time at or before arrival minus five seconds)."""
     work = new_work_dir(spark, "stream_cumulative_reset")
     firsts = _first_deliveries(spark, data_dir, work)
-    J.cumulative_stream(
-        spark, firsts, f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms, horizon_ms=NO_DEDUPE
-    )
+    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms)
     return J.cumulative_table(spark, f"{work}/ticks")
 
 

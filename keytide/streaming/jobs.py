@@ -25,11 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytide.functions.text import timestamp_text
 from keytide.operators.failures import bad_by_modulus, guard_records
+from keytide.operators.timers import cumulative_with_reset
 from keytide.operators.validation import validate_rows
 from keytide.sources.tables import COUNTER_EVENTS, read_stream
 from keytide.streaming.processors import (
     DEFAULT_HORIZON_MS,
-    CumulativeDeltaProcessor,
     FirstDeliveryProcessor,
     KeyTotalsProcessor,
     RunningTotalProcessor,
@@ -248,12 +248,19 @@ def cumulative_stream(
     tick_ms: int = 3_600_000,
     period_ms: int = 86_400_000,
     drop_late_ms: int | None = None,
-    horizon_ms: int | None = DEFAULT_HORIZON_MS,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Cumulative per-key totals that reset every ``period_ms``, reported on
     every ``tick_ms``, as contributions per tick end.
 
+    Each micro-batch's rows add to the tick ends from their own tick through
+    the period end, so a micro-batch's contributions are the batch form of
+    the cumulative totals over that micro-batch alone. They are computed with
+    the batch operator inside ``foreachBatch`` and written to
+    ``<output>/batch_id=<b>`` (overwritten whole when a batch is replayed);
+    ``cumulative_table`` folds them. Nothing is kept in state, and a hot key
+    is split like any other aggregation key. Rows should be first deliveries.
+
     With ``drop_late_ms``, rows at or behind the processing-clock watermark are
     dropped and counted in the query's observed metric ``late_rows``.
     """
@@ -261,15 +268,18 @@ def cumulative_stream(
     if drop_late_ms is not None:
         late = late_behind_clock(drop_late_ms)
         stream = stream.observe("late_rows", F.count_if(late).alias("late_rows")).where(~late)
-    out = stream.groupBy("event_key").transformWithStateInPandas(
-        CumulativeDeltaProcessor(tick_ms, period_ms, horizon_ms), DELTA_SCHEMA, "Append", "None"
-    )
-    return resumable_run(out, output, checkpoint)
+
+    def contribute(batch: DataFrame, batch_id: int) -> None:
+        deltas = cumulative_with_reset(batch, "event_key", "event_ms", "amount", tick_ms, period_ms, out="delta")
+        deltas.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(contribute).option("checkpointLocation", checkpoint)
+    return run_to_end(writer)
 
 
 def cumulative_table(spark: SparkSession, output: str) -> DataFrame:
     """Fold tick contributions into ``(event_key, tick_end, total)``."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(output)
+    deltas = spark.read.parquet(output).select(*[f.name for f in DELTA_SCHEMA.fields])
     folded = deltas.groupBy("event_key", "tick_end_ms").agg(F.sum("delta").alias("total"))
     return folded.select("event_key", F.timestamp_millis("tick_end_ms").alias("tick_end"), "total")
 

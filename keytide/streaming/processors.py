@@ -274,58 +274,6 @@ class TimerTotalsProcessor(StatefulProcessor):
         pass
 
 
-class CumulativeDeltaProcessor(StatefulProcessor):
-    """Cumulative totals that reset every period, as contributions.
-
-    For each micro-batch the key's new first deliveries are summed per
-    (period, tick); every tick end from a record's own tick through the period
-    end then receives that amount. Output rows ``(event_key, tick_end_ms,
-    delta)`` add up, per tick end, to the cumulative total; a tick row exists
-    from the first tick holding a record through the period end, quiet ticks
-    included, exactly as in the batch form. Only the seen-record list is kept
-    in state, pruned by arrival time, so nothing outlives its horizon.
-    """
-
-    def __init__(self, tick_ms: int, period_ms: int, horizon_ms: int | None = DEFAULT_HORIZON_MS):
-        self.tick_ms = tick_ms
-        self.period_ms = period_ms
-        self.horizon_ms = horizon_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = _SeenRecords(handle, self.horizon_ms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = _gather(rows)
-        if not len(frame):
-            return
-        fresh = self.seen.first_new_deliveries(frame)
-        fresh = fresh[fresh["event_ms"].notna()]
-        if not len(fresh):
-            return
-        t = fresh["event_ms"].astype("int64").to_numpy()
-        start = t - np.mod(t, self.period_ms)
-        idx = (t - start) // self.tick_ms
-        parts = (
-            pd.DataFrame({"start": start, "idx": idx, "amount": _amount(fresh)})
-            .groupby(["start", "idx"], as_index=False)["amount"]
-            .sum()
-        )
-        n_ticks = self.period_ms // self.tick_ms
-        out = []
-        for start_ms, day in parts.groupby("start"):
-            dense = np.zeros(n_ticks, dtype=np.int64)
-            np.add.at(dense, day["idx"].to_numpy(), day["amount"].to_numpy())
-            first = int(day["idx"].min())
-            cum = np.cumsum(dense)[first:]
-            ends = start_ms + (np.arange(first, n_ticks, dtype=np.int64) + 1) * self.tick_ms
-            out.append(pd.DataFrame({"tick_end_ms": ends, "delta": cum}))
-        res = pd.concat(out, ignore_index=True)
-        yield pd.DataFrame({"event_key": [key[0]] * len(res), "tick_end_ms": res["tick_end_ms"], "delta": res["delta"]})
-
-    def close(self) -> None:
-        pass
-
-
 class ThresholdAlertProcessor(StatefulProcessor):
     """Example of user keyed code: one alert row each time a key's running
     total (first deliveries, arrival order) crosses a new multiple of ``step``;

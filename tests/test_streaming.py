@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keytide.plans import records
 from keytide.sources.tables import COUNTER_EVENTS
 from keytide.streaming import jobs as J
+from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.upsert import merge_batch, totals_table
 
 from conftest import data_root
@@ -140,7 +141,8 @@ def test_stream_timers_equal_batch_over_kept_rows(spark, split_small):
 
 
 def test_stream_cumulative_equals_batch(spark, split_small):
-    J.cumulative_stream(spark, f"{split_small}/src", f"{split_small}/cu", f"{split_small}/cu_ckpt", max_files=1)
+    first_delivery_table_stream(spark, f"{split_small}/src", f"{split_small}/fd", f"{split_small}/fd_ckpt", max_files=1)
+    J.cumulative_stream(spark, first_deliveries_glob(f"{split_small}/fd"), f"{split_small}/cu", f"{split_small}/cu_ckpt", max_files=1)
     got = J.cumulative_table(spark, f"{split_small}/cu")
     expected = records.cumulative_reset(spark, os.path.join(data_root(), "sf0.001"))
     assert_same(got.toPandas(), expected.toPandas())
@@ -185,3 +187,18 @@ def test_carry_state_continues_a_running_sum(spark):
     J.carry_state(spark, old, f"{work}/src", f"{work}/out", f"{work}/ckpt", since_us)
     out = spark.read.parquet(f"{work}/out").collect()
     assert [(r.event_seq, r.running_total, r.first_event_ms) for r in out] == [(10, 131, record(10, 100, 90, 90)["event_ms"])]
+
+
+def test_first_delivery_stage_keeps_the_earliest_across_batches_and_keys(spark):
+    work = tempfile.mkdtemp(prefix="kt-first-")
+    batches = late_row_batches()
+    # A record id delivered again under another key, in the same batch and later.
+    batches[1] = batches[1] + [record(3, 4, 30, 31, key="b", attempt=2)]
+    batches[2] = batches[2] + [record(2, 2, 1, 59, key="c", attempt=2)]
+    for n, rows in enumerate(batches):
+        write_batch(f"{work}/src", n, rows)
+    first_delivery_table_stream(spark, f"{work}/src", f"{work}/fd", f"{work}/ckpt", max_files=1)
+    out = spark.read.parquet(f"{work}/fd").orderBy("event_seq").collect()
+    assert [(r.event_seq, r.event_key, r.attempt) for r in out] == [(1, "a", 1), (2, "a", 1), (3, "a", 1), (4, "a", 1), (5, "a", 1)]
+    replay = spark.read.parquet(f"{work}/fd").where("event_seq = 1").first()
+    assert replay.arrival_ts == BASE.replace(tzinfo=None)
