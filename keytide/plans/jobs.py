@@ -21,7 +21,7 @@ from keytide.streaming.processors import DEFAULT_HORIZON_MS, ThresholdAlertProce
 from keytide.streaming import jobs as J
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.processors import NO_DEDUPE
-from keytide.streaming.upsert import totals_table, upsert_totals_stream
+from keytide.streaming.upsert import running_rows, totals_table, upsert_totals_stream
 
 
 def _source(data_dir: str) -> str:
@@ -50,12 +50,18 @@ def _first_deliveries(
 
 
 def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key running sum emitted for every record as the stream reads it."""
+    """Per-key running sum emitted for every record as the stream reads it.
+
+    Each micro-batch is merged into a versioned per-key totals table: its new
+    first deliveries get the batch's own running sums (hot keys split across
+    tasks) plus the key's total before the batch, and are appended to the
+    output rows. The record-id check looks back one replay horizon.
+    """
     work = new_work_dir(spark, "running_sum")
-    firsts = _first_deliveries(spark, data_dir, work)
-    J.running_sum_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
-    out = spark.read.schema(J.RUNNING_SCHEMA).parquet(f"{work}/out")
-    return out.select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
+    upsert_totals_stream(
+        spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=True, horizon_ms=REPLAY_HORIZON_MS
+    )
+    return running_rows(spark, f"{work}/table").select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
 
 def cumulative_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """A per-key totals table merged from each micro-batch (``foreachBatch``).
 
-Each micro-batch writes two versioned folders under the table folder:
+Each micro-batch writes versioned folders under the table folder:
 
 * ``seen/batch_id=<b>``   -- record ids first counted in batch ``b``;
-* ``totals/batch_id=<b>`` -- the whole totals table after batch ``b``.
+* ``totals/batch_id=<b>`` -- the whole totals table after batch ``b``;
+* ``rows/batch_id=<b>``   -- with ``with_rows``, every new record with its
+  key's running total: the batch's own running sums (``prefix_sum``, which
+  splits a hot key across tasks) plus the key's total before the batch.
 
 A batch reads only versions of earlier batches, so replaying a batch after a
 failure overwrites its own folders with the same content: the merge is
 idempotent and the streaming checkpoint makes it exactly-once. A record id is
 added once however many times, and in however many batches, it is delivered.
-Readers take the newest ``totals`` version.
+Readers take the newest ``totals`` version. ``horizon_ms`` limits the
+record-id check to ids that arrived that long before the batch's earliest
+arrival, which bounds the work per batch when replays come within minutes.
 """
 
 from __future__ import annotations
@@ -17,9 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.operators.keyed import prefix_sum
 from keytide.sources.tables import COUNTER_EVENTS, first_deliveries, read_stream
 from keytide.streaming.jobs import run_to_end
 
+SEEN_SCHEMA = "event_seq bigint, arrival_ts timestamp, batch_id bigint"
+ROWS_SCHEMA = "event_seq bigint, event_key string, arrival_ts timestamp, amount int, running_total bigint, batch_id bigint"
+
 TOTALS_TABLE_SCHEMA = "event_key string, total bigint, records bigint, last_arrival_ts timestamp, batch_id bigint"
 
 
@@ -35,15 +44,20 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> Da
     return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+def merge_batch(
+    batch: DataFrame, batch_id: int, table: str, with_rows: bool = False, horizon_ms: int | None = None
+) -> None:
     """Merge one micro-batch of records into the totals table at ``table``."""
     spark = batch.sparkSession
     firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts")
-    seen = _earlier(spark, f"{table}/seen", batch_id, "event_seq bigint, batch_id bigint")
+    seen = _earlier(spark, f"{table}/seen", batch_id, SEEN_SCHEMA)
     if seen is not None:
+        if horizon_ms is not None:
+            oldest = batch.agg(F.min("arrival_ts")).scalar()
+            seen = seen.where(F.col("arrival_ts") >= oldest - F.make_interval(secs=F.lit(horizon_ms / 1000.0)))
         firsts = firsts.join(seen.select("event_seq"), on="event_seq", how="left_anti")
     firsts = firsts.persist()
-    firsts.select("event_seq").write.mode("overwrite").parquet(f"{table}/seen/batch_id={batch_id}")
+    firsts.select("event_seq", "arrival_ts").write.mode("overwrite").parquet(f"{table}/seen/batch_id={batch_id}")
     added = firsts.groupBy(F.struct("event_key").alias("_k")).agg(
         F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias("_t"),
         F.count(F.lit(1)).alias("_n"),
@@ -63,21 +77,49 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
         )
     else:
         merged = added.select("_k", F.col("_t").alias("total"), F.col("_n").alias("records"), F.col("_a").alias("last_arrival_ts"))
+    if with_rows:
+        local = prefix_sum(firsts, "event_key", ["arrival_ts", "event_seq"], "amount", "_local")
+        rows = local.withColumn("_k", F.struct("event_key"))
+        if previous is not None:
+            rows = rows.join(previous.select("_k", F.col("total").alias("_before")), on="_k", how="left")
+        else:
+            rows = rows.withColumn("_before", F.lit(None).cast("bigint"))
+        rows.select(
+            "event_seq",
+            "event_key",
+            "arrival_ts",
+            "amount",
+            (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0).cast("bigint"))).alias("running_total"),
+        ).write.mode("overwrite").parquet(f"{table}/rows/batch_id={batch_id}")
     merged.select(F.col("_k.event_key").alias("event_key"), "total", "records", "last_arrival_ts").write.mode(
         "overwrite"
     ).parquet(f"{table}/totals/batch_id={batch_id}")
     firsts.unpersist()
 
 
-def upsert_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None):
-    """Stream record files into the totals table, one merge per micro-batch."""
+def upsert_totals_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    with_rows: bool = False,
+    horizon_ms: int | None = None,
+):
+    """Stream record files into the totals table, one merge per micro-batch;
+    ``with_rows`` also appends every new record with its running total."""
     stream = read_stream(spark, source, COUNTER_EVENTS, max_files)
-    writer = stream.writeStream.foreachBatch(lambda df, b: merge_batch(df, b, table)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, b: merge_batch(df, b, table, with_rows, horizon_ms)).option(
         "checkpointLocation", checkpoint
     )
     return run_to_end(writer)
 
 
+def running_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Every record the merged stream counted, with its running total."""
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{table}/rows").drop("batch_id")
+
+
 def totals_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of the totals table."""
     versions = spark.read.schema(TOTALS_TABLE_SCHEMA).parquet(f"{table}/totals")

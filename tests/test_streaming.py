@@ -202,3 +202,18 @@ def test_first_delivery_stage_keeps_the_earliest_across_batches_and_keys(spark):
     assert [(r.event_seq, r.event_key, r.attempt) for r in out] == [(1, "a", 1), (2, "a", 1), (3, "a", 1), (4, "a", 1), (5, "a", 1)]
     replay = spark.read.parquet(f"{work}/fd").where("event_seq = 1").first()
     assert replay.arrival_ts == BASE.replace(tzinfo=None)
+
+
+def test_merged_running_rows_across_batches_and_restarts(spark):
+    from keytide.streaming.upsert import running_rows, upsert_totals_stream
+
+    work = tempfile.mkdtemp(prefix="kt-rows-")
+    batches = late_row_batches()
+    for n, rows in enumerate(batches[:2]):
+        write_batch(f"{work}/src", n, rows)
+    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True, horizon_ms=3_600_000)
+    for n, rows in enumerate(batches[2:], start=2):
+        write_batch(f"{work}/src", n, rows)
+    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True, horizon_ms=3_600_000)
+    out = running_rows(spark, f"{work}/table").orderBy("event_seq").collect()
+    assert [(r.event_seq, r.running_total) for r in out] == [(1, 1), (2, 3), (3, 7), (4, 15), (5, 31)]
