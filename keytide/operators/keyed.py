@@ -30,6 +30,9 @@ _GROUP = "_kt_group"
 _BUCKET = "_kt_bucket"
 _POS = "_kt_pos"
 _HOT = "_kt_hot"
+# Bucket of cold keys and of rows without an order value; it sorts before any
+# bucket a hot key's values can fall in, as nulls sort first.
+_FIRST_BUCKET = -(2**62)
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -117,7 +120,7 @@ def prefix_sum(
     hot_of_row = F.struct(*[F.col(f"{_GROUP}.{k}").alias(k) for k in stats_keys])
     marked = base.withColumn(_HOT, hot_of_row).join(hot, on=_HOT, how="left").drop(_HOT).withColumn(
         _BUCKET,
-        F.when(F.col("_kt_width").isNull() | pos.isNull(), F.lit(-1).cast("bigint")).otherwise(
+        F.when(F.col("_kt_width").isNull() | pos.isNull(), F.lit(_FIRST_BUCKET).cast("bigint")).otherwise(
             F.floor((pos - F.col("_kt_lo")) / F.col("_kt_width")).cast("bigint")
         ),
     )

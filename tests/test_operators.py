@@ -195,3 +195,15 @@ def test_empty_input_keeps_schema(spark):
     empty = spark.createDataFrame([], "key string, t long, value long")
     out = cumulative_with_reset(empty, "key", "t", "value", 5_000, 20_000)
     assert out.count() == 0 and out.columns == ["key", "tick_end_ms", "total"]
+
+
+def test_any_stats_source_gives_the_same_sums(spark):
+    rng = random.Random(11)
+    # Made up for the test: one hot key with a wide time range and some nulls.
+    data = [("hot", rng.randrange(-500, 500) if rng.random() > 0.05 else None, i, rng.randrange(0, 9)) for i in range(300)]
+    df = spark.createDataFrame(data, "key string, t long, seq long, v long")
+    narrow = df.where("t between 0 and 50")
+    split = prefix_sum(df, "key", ["t", "seq"], "v", "total", hot_rows=5, stats_from=narrow)
+    w = Window.partitionBy("key").orderBy(F.col("t").asc_nulls_first(), "seq").rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.withColumn("total", F.sum(F.coalesce("v", F.lit(0))).over(w))
+    assert sorted(rows_of(split, "seq", "total")) == sorted(rows_of(plain, "seq", "total"))
