@@ -21,7 +21,7 @@ from keytide.streaming.processors import DEFAULT_HORIZON_MS, ThresholdAlertProce
 from keytide.streaming import jobs as J
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.processors import NO_DEDUPE
-from keytide.streaming.upsert import running_rows, totals_table, upsert_totals_stream
+from keytide.streaming.upsert import running_rows, seed_totals, totals_table, upsert_totals_stream
 
 
 def _source(data_dir: str) -> str:
@@ -176,21 +176,20 @@ def carry_state_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling per-key sum in a changed job version: starts from the old
-    version's totals, reads only records after the old checkpoint, keeps each
-    key's first new record's event time, and writes the raw new records
-    unchanged to a side output."""
+    """Rolling per-key sum in a changed job version: its totals table starts
+    from the old version's checkpointed totals, only records after the old
+    checkpoint are read and added, each key keeps its first new record's event
+    time, and the raw new records are written unchanged to a side output."""
     work = new_work_dir(spark, "topology_change")
     old, as_of = _old_state(spark, data_dir)
     firsts = _new_records(spark, data_dir, work, as_of)
-    J.running_sum_stream(
-        spark, firsts, f"{work}/out", f"{work}/checkpoint", initial_totals=old, since_us=as_of, horizon_ms=NO_DEDUPE
+    seed_totals(f"{work}/table", old)
+    upsert_totals_stream(
+        spark, firsts, f"{work}/table", f"{work}/checkpoint", with_rows=True, since_us=as_of
     )
     J.raw_copy_stream(spark, _source(data_dir), f"{work}/side", f"{work}/side_checkpoint", since_us=as_of)
-    out = spark.read.schema(J.RUNNING_SCHEMA).parquet(f"{work}/out")
-    return out.select(
-        "event_seq", "event_key", F.col("running_total").alias("rolling_total"), "first_event_ms"
-    )
+    out = running_rows(spark, f"{work}/table")
+    return out.select("event_seq", "event_key", F.col("running_total").alias("rolling_total"), "first_event_ms")
 
 
 def keyed_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,15 @@ from keytide.sources.tables import COUNTER_EVENTS, first_deliveries, read_stream
 from keytide.streaming.jobs import run_to_end
 
 SEEN_SCHEMA = "event_seq bigint, arrival_ts timestamp, batch_id bigint"
-ROWS_SCHEMA = "event_seq bigint, event_key string, arrival_ts timestamp, amount int, running_total bigint, batch_id bigint"
-
-TOTALS_TABLE_SCHEMA = "event_key string, total bigint, records bigint, last_arrival_ts timestamp, batch_id bigint"
+ROWS_SCHEMA = (
+    "event_seq bigint, event_key string, arrival_ts timestamp, amount int, running_total bigint,"
+    " first_event_ms bigint, batch_id bigint"
+)
+TOTALS_TABLE_SCHEMA = (
+    "event_key string, total bigint, records bigint, last_arrival_ts timestamp, first_event_ms bigint, batch_id bigint"
+)
+# Version id of a table's starting state, ahead of every micro-batch.
+INITIAL_VERSION = -1
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,7 +55,7 @@ def merge_batch(
 ) -> None:
     """Merge one micro-batch of records into the totals table at ``table``."""
     spark = batch.sparkSession
-    firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts")
+    firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts", "event_ms")
     seen = _earlier(spark, f"{table}/seen", batch_id, SEEN_SCHEMA)
     if seen is not None:
         if horizon_ms is not None:
@@ -62,41 +68,69 @@ def merge_batch(
         F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias("_t"),
         F.count(F.lit(1)).alias("_n"),
         F.max("arrival_ts").alias("_a"),
+        F.min_by("event_ms", F.struct("arrival_ts", "event_seq")).alias("_f"),
     )
     previous = _earlier(spark, f"{table}/totals", batch_id, TOTALS_TABLE_SCHEMA)
     if previous is not None:
         last = previous.agg(F.max("batch_id")).scalar()
         previous = previous.where(F.col("batch_id") == last).select(
-            F.struct("event_key").alias("_k"), "total", "records", "last_arrival_ts"
+            F.struct("event_key").alias("_k"), "total", "records", "last_arrival_ts", "first_event_ms"
         )
+        counted_before = F.coalesce(F.col("records"), F.lit(0)) > 0
         merged = previous.join(added, on="_k", how="full").select(
             "_k",
             (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_t"), F.lit(0))).alias("total"),
             (F.coalesce(F.col("records"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("records"),
             F.greatest(F.col("last_arrival_ts"), F.col("_a")).alias("last_arrival_ts"),
+            F.when(counted_before, F.col("first_event_ms")).otherwise(F.col("_f")).alias("first_event_ms"),
         )
     else:
-        merged = added.select("_k", F.col("_t").alias("total"), F.col("_n").alias("records"), F.col("_a").alias("last_arrival_ts"))
+        merged = added.select(
+            "_k",
+            F.col("_t").alias("total"),
+            F.col("_n").alias("records"),
+            F.col("_a").alias("last_arrival_ts"),
+            F.col("_f").alias("first_event_ms"),
+        )
     if with_rows:
-        local = prefix_sum(firsts, "event_key", ["arrival_ts", "event_seq"], "amount", "_local")
-        rows = local.withColumn("_k", F.struct("event_key"))
-        if previous is not None:
-            rows = rows.join(previous.select("_k", F.col("total").alias("_before")), on="_k", how="left")
-        else:
-            rows = rows.withColumn("_before", F.lit(None).cast("bigint"))
+        local = prefix_sum(
+            firsts.select("event_seq", "event_key", "arrival_ts", "amount"),
+            "event_key",
+            ["arrival_ts", "event_seq"],
+            "amount",
+            "_local",
+        )
+        keyed = merged.select("_k", F.col("total").alias("_after"), F.col("first_event_ms"))
+        batch_totals = added.select("_k", F.col("_t").alias("_in_batch"))
+        rows = local.withColumn("_k", F.struct("event_key")).join(keyed.join(batch_totals, on="_k"), on="_k", how="left")
+        before = F.col("_after") - F.col("_in_batch")
         rows.select(
             "event_seq",
             "event_key",
             "arrival_ts",
             "amount",
-            (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0).cast("bigint"))).alias("running_total"),
+            (F.col("_local") + before).alias("running_total"),
+            "first_event_ms",
         ).write.mode("overwrite").parquet(f"{table}/rows/batch_id={batch_id}")
-    merged.select(F.col("_k.event_key").alias("event_key"), "total", "records", "last_arrival_ts").write.mode(
+    merged.select(F.col("_k.event_key").alias("event_key"), "total", "records", "last_arrival_ts", "first_event_ms").write.mode(
         "overwrite"
     ).parquet(f"{table}/totals/batch_id={batch_id}")
     firsts.unpersist()
 
 
+def seed_totals(table: str, totals: DataFrame) -> None:
+    """Start the table from carried per-key totals (``event_key, total``),
+    for example an earlier job version's keyed state, before any micro-batch."""
+    seed = totals.groupBy("event_key").agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"))
+    seed.select(
+        "event_key",
+        "total",
+        F.lit(0).cast("bigint").alias("records"),
+        F.lit(None).cast("timestamp").alias("last_arrival_ts"),
+        F.lit(None).cast("bigint").alias("first_event_ms"),
+    ).write.mode("overwrite").parquet(f"{table}/totals/batch_id={INITIAL_VERSION}")
+
+
 def upsert_totals_stream(
     spark: SparkSession,
     source: str,
@@ -105,10 +139,14 @@ def upsert_totals_stream(
     max_files: int | None = None,
     with_rows: bool = False,
     horizon_ms: int | None = None,
+    since_us: int | None = None,
 ):
     """Stream record files into the totals table, one merge per micro-batch;
-    ``with_rows`` also appends every new record with its running total."""
+    ``with_rows`` also appends every new record with its running total;
+    ``since_us`` (epoch microseconds) skips deliveries that arrived earlier."""
     stream = read_stream(spark, source, COUNTER_EVENTS, max_files)
+    if since_us is not None:
+        stream = stream.where(F.col("arrival_ts") >= F.timestamp_micros(F.lit(since_us)))
     writer = stream.writeStream.foreachBatch(lambda df, b: merge_batch(df, b, table, with_rows, horizon_ms)).option(
         "checkpointLocation", checkpoint
     )
@@ -124,4 +162,4 @@ def totals_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of the totals table."""
     versions = spark.read.schema(TOTALS_TABLE_SCHEMA).parquet(f"{table}/totals")
     newest = versions.agg(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    return versions.where(F.col("batch_id") == newest).drop("batch_id", "first_event_ms")
