@@ -300,7 +300,10 @@ def failure_rate_job(spark: SparkSession, data_dir: str, interval_seconds: int =
     processing time (the failure-rate restart policy as a per-key check)."""
     rec = _bad_for_job(counter_records(spark, data_dir), read_table(spark, data_dir, "job_configs"))
     rec = rec.withColumn("_us", _arrival_us())
-    out = failure_rate(rec, "event_key", "_us", F.col("_bad"), interval_seconds * 1_000_000, max_failures)
+    raw = delivered_rows(spark, data_dir).withColumn("_us", _arrival_us())
+    out = failure_rate(
+        rec, "event_key", "_us", F.col("_bad"), interval_seconds * 1_000_000, max_failures, stats_from=raw
+    )
     return out.select("event_seq", "event_key", "arrival_ts", "failure_count", "exceeded")
 
 
