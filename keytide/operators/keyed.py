@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
+# Session setting that replaces the default rows-per-bucket of hot keys.
+HOT_ROWS_CONF = "spark.keytide.hotRows"
 
 _GROUP = "_kt_group"
 _BUCKET = "_kt_bucket"
@@ -95,6 +97,9 @@ def prefix_sum(
     the order must be total within a key. A null ``value`` adds 0; a null key
     is a group of its own. The sum is a bigint; overflow raises in ANSI mode.
 
+    ``hot_rows`` defaults to the session setting ``spark.keytide.hotRows``
+    when it is set, else 2,000,000 rows per bucket.
+
     ``stats_from`` is a cheaper superset of ``df``'s rows to find hot keys on,
     such as the table before de-duplication; it needs the ``stats_keys``
     (default: all keys, else a leading subset of them) and the first order
@@ -106,6 +111,8 @@ def prefix_sum(
     """
     keys = _as_list(keys)
     order = _as_list(order)
+    if hot_rows == DEFAULT_HOT_ROWS:
+        hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     val = F.col(value) if isinstance(value, str) else value
     dtypes = dict(df.dtypes)
     pos = _numeric(F.col(order[0]), dtypes[order[0]])
