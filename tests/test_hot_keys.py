@@ -18,6 +18,12 @@ JOBS = [
     (records, "key_failure_budget"),
     (records, "event_time_timer_totals"),
     (records, "failure_rate_job"),
+    (events, "events_failure_budget"),
+    (events, "events_failure_rate"),
+    (events, "events_timer_totals"),
+    (records, "processing_time_timer_totals"),
+    (records, "budget_restart_job"),
+    (records, "budget_exhausted_keys"),
 ]
 
 
