@@ -6,7 +6,7 @@ import os
 import pytest
 
 from keytide.operators.keyed import HOT_ROWS_CONF
-from keytide.plans import events, records, result_sql
+from keytide.plans import events, jobs, records, result_sql
 
 from conftest import data_root
 from oracle import check_query
@@ -38,3 +38,7 @@ def tiny_buckets(spark):
 @pytest.mark.parametrize("module,name", JOBS, ids=[j[1] for j in JOBS])
 def test_bucket_path_on_real_tables(spark, tiny_buckets, module, name, folder):
     check_query(spark, getattr(module, name), result_sql(name), os.path.join(data_root(), folder))
+
+
+def test_streamed_running_sum_on_the_bucket_path(spark, tiny_buckets):
+    check_query(spark, jobs.running_sum_job, result_sql("running_sum_job"), os.path.join(data_root(), "odd"))
