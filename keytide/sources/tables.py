@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keytide.session import ROCKSDB_PROVIDER
+from keytide.session import ROCKSDB_PROVIDER, ship_package
 
 COUNTER_EVENTS = T.StructType(
     [
@@ -135,6 +135,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     too, so the session time zone is pinned to UTC before the read.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -158,6 +159,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_package(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
