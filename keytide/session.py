@@ -58,9 +58,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Pandas UDFs and stateful processors defined here are unpickled on the
-    executors, which need the package on their path. When it is not installed
-    there, it is zipped once per application and added with ``addPyFile``
-    (what ``--py-files`` does), so Spark copies it to every executor.
+    executors, which need the package on their path. It is zipped once per
+    application and added with ``addPyFile`` (what ``--py-files`` does), so
+    Spark copies it to every executor whether or not they have it installed.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
