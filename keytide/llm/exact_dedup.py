@@ -57,9 +57,16 @@ def exact_groups(
     )
     if not ambiguous.isEmpty():
         recipes = _with_variants(texts, ambiguous, chunk_hash)
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Both tables are read back for the join, so that Spark can split a recipe that
+    # a large part of all documents share.
+    recipes = stored(recipes, "recipes")
+    groups = stored(
+        recipes.groupBy("recipe").agg(F.max("doc_id").alias("largest_id"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1), "shared-recipes"
+    )
     return (
-        recipes.join(groups, "recipe")
+        recipes.join(groups, "recipe", "left")
+        .withColumn("keep_id", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("largest_id")))
+        .withColumn("group_size", F.coalesce("copies", F.lit(1).cast("bigint")))
         .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
