@@ -4,13 +4,18 @@ tables; each takes ``(spark, data_dir)`` and returns its full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytide.llm.common import read_text_table
 from keytide.llm.exact_dedup import exact_groups
 from keytide.llm.mixing import mix_sources
+from keytide.llm.quality import quality_scores
+from keytide.llm.repeats import remove_repeats
 from keytide.llm.sentencepiece import encode_documents, read_model
 from keytide.llm.simhash import simhash_groups
+from keytide.llm.token_counts import count_tokens, vocabulary
 from keytide.llm.toxicity import toxicity_scores
+from keytide.llm.vector_search import nearest_vectors
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids of the 32,000-piece model, checked by decoding."""
     return encode_documents(read_text_table(spark, data_dir, "documents"), read_model())
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word pieces."""
+    return count_tokens(read_text_table(spark, data_dir, "documents"), *vocabulary(read_model()))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text."""
+    return quality_scores(read_text_table(spark, data_dir, "documents"), read_text_table(spark, data_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return nearest_vectors(read_text_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere."""
+    return remove_repeats(read_text_table(spark, data_dir, "documents")).drop("kept")
