@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keytide.llm.common import read_text_table
 from keytide.llm.exact_dedup import exact_groups
 from keytide.llm.mixing import mix_sources
+from keytide.llm.pages import page_texts
 from keytide.llm.quality import quality_scores
 from keytide.llm.repeats import remove_repeats
 from keytide.llm.sentencepiece import encode_documents, read_model
@@ -61,3 +62,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that occur elsewhere."""
     return remove_repeats(read_text_table(spark, data_dir, "documents")).drop("kept")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(read_text_table(spark, data_dir, "pages"))
