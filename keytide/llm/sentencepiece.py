@@ -14,7 +14,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -142,7 +142,8 @@ def build_tokenizer(model: PieceModel):
 
 
 WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 100
 
 
 class PieceTokenizer:
@@ -155,7 +156,6 @@ class PieceTokenizer:
 
         self.model = parse_model(data)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.whole = build_tokenizer(self.model)
         pieces = self.model.pieces
         self.by_word = self.model.escape_whitespaces and not any(MARKER in p.lstrip(MARKER) for p, _, kind in pieces if kind in (NORMAL, USER_DEFINED))
         self.plain = self.model.add_dummy_prefix and not self.model.charsmap and not self.model.remove_extra_whitespaces
@@ -168,6 +168,11 @@ class PieceTokenizer:
         ]
         self.unknown = {i for i, p in enumerate(pieces) if p[2] == UNKNOWN}
 
+    @cached_property
+    def whole(self):
+        """The tokenizer for whole texts; models that go word by word rarely need it."""
+        return build_tokenizer(self.model)
+
     def normalized(self, text: str) -> str:
         """The text as the model sees it: white space marked, with the leading marker."""
         if self.plain:
@@ -240,9 +245,9 @@ def encode_documents(documents: DataFrame, model: bytes, id_col: str = "doc_id",
     def encoded(texts: pd.Series) -> pd.DataFrame:
         tokenizer = tokenizer_for(shared.value, threads)
         given = texts.fillna("").tolist()
-        ids = tokenizer.encode(given)
-        same = [tokenizer.normalized(tokenizer.decode(i)) == tokenizer.normalized(t) for i, t in zip(ids, given, strict=True)]
-        return pd.DataFrame({"token_ids": [np.array(i, dtype=np.int32) for i in ids], "round_trip": same})
+        ids = [np.array(i, np.int32) for at in range(0, len(given), TEXTS_AT_ONCE) for i in tokenizer.encode(given[at : at + TEXTS_AT_ONCE])]
+        same = [tokenizer.normalized(tokenizer.decode(i.tolist())) == tokenizer.normalized(t) for i, t in zip(ids, given, strict=True)]
+        return pd.DataFrame({"token_ids": ids, "round_trip": same})
 
     rows = documents.select(F.col(id_col).alias("doc_id"), encoded(F.col(text_col)).alias("out"))
     return rows.select("doc_id", F.size("out.token_ids").alias("n_tokens"), "out.token_ids", "out.round_trip")

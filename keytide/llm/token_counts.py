@@ -21,7 +21,7 @@ from keytide.llm.sentencepiece import MARKER, NORMAL, parse_model
 
 # Words are runs of letters, digits and underscores; other marks stand alone.
 WORD = re.compile(r"\w+|[^\w\s]")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 START, INSIDE = 0, 1
 
 
