@@ -20,9 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytide.llm.common import prepare
+from keytide.llm.common import prepare, stored
 
-ANCHOR = 48
+ANCHOR = 64
 PIECE_BITS = 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -178,9 +178,9 @@ class SuffixSorter:
         return np.union1d(suffix[found[~doubtful[found]]], np.array(settled, np.int64))
 
 
-def repeated_ranges(groups: list[list[tuple[int, bytes]]], length: int) -> list[list[tuple[int, int] | None]]:
-    """For every stretch (anchor offset, bytes) of every group: the first and last
-    start of its windows that occur elsewhere in the group, or None.
+def repeated_ranges(groups: list[list[tuple[int, bytes, int]]], length: int) -> list[list[tuple[int, int] | None]]:
+    """For every stretch (anchor offset, bytes, times it occurs) of every group: the
+    first and last start of its windows that occur elsewhere in the group, or None.
 
     Windows in between need no answer: they lie within the two, which overlap.
     """
@@ -190,8 +190,8 @@ def repeated_ranges(groups: list[list[tuple[int, bytes]]], length: int) -> list[
     distinct: list[dict[tuple[int, bytes], tuple[int, int] | None]] = []
     for g, group in enumerate(groups):
         counts: dict[tuple[int, bytes], int] = {}
-        for stretch in group:
-            counts[stretch] = counts.get(stretch, 0) + 1
+        for offset, stretch, times in group:
+            counts[offset, stretch] = counts.get((offset, stretch), 0) + times
         distinct.append({s: (0, len(s[1]) - length) if n > 1 else None for s, n in counts.items()})
         if len(counts) > 1 and None in distinct[-1].values():
             for offset, stretch in counts:
@@ -211,7 +211,7 @@ def repeated_ranges(groups: list[list[tuple[int, bytes]]], length: int) -> list[
             if distinct[g][stretch] is None:  # a stretch with a copy of itself is covered already
                 distinct[g][stretch] = (int(found[a] - begin), int(found[b - 1] - begin))
     for group, known in zip(groups, distinct, strict=True):
-        results.append([known[s] for s in group])
+        results.append([known[s[:2]] for s in group])
     return results
 
 
@@ -252,45 +252,55 @@ def remove_repeats(
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
     texts = texts.select(F.xxhash64("doc_id", "raw").alias("row"), "doc_id", "raw")
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<struct<anchor: bigint, times: int>>")
     def anchor_hashes(raw: pd.Series) -> pd.Series:
-        return raw.map(lambda r: anchors(r, length)[0].view(np.int64))
+        def counted(text: bytes) -> list[dict]:
+            found, times = np.unique(anchors(text, length)[0].view(np.int64), return_counts=True)
+            return [{"anchor": a, "times": n} for a, n in zip(found.tolist(), times.tolist(), strict=True)]
 
-    places = texts.select("row", F.explode(anchor_hashes("raw")).alias("anchor"))
-    counts = places.groupBy("anchor").count().where(F.col("count") > 1).select("anchor", (F.col("count") > group_rows).alias("crowded"))
-    wanted = places.join(counts, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "crowded")).alias("wanted"))
+        return raw.map(counted)
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row, raw, chosen in zip(batch["row"], batch["raw"], batch["wanted"], strict=True):
-                if chosen is None:
-                    continue
-                crowded = {c["anchor"]: c["crowded"] for c in chosen}
-                hashes, place, first, last = anchors(raw, length)
-                for h, p, a, b in zip(hashes.view(np.int64).tolist(), place.tolist(), first.tolist(), last.tolist(), strict=True):
-                    if h in crowded:
-                        rows.append((row, h, crowded[h], a, p - a, raw[a : b + length]))
-            yield pd.DataFrame(rows, columns=["row", "anchor", "crowded", "start", "offset", "stretch"])
-
-    around = (
-        texts.join(wanted, "row", "left").select("row", "raw", "wanted")
-        .mapInPandas(stretches, "row bigint, anchor bigint, crowded boolean, start int, offset int, stretch binary")
-    )
+    places = texts.select("row", F.explode(anchor_hashes("raw")).alias("at")).select("row", "at.*")
+    counts = places.groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
+    counts = stored(counts.select("anchor", (F.col("times") > group_rows).alias("crowded")), "repeated-anchors")
+    wanted = places.join(counts, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "crowded")).alias("wanted"))
+    # ``wanted`` is null for a text without repeated anchors. With the same columns as
+    # the last join, Spark shuffles the texts once for both.
+    marked = texts.join(wanted, "row", "left").select("row", "doc_id", "raw", "wanted")
+
+    def stretches(crowded: bool) -> DataFrame:
+        """Each document's distinct stretches around its repeated anchors, with the
+        places where they start."""
+
+        def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = []
+                for row, raw, chosen in zip(batch["row"], batch["raw"], batch["wanted"], strict=True):
+                    chosen = set() if chosen is None else {c["anchor"] for c in chosen if c["crowded"] == crowded}
+                    if not chosen:
+                        continue
+                    own: dict[tuple[int, int, bytes], list[int]] = {}
+                    hashes, place, first, last = anchors(raw, length)
+                    for h, p, a, b in zip(hashes.view(np.int64).tolist(), place.tolist(), first.tolist(), last.tolist(), strict=True):
+                        if h in chosen:
+                            own.setdefault((h, p - a, raw[a : b + length]), []).append(a)
+                    rows += [(row, *stretch, starts) for stretch, starts in own.items()]
+                yield pd.DataFrame(rows, columns=["row", "anchor", "offset", "stretch", "starts"])
+
+        return marked.mapInPandas(around, "row bigint, anchor bigint, offset int, stretch binary, starts array<int>")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches):
             edges = np.flatnonzero(np.append(True, np.diff(rows["anchor"].to_numpy()) != 0)).tolist() + [len(rows)]
-            pairs = list(zip(rows["offset"].tolist(), rows["stretch"].tolist(), strict=True))
-            ranges = repeated_ranges([pairs[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], length)
+            members = list(zip(rows["offset"].tolist(), rows["stretch"].tolist(), rows["starts"].map(len).tolist(), strict=True))
+            ranges = repeated_ranges([members[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], length)
             found = [r for group in ranges for r in group]
-            spans = [(row, s + r[0], s + r[1] + length) for row, s, r in zip(rows["row"], rows["start"], found, strict=True) if r]
+            spans = [(row, s + r[0], s + r[1] + length) for row, starts, r in zip(rows["row"], rows["starts"], found, strict=True) if r for s in starts]
             yield pd.DataFrame(spans, columns=["row", "a", "b"])
 
-    usual = around.where(~F.col("crowded")).select("row", "anchor", "start", "offset", "stretch")
-    spans = usual.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "row bigint, a int, b int")
+    spans = stretches(False).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "row bigint, a int, b int")
     if not counts.where("crowded").isEmpty():
-        spans = spans.unionAll(_crowded_spans(around.where("crowded"), length))
+        spans = spans.unionAll(_crowded_spans(stretches(True), length))
     removed = spans.groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
     @F.pandas_udf("n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
@@ -338,7 +348,10 @@ def _crowded_spans(around: DataFrame, length: int) -> DataFrame:
 
         return stretches.map(both)
 
-    windows = around.select("row", "start", F.posexplode(window_hashes("stretch")).alias("at", "window"))
-    repeated = windows.groupBy("window").count().where(F.col("count") > 1).select("window")
-    place = F.col("start") + F.col("at")
-    return windows.join(repeated, "window").groupBy("row", "start").agg(F.min(place).alias("a"), (F.max(place) + length).alias("b")).select("row", "a", "b")
+    windows = around.select("row", "starts", F.posexplode(window_hashes("stretch")).alias("at", "window"))
+    repeated = windows.groupBy("window").agg(F.sum(F.size("starts")).alias("times")).where(F.col("times") > 1).select("window")
+    # First and last repeated window of each stretch; those in between lie within.
+    ranges = windows.join(repeated, "window").groupBy("row", "starts").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return ranges.select("row", F.explode("starts").alias("start"), "first", "last").select(
+        "row", (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b")
+    )
