@@ -65,9 +65,14 @@ def parse_manifest(content: Column) -> Column:
     """The manifest's SST entries, or null when the text is missing, lacks the
     ``v1`` header line, is not one JSON object, or has no ``sstFiles`` array."""
     header_ok = F.coalesce(content.startswith("v1\n"), F.lit(False))
-    body = F.substring(content, 4, 1 << 30)
+    body = F.substr(content, F.lit(4))
+    # The reader ignores text after an object. Text that holds just one object is
+    # still whole as the only element of a list and as a member of an object.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")
+    nested = F.from_json(F.concat(F.lit('{"manifest":'), body, F.lit("}")), "map<string, string>")
+    one_object = (F.size(listed) == 1) & nested.isNotNull()
     parsed = F.from_json(body, MANIFEST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return F.when(header_ok & parsed["_corrupt"].isNull(), parsed["sstFiles"])
+    return F.when(header_ok & one_object & parsed["_corrupt"].isNull(), parsed["sstFiles"])
 
 
 def manifest_problem(content: Column) -> Column:

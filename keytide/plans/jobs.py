@@ -17,7 +17,7 @@ from keytide.plans.checkpoints import checkpoint_listing_job_of
 from keytide.session import new_work_dir
 from keytide.sources.checkpoint import list_checkpoint, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
-from keytide.streaming.processors import DEFAULT_HORIZON_MS, ThresholdAlertProcessor
+from keytide.streaming.processors import ThresholdAlertProcessor
 from keytide.streaming import jobs as J
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.processors import NO_DEDUPE
@@ -28,23 +28,16 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "counter_events")
 
 
-# Replays arrive within minutes of the first delivery; record ids older than
-# this much arrival time are no longer checked, which keeps the per-batch
-# check against earlier batches bounded.
-REPLAY_HORIZON_MS = 60 * 60 * 1000
-
-
 def _first_deliveries(
     spark: SparkSession,
     data_dir: str,
     work: str,
-    horizon_ms: int | None = REPLAY_HORIZON_MS,
-    since_us: int | None = None,
+    horizon_ms: int | None = None,
 ) -> str:
     """Stream the record table through the exact first-delivery stage; the
     returned path is the stream source of its output for the keyed stage."""
     first_delivery_table_stream(
-        spark, _source(data_dir), f"{work}/firsts", f"{work}/firsts_checkpoint", horizon_ms=horizon_ms, since_us=since_us
+        spark, _source(data_dir), f"{work}/firsts", f"{work}/firsts_checkpoint", horizon_ms=horizon_ms
     )
     return first_deliveries_glob(f"{work}/firsts")
 
@@ -59,7 +52,7 @@ def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "running_sum")
     upsert_totals_stream(
-        spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=True, horizon_ms=REPLAY_HORIZON_MS
+        spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=True
     )
     return running_rows(spark, f"{work}/table").select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
@@ -140,22 +133,13 @@ def _old_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return old.select("event_key", "total"), as_of_us
 
 
-def _new_records(spark: SparkSession, data_dir: str, work: str, as_of_us: int) -> str:
-    """First deliveries of records that arrived after the old checkpoint.
-
-    The first-delivery stage starts one de-duplication horizon before that
-    instant, the ids the old version's state still held, so a replay arriving
-    after the checkpoint of a record counted before it is not new.
-    """
-    return _first_deliveries(spark, data_dir, work, since_us=as_of_us - DEFAULT_HORIZON_MS * 1000)
-
-
 def carry_state_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A changed job version started from the old version's per-key totals,
     continued with the records that arrived after the old checkpoint."""
     work = new_work_dir(spark, "carry_state")
     old, as_of = _old_state(spark, data_dir)
-    firsts = _new_records(spark, data_dir, work, as_of)
+    # Ids delivered before the old checkpoint count as seen, so all of them are read.
+    firsts = _first_deliveries(spark, data_dir, work)
     J.key_totals_stream(
         spark, firsts, f"{work}/out", f"{work}/checkpoint", initial_totals=old, since_us=as_of, horizon_ms=NO_DEDUPE
     )
@@ -182,7 +166,8 @@ def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     time, and the raw new records are written unchanged to a side output."""
     work = new_work_dir(spark, "topology_change")
     old, as_of = _old_state(spark, data_dir)
-    firsts = _new_records(spark, data_dir, work, as_of)
+    # Ids delivered before the old checkpoint count as seen, so all of them are read.
+    firsts = _first_deliveries(spark, data_dir, work)
     seed_totals(f"{work}/table", old)
     upsert_totals_stream(
         spark, firsts, f"{work}/table", f"{work}/checkpoint", with_rows=True, since_us=as_of

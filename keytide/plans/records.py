@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keytide.functions.text import error_text, timestamp_text, tuple_text
+from keytide.functions.text import error_text, timestamp_text
 from keytide.functions.zones import local_date, with_zone
 from keytide.operators.failures import bad_by_modulus, failure_budget, failure_rate, failures_so_far
 from keytide.operators.keyed import prefix_sum
@@ -325,12 +325,6 @@ def format_record_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tuple_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row, duplicates included, as tuple text ``(key,value)``."""
-    rows = read_table(spark, data_dir, "counter_events")
-    return rows.select("event_seq", tuple_text("event_key", "amount").alias("line"))
-
-
 # --- keys and profiles ----------------------------------------------------------
 
 
@@ -388,13 +382,6 @@ def key_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- delivery -----------------------------------------------------------------
 
 
-def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One delivery per record, the earliest, with its number of deliveries."""
-    rows = read_table(spark, data_dir, "counter_events")
-    counted = rows.withColumn("deliveries", F.count(F.lit(1)).over(Window.partitionBy("event_seq")))
-    return first_deliveries(counted)
-
-
 def delivery_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and arrival day: delivered rows, distinct records, replayed rows,
     exact duplicate rows and late first deliveries.

@@ -37,18 +37,21 @@ from keytide.streaming.processors import (
 )
 
 RECORD_COLUMNS = [f.name for f in COUNTER_EVENTS.fields]
-DEFAULT_TIMEOUT_S = 1800
 
 
 class BadRecordError(RuntimeError):
     """A guarded job met a bad record and stopped."""
 
 
-def run_to_end(writer, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start a stream on what is available now, wait for it, raise its error."""
+def run_to_end(writer, timeout_s: int | None = None) -> StreamingQuery:
+    """Start a stream on what is available now, wait for it, raise its error.
+
+    It waits as long as the stream takes, unless the caller sets a time limit.
+    """
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     error = query.exception()
@@ -71,7 +74,7 @@ def write_sink(df: DataFrame, output: str | None, checkpoint: str | None, partit
 
 
 def resumable_run(
-    df: DataFrame, output: str, checkpoint: str, partition_by: str | None = None, timeout_s: int = DEFAULT_TIMEOUT_S
+    df: DataFrame, output: str, checkpoint: str, partition_by: str | None = None, timeout_s: int | None = None
 ) -> StreamingQuery:
     """Run a stream over what is available and stop; its checkpoint keeps the
     source position and state, so the next run continues where this one ended

@@ -19,7 +19,7 @@ arrival, which bounds the work per batch when replays come within minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.operators.keyed import prefix_sum
@@ -50,6 +50,13 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> Da
     return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
 
 
+def within_ids(batch: DataFrame) -> Column:
+    """Condition for stored ids that the micro-batch may hold again: those between
+    its lowest and highest. It is pushed down to the stored files' statistics."""
+    ids = batch.agg(F.min("event_seq").alias("low"), F.max("event_seq").alias("high")).first()
+    return F.col("event_seq").between(F.lit(ids["low"]), F.lit(ids["high"]))
+
+
 def merge_batch(
     batch: DataFrame, batch_id: int, table: str, with_rows: bool = False, horizon_ms: int | None = None
 ) -> None:
@@ -58,6 +65,7 @@ def merge_batch(
     firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts", "event_ms")
     seen = _earlier(spark, f"{table}/seen", batch_id, SEEN_SCHEMA)
     if seen is not None:
+        seen = seen.where(within_ids(batch))
         if horizon_ms is not None:
             oldest = batch.agg(F.min("arrival_ts")).scalar()
             seen = seen.where(F.col("arrival_ts") >= oldest - F.make_interval(secs=F.lit(horizon_ms / 1000.0)))

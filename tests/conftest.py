@@ -6,9 +6,7 @@ from pyspark.sql import SparkSession
 
 from keytide.session import configure
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from tables_dir import data_root
 
 
 @pytest.fixture(scope="session")

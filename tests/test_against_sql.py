@@ -6,10 +6,10 @@ import pytest
 
 from keytide.plans import all_result_sql, attempts, checkpoints, events, jobs, records, state
 
-from conftest import data_root
+from tables_dir import data_root
 from oracle import check_query
 
-MODULES = [events, records, attempts, state, checkpoints, jobs]
+MODULES = [jobs, events, records, attempts, state, checkpoints]
 # Streaming jobs start several queries each; they are checked on the smallest tables.
 SLOW = {
     "cumulative_reset_job",

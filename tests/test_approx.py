@@ -7,7 +7,7 @@ import pytest
 
 from keytide.plans import records
 
-from conftest import data_root
+from tables_dir import data_root
 from oracle import duck
 
 FIRSTS = """

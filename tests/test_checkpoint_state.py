@@ -11,7 +11,7 @@ from keytide.sources import checkpoint as C
 from keytide.sources.tables import first_deliveries, read_table
 from keytide.streaming import jobs as J
 
-from conftest import data_root
+from tables_dir import data_root
 
 
 @pytest.fixture(scope="module")

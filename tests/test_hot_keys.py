@@ -8,7 +8,7 @@ import pytest
 from keytide.operators.keyed import HOT_ROWS_CONF
 from keytide.plans import events, jobs, records, result_sql
 
-from conftest import data_root
+from tables_dir import data_root
 from oracle import check_query
 
 JOBS = [

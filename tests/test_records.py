@@ -20,7 +20,7 @@ from keytide.operators.validation import validate_rows
 from keytide.sources.counter import sequence_source
 from keytide.sources.tables import COUNTER_EVENTS, keyed_scan
 
-from conftest import data_root
+from tables_dir import data_root
 
 BASE = dt.datetime(2024, 1, 1)
 

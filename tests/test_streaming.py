@@ -20,7 +20,7 @@ from keytide.streaming import jobs as J
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.upsert import merge_batch, totals_table
 
-from conftest import data_root
+from tables_dir import data_root
 from oracle import assert_same
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -217,3 +217,26 @@ def test_merged_running_rows_across_batches_and_restarts(spark):
     upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True, horizon_ms=3_600_000)
     out = running_rows(spark, f"{work}/table").orderBy("event_seq").collect()
     assert [(r.event_seq, r.running_total) for r in out] == [(1, 1), (2, 3), (3, 7), (4, 15), (5, 31)]
+
+
+def test_replays_count_once_however_late_they_come(spark):
+    from keytide.streaming.upsert import running_rows, upsert_totals_stream
+
+    work = tempfile.mkdtemp(prefix="kt-late-replay-")
+    batches = [[record(1, 5, 0, 0), record(2, 7, 1, 1)], [record(1, 5, 0, 7200, attempt=2), record(3, 1, 7200, 7200)]]
+    for n, rows in enumerate(batches):
+        write_batch(f"{work}/src", n, rows)
+    first_delivery_table_stream(spark, f"{work}/src", f"{work}/firsts", f"{work}/first_ckpt", max_files=1)
+    assert sorted(r.event_seq for r in spark.read.parquet(f"{work}/firsts").collect()) == [1, 2, 3]
+    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True)
+    assert [(r.event_seq, r.running_total) for r in running_rows(spark, f"{work}/table").orderBy("event_seq").collect()] == [(1, 5), (2, 12), (3, 13)]
+
+
+def test_manifest_text_must_be_one_object(spark):
+    from keytide.functions.manifests import manifest_problem
+
+    whole = '{"sstFiles":[{"localFileName":"a","dfsSstFileName":"b","sizeBytes":1}],"numKeys":2}'
+    texts = [whole, whole + "\n", whole + " x", whole + "}", whole + "]", whole + "," + whole, whole[:30], ""]
+    df = spark.createDataFrame([(i, "v1\n" + t) for i, t in enumerate(texts)], "i int, content string")
+    got = [r[0] for r in df.orderBy("i").select(manifest_problem(F.col("content"))).collect()]
+    assert got == [None, None] + ["bad_json"] * 6
