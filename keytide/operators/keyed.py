@@ -5,20 +5,19 @@ value over the rows of the same key up to and including it, in a given order.
 A plain ``sum().over(Window.partitionBy(key).orderBy(...))`` puts each key on a
 single task, so one hot key holding a third of all rows would run on one core.
 
-``prefix_sum`` therefore splits hot keys. A first aggregation counts rows per
-key (partial aggregation, so only one small row per key and map task crosses
-the network). Keys above ``hot_rows`` rows get their span of the first order
-column cut into buckets of roughly ``hot_rows`` rows each; every other key is a
-single bucket. Running sums are taken per (key, bucket), bucket totals are
-summed into per-bucket offsets, and the offsets are joined back. The bucket
-tables hold at most ``rows / hot_rows`` entries, so adaptive execution can
-broadcast them after measuring them; beyond the broadcast threshold the joins
-fall back to shuffles. No task ever receives more than about ``hot_rows`` rows
-of one key.
+``prefix_sum`` therefore looks for hot keys first: one aggregation counts rows
+per key (partial aggregation, so only one small row per key and map task crosses
+the network). Without keys above ``hot_rows`` rows the plain window is the plan.
+Otherwise the order values of each hot key are cut at their own quantiles into
+buckets of about ``hot_rows`` rows, however unevenly the values are spread. The
+cuts are broadcast when they are small, so rows are shuffled once, by key and
+bucket. Running sums are taken per (key, bucket), the bucket totals of hot keys
+are summed into offsets, and the offsets are joined back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,11 +29,11 @@ HOT_ROWS_CONF = "spark.keytide.hotRows"
 
 _GROUP = "_kt_group"
 _BUCKET = "_kt_bucket"
-_POS = "_kt_pos"
 _HOT = "_kt_hot"
-# Bucket of cold keys and of rows without an order value; it sorts before any
-# bucket a hot key's values can fall in, as nulls sort first.
-_FIRST_BUCKET = -(2**62)
+_CUTS = "_kt_cuts"
+# A key is cut into at most this many buckets; beyond, its buckets grow with it.
+MOST_BUCKETS = 4096
+BROADCAST_BYTES = 64 << 20
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -42,39 +41,52 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
 
 
 def _numeric(c: Column, dtype: str) -> Column:
-    """Order column as a number, so its span can be cut into buckets."""
+    """Order column as a number, so that it has quantiles."""
     if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp"))
-    if dtype == "date":
-        return F.unix_date(c).cast("bigint")
+        c = F.unix_micros(c.cast("timestamp"))
+    elif dtype == "date":
+        c = F.unix_date(c)
     return c.cast("double")
 
 
-def hot_key_buckets(
+def hot_key_cuts(
     stats_from: DataFrame, keys: Sequence[str], first_order: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and the bucket width that cuts
-    their range of ``first_order`` into pieces of about ``hot_rows`` rows.
-
-    One partial aggregation; at most ``rows / hot_rows`` rows come out. Any
-    superset of the real rows (for example a table before de-duplication)
-    gives valid buckets, since bucket widths only steer the work split.
+) -> DataFrame | None:
+    """Per key with more than ``hot_rows`` rows, the values of ``first_order``
+    that cut it into buckets of about ``hot_rows`` rows; None without such keys.
+
+    The cuts are a sorted list, itself cut into short lists, so that a row finds
+    its bucket in two short steps. Any superset of the real rows (for example a
+    table before de-duplication) gives valid cuts, since they only steer the work
+    split. Rows that tie on ``first_order`` stay together.
     """
-    dtypes = dict(stats_from.dtypes)
-    pos = _numeric(F.col(first_order), dtypes[first_order])
-    stats = (
-        stats_from.select(F.struct(*[F.col(k) for k in keys]).alias(_HOT), pos.alias(_POS))
+    order = _numeric(F.col(first_order), dict(stats_from.dtypes)[first_order])
+    rows = stats_from.select(F.struct(*[F.col(k) for k in keys]).alias(_HOT), order.alias("_kt_pos"))
+    counts = rows.groupBy(_HOT).agg(F.count(F.lit(1)).alias("_kt_rows"))
+    found = counts.agg(F.max("_kt_rows").alias("most"), F.count_if(F.col("_kt_rows") > hot_rows).alias("keys")).first()
+    if not found["keys"]:
+        return None
+    buckets = min(MOST_BUCKETS, -(-found["most"] // hot_rows))
+    step = math.isqrt(buckets - 1) + 1
+    hot = counts.where(F.col("_kt_rows") > hot_rows).select(_HOT)
+    small = found["keys"] * buckets * 8 <= BROADCAST_BYTES
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = (
+        rows.join(F.broadcast(hot) if small else hot, _HOT)
         .groupBy(_HOT)
-        .agg(F.count(F.lit(1)).alias("_kt_rows"), F.min(_POS).alias("_kt_lo"), F.max(_POS).alias("_kt_hi"))
-    )
-    return stats.where(F.col("_kt_rows") > F.lit(hot_rows)).select(
-        _HOT,
-        "_kt_lo",
-        F.greatest(
-            F.lit(1.0),
-            F.ceil((F.col("_kt_hi") - F.col("_kt_lo") + F.lit(1)) * F.lit(hot_rows) / F.col("_kt_rows")),
-        ).alias("_kt_width"),
+        .agg(F.percentile_approx("_kt_pos", shares, 10 * max(buckets, 100)).alias("_kt_all"))
+        .select(_HOT, F.transform(F.sequence(F.lit(1), F.lit(buckets - 1), F.lit(step)), lambda i: F.slice("_kt_all", i, step)).alias(_CUTS))
     )
+    return F.broadcast(cuts) if small else cuts
+
+
+def bucket_of(order: Column, cuts: Column) -> Column:
+    """Bucket number that grows with ``order``: null for keys without cuts, -1 for
+    rows without an order value, which sort first."""
+    lists_begun = F.size(F.filter(cuts, lambda part: part[0] <= order))
+    in_last = F.size(F.filter(F.get(cuts, lists_begun - 1), lambda cut: cut <= order))
+    number = lists_begun * MOST_BUCKETS + F.when(lists_begun > 0, in_last).otherwise(0)
+    return F.when(cuts.isNotNull(), F.when(order.isNull(), F.lit(-1)).otherwise(number))
 
 
 def prefix_sum(
@@ -105,7 +117,8 @@ def prefix_sum(
     (default: all keys, else a leading subset of them) and the first order
     column. Coarser stats keys are fine: any cut of a key's order range into
     buckets gives the same sums, the stats only steer how work is split.
-    Bucket totals come out of the same window pass as the running sums; when
+    The count of rows per key runs when this function is called. With hot keys,
+    bucket totals come out of the same window pass as the running sums; when
     ``df`` holds only the key, order and value columns, the offsets branch
     reuses that pass's shuffle instead of evaluating ``df`` again.
     """
@@ -114,55 +127,50 @@ def prefix_sum(
     if hot_rows == DEFAULT_HOT_ROWS:
         hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     val = F.col(value) if isinstance(value, str) else value
-    dtypes = dict(df.dtypes)
-    pos = _numeric(F.col(order[0]), dtypes[order[0]])
     stats_keys = keys if stats_keys is None else list(stats_keys)
-    hot = hot_key_buckets(df if stats_from is None else stats_from, stats_keys, order[0], hot_rows)
+    cuts = hot_key_cuts(df if stats_from is None else stats_from, stats_keys, order[0], hot_rows)
 
     # struct(...) is never null and compares null fields as equal, so it
     # groups and joins null keys like any other key. The key columns travel
     # inside it only, so both branches below need the same columns.
     columns = df.columns
-    base = df.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), *[c for c in columns if c not in keys])
-    hot_of_row = F.struct(*[F.col(f"{_GROUP}.{k}").alias(k) for k in stats_keys])
-    marked = base.withColumn(_HOT, hot_of_row).join(hot, on=_HOT, how="left").drop(_HOT).withColumn(
-        _BUCKET,
-        F.when(F.col("_kt_width").isNull() | pos.isNull(), F.lit(_FIRST_BUCKET).cast("bigint")).otherwise(
-            F.floor((pos - F.col("_kt_lo")) / F.col("_kt_width")).cast("bigint")
-        ),
-    )
+    restored = [F.col(f"{_GROUP}.{c}").alias(c) if c in keys else F.col(c) for c in columns if c != out]
+    rows = df.select(F.struct(*[F.col(k) for k in keys]).alias(_GROUP), *[c for c in columns if c not in keys])
+    parts = [_GROUP]
+    if cuts is not None:
+        parts.append(_BUCKET)
+        hot_of_row = F.struct(*[F.col(f"{_GROUP}.{k}").alias(k) for k in stats_keys])
+        position = _numeric(F.col(order[0]), dict(df.dtypes)[order[0]])
+        rows = rows.withColumn(_HOT, hot_of_row).join(cuts, on=_HOT, how="left")
+        rows = rows.withColumn(_BUCKET, bucket_of(position, F.col(_CUTS))).drop(_HOT, _CUTS)
     # Summing the value column itself (nulls skipped, then 0) keeps the rows
     # below the window identical in both branches, so their shuffle is shared.
     amount = F.col(value) if isinstance(value, str) else val.cast("bigint")
     zero = F.lit(0).cast("bigint")
-    ordered = Window.partitionBy(_GROUP, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ordered = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = (
         ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         if peers_share
         else ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    local = F.coalesce(F.sum(amount).over(upto).cast("bigint"), zero)
+    if cuts is None:
+        return rows.withColumn("_kt_local", local).select(*restored, F.col("_kt_local").alias(out))
+
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = marked.withColumn("_kt_local", F.coalesce(F.sum(amount).over(upto).cast("bigint"), zero)).withColumn(
-        "_kt_bucket_total", F.coalesce(F.sum(amount).over(whole).cast("bigint"), zero)
+    summed = rows.withColumn("_kt_local", local).withColumn("_kt_bucket_total", F.coalesce(F.sum(amount).over(whole).cast("bigint"), zero))
+    # One row per hot key and bucket, aggregated on the window's own partitioning,
+    # so no further shuffle of the rows is needed. The filter on an aggregate stays
+    # above the shuffle, which both branches can then share.
+    bucket_totals = (
+        summed.groupBy(_GROUP, _BUCKET)
+        .agg(F.max("_kt_bucket_total").alias("_kt_bucket_total"), F.max(_BUCKET).alias("_kt_split"))
+        .where(F.col("_kt_split").isNotNull())
     )
-
-    # One row per key and bucket: keys plus at most rows / hot_rows hot
-    # buckets. It is aggregated on the window's own partitioning, so no
-    # further shuffle of the rows is needed.
-    bucket_totals = local.groupBy(_GROUP, _BUCKET).agg(F.max("_kt_bucket_total").alias("_kt_bucket_total"))
-    offsets = bucket_totals.withColumn(
-        "_kt_offset",
-        F.coalesce(
-            F.sum("_kt_bucket_total").over(
-                Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0).cast("bigint"),
-        ),
-    ).select(_GROUP, _BUCKET, "_kt_offset")
-    joined = local.join(offsets, on=[_GROUP, _BUCKET], how="left")
-    total = (F.col("_kt_local") + F.coalesce(F.col("_kt_offset"), F.lit(0).cast("bigint"))).alias(out)
-    restored = [F.col(f"{_GROUP}.{c}").alias(c) if c in keys else F.col(c) for c in columns if c != out]
-    return joined.select(*restored, total)
+    earlier = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_totals.select(_GROUP, _BUCKET, F.sum("_kt_bucket_total").over(earlier).alias("_kt_offset"))
+    joined = summed.join(offsets, on=[_GROUP, _BUCKET], how="left")
+    return joined.select(*restored, (F.col("_kt_local") + F.coalesce(F.col("_kt_offset"), zero)).alias(out))
 
 
 def keyed_totals(df: DataFrame, keys: str | Sequence[str], value: str = "value", out: str = "total") -> DataFrame:
