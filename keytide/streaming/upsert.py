@@ -2,7 +2,9 @@
 
 Each micro-batch writes versioned folders under the table folder:
 
-* ``seen/batch_id=<b>``   -- record ids first counted in batch ``b``;
+* ``seen/batch_id=<b>``   -- deliveries counted in batch ``b`` (``sign`` 1) and
+  those it took back (``sign`` -1) because an earlier delivery of the same
+  record turned up;
 * ``totals/batch_id=<b>`` -- the whole totals table after batch ``b``;
 * ``rows/batch_id=<b>``   -- with ``with_rows``, every new record with its
   key's running total: the batch's own running sums (``prefix_sum``, which
@@ -10,8 +12,10 @@ Each micro-batch writes versioned folders under the table folder:
 
 A batch reads only versions of earlier batches, so replaying a batch after a
 failure overwrites its own folders with the same content: the merge is
-idempotent and the streaming checkpoint makes it exactly-once. A record id is
-added once however many times, and in however many batches, it is delivered.
+idempotent and the streaming checkpoint makes it exactly-once. A record id
+counts once, with its earliest delivery, however the deliveries are spread over
+batches. Rows that ``with_rows`` has written are not taken back: there the
+delivery that came first in the stream stays.
 Readers take the newest ``totals`` version. ``horizon_ms`` limits the
 record-id check to ids that arrived that long before the batch's earliest
 arrival, which bounds the work per batch when replays come within minutes.
@@ -26,7 +30,7 @@ from keytide.operators.keyed import prefix_sum
 from keytide.sources.tables import COUNTER_EVENTS, first_deliveries, read_stream
 from keytide.streaming.jobs import run_to_end
 
-SEEN_SCHEMA = "event_seq bigint, arrival_ts timestamp, batch_id bigint"
+SEEN_SCHEMA = "event_seq bigint, event_key string, amount int, arrival_ts timestamp, attempt int, sign int, batch_id bigint"
 ROWS_SCHEMA = (
     "event_seq bigint, event_key string, arrival_ts timestamp, amount int, running_total bigint,"
     " first_event_ms bigint, batch_id bigint"
@@ -57,33 +61,70 @@ def within_ids(batch: DataFrame) -> Column:
     return F.col("event_seq").between(F.lit(ids["low"]), F.lit(ids["high"]))
 
 
+def _version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The totals table after the micro-batch ``batch_id``."""
+    path = f"{table}/totals/batch_id={batch_id}"
+    return spark.read.schema(TOTALS_TABLE_SCHEMA).parquet(path).drop("batch_id") if _exists(spark, path) else None
+
+
+def _without_taken_back(merged: DataFrame, taken_back: DataFrame, seen: DataFrame) -> DataFrame:
+    """Find the last arrival anew for keys that lost a delivery, from all their
+    counted ones; a key that has none left goes."""
+    changed = taken_back.select(F.struct("event_key").alias("_k")).distinct()
+    standing = (
+        seen.withColumn("_k", F.struct("event_key"))
+        .join(changed, on="_k", how="left_semi")
+        .groupBy("_k", "event_seq", "arrival_ts", "attempt")
+        .agg(F.sum("sign").alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    last = changed.join(standing.groupBy("_k").agg(F.max("arrival_ts").alias("_last")), on="_k", how="left")
+    found = merged.join(last.withColumn("_changed", F.lit(True)), on="_k", how="left")
+    gone = F.col("_changed").isNotNull() & (F.col("records") == 0) & (F.col("total") == 0)
+    return found.where(~gone).select(
+        "_k",
+        "total",
+        "records",
+        F.when(F.col("_changed"), F.col("_last")).otherwise(F.col("last_arrival_ts")).alias("last_arrival_ts"),
+        "first_event_ms",
+    )
+
+
 def merge_batch(
     batch: DataFrame, batch_id: int, table: str, with_rows: bool = False, horizon_ms: int | None = None
 ) -> None:
     """Merge one micro-batch of records into the totals table at ``table``."""
     spark = batch.sparkSession
-    firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts", "event_ms")
+    firsts = first_deliveries(batch).select("event_seq", "event_key", "amount", "arrival_ts", "attempt", "event_ms")
     seen = _earlier(spark, f"{table}/seen", batch_id, SEEN_SCHEMA)
+    taken_back = None
     if seen is not None:
-        seen = seen.where(within_ids(batch))
+        known = seen.where(within_ids(batch) & (F.col("sign") == 1))
         if horizon_ms is not None:
             oldest = batch.agg(F.min("arrival_ts")).scalar()
-            seen = seen.where(F.col("arrival_ts") >= oldest - F.make_interval(secs=F.lit(horizon_ms / 1000.0)))
-        firsts = firsts.join(seen.select("event_seq"), on="event_seq", how="left_anti")
+            known = known.where(F.col("arrival_ts") >= oldest - F.make_interval(secs=F.lit(horizon_ms / 1000.0)))
+        counted = known.groupBy("event_seq").agg(F.min(F.struct("arrival_ts", "attempt", "event_key", "amount")).alias("_c"))
+        firsts = firsts.join(counted, on="event_seq", how="left")
+        earlier = (F.col("arrival_ts") < F.col("_c.arrival_ts")) | (
+            (F.col("arrival_ts") == F.col("_c.arrival_ts")) & (F.col("attempt") < F.col("_c.attempt"))
+        )
+        firsts = firsts.where(F.col("_c").isNull() if with_rows else F.col("_c").isNull() | earlier)
+        taken_back = firsts.where(F.col("_c").isNotNull()).select("event_seq", "_c.event_key", "_c.amount", "_c.arrival_ts", "_c.attempt")
     firsts = firsts.persist()
-    firsts.select("event_seq", "arrival_ts").write.mode("overwrite").parquet(f"{table}/seen/batch_id={batch_id}")
-    added = firsts.groupBy(F.struct("event_key").alias("_k")).agg(
-        F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias("_t"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("arrival_ts").alias("_a"),
-        F.min_by("event_ms", F.struct("arrival_ts", "event_seq")).alias("_f"),
+    changes = firsts.select("event_seq", "event_key", "amount", "arrival_ts", "attempt", F.lit(1).alias("sign"), "event_ms")
+    if taken_back is not None:
+        changes = changes.unionByName(taken_back.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
+    changes.drop("event_ms").write.mode("overwrite").parquet(f"{table}/seen/batch_id={batch_id}")
+    counts = F.col("sign") == 1
+    added = changes.groupBy(F.struct("event_key").alias("_k")).agg(
+        F.coalesce(F.sum(F.col("amount").cast("bigint") * F.col("sign")), F.lit(0).cast("bigint")).alias("_t"),
+        F.sum("sign").alias("_n"),
+        F.max(F.when(counts, F.col("arrival_ts"))).alias("_a"),
+        F.min_by("event_ms", F.when(counts, F.struct("arrival_ts", "event_seq"))).alias("_f"),
     )
-    previous = _earlier(spark, f"{table}/totals", batch_id, TOTALS_TABLE_SCHEMA)
+    previous = _version(spark, table, batch_id - 1)
     if previous is not None:
-        last = previous.agg(F.max("batch_id")).scalar()
-        previous = previous.where(F.col("batch_id") == last).select(
-            F.struct("event_key").alias("_k"), "total", "records", "last_arrival_ts", "first_event_ms"
-        )
+        previous = previous.select(F.struct("event_key").alias("_k"), "total", "records", "last_arrival_ts", "first_event_ms")
         counted_before = F.coalesce(F.col("records"), F.lit(0)) > 0
         merged = previous.join(added, on="_k", how="full").select(
             "_k",
@@ -100,6 +141,8 @@ def merge_batch(
             F.col("_a").alias("last_arrival_ts"),
             F.col("_f").alias("first_event_ms"),
         )
+    if taken_back is not None and not with_rows and not taken_back.isEmpty():
+        merged = _without_taken_back(merged, taken_back, _earlier(spark, f"{table}/seen", batch_id + 1, SEEN_SCHEMA))
     if with_rows:
         local = prefix_sum(
             firsts.select("event_seq", "event_key", "arrival_ts", "amount"),

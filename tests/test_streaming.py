@@ -148,18 +148,31 @@ def test_stream_cumulative_equals_batch(spark, split_small):
     assert_same(got.toPandas(), expected.toPandas())
 
 
-def test_upsert_is_idempotent_and_split_independent(spark):
-    data_dir = os.path.join(data_root(), "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upsert_is_idempotent_and_split_independent(spark, folder):
+    """Any split and order of the deliveries gives the same table, in every column."""
+    data_dir = os.path.join(data_root(), folder)
     rows = spark.read.schema(COUNTER_EVENTS).parquet(f"{data_dir}/counter_events.parquet")
     table = tempfile.mkdtemp(prefix="kt-upsert-")
-    halves = rows.randomSplit([0.5, 0.5], seed=3)
-    merge_batch(halves[0], 0, table)
-    merge_batch(halves[1], 1, table)
-    merge_batch(halves[1], 1, table)
-    merged = totals_table(spark, table).select("event_key", "total", "records")
+    late_first = rows.where("attempt > 1 or event_seq % 7 = 0")
+    parts = [late_first, *rows.exceptAll(late_first).randomSplit([0.5, 0.5], seed=3)]
+    for batch_id in (0, 1, 1, 2):
+        merge_batch(parts[batch_id], batch_id, table)
     single = tempfile.mkdtemp(prefix="kt-upsert1-")
     merge_batch(rows, 0, single)
-    assert_same(merged.toPandas(), totals_table(spark, single).select("event_key", "total", "records").toPandas())
+    assert_same(totals_table(spark, table).toPandas(), totals_table(spark, single).toPandas())
+
+
+def test_an_earlier_delivery_replaces_the_counted_one(spark):
+    table = tempfile.mkdtemp(prefix="kt-upsert-")
+    rows = spark.createDataFrame(
+        [(1, "a", 5, 9, 2), (2, "a", 7, 4, 1), (3, "b", 1, 8, 2), (1, "a", 5, 3, 1), (3, "a", 2, 2, 1)],
+        "event_seq long, event_key string, amount int, at long, attempt int",
+    ).select("*", F.timestamp_seconds("at").alias("arrival_ts"), F.lit(0).cast("long").alias("event_ms"))
+    merge_batch(rows.where("attempt = 2"), 0, table)
+    merge_batch(rows.where("attempt = 1"), 1, table)
+    got = totals_table(spark, table).select("event_key", "total", "records", F.unix_seconds("last_arrival_ts")).collect()
+    assert [tuple(r) for r in got] == [("a", 14, 3, 4)]
 
 
 def test_guard_stops_the_job_and_commits_nothing(spark):
