@@ -78,6 +78,16 @@ def whole_components(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def one_per_id(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows that repeat an id, the largest vector."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, matrix
+    order = np.lexsort((*matrix.T[::-1], ids))
+    ids, matrix = ids[order], matrix[order]
+    last = np.append(ids[1:] != ids[:-1], True)
+    return ids[last], matrix[last]
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -92,7 +102,8 @@ def nearest_vectors(
     ``is_query`` picks the queries among the rows of ``vectors``; candidates are all
     rows but the query's own. Returns ``query_id, rank`` (from 1), ``vec_id, score``,
     ties to the smaller id. Vectors that are null or hold null or non-finite
-    components take no part; a shorter vector counts as filled up with zeros.
+    components take no part; a shorter vector counts as filled up with zeros. Rows
+    that repeat an id count once, with the largest of their vectors.
 
     Candidates are dealt into blocks of about ``block_rows`` and queries into
     blocks of about ``query_rows``. Each pair of blocks is one group of bounded size,
@@ -117,8 +128,10 @@ def nearest_vectors(
         for i, v in enumerate(group["vector"]):
             matrix[i, : len(v)] = v
         asks, ids = group["asks"].to_numpy(), group["id"].to_numpy()
-        index = ImpactIndex(ids[~asks], matrix[~asks])
-        found = [(q, i, s) for q, v in zip(ids[asks], matrix[asks], strict=True) for s, i in index.search(v, k, q)] if len(index.ids) else []
+        # All rows of an id are in the same block.
+        index = ImpactIndex(*one_per_id(ids[~asks], matrix[~asks]))
+        queries = zip(*one_per_id(ids[asks], matrix[asks]), strict=True)
+        found = [(q, i, s) for q, v in queries for s, i in index.search(v, k, q)] if len(index.ids) else []
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     found = candidates.unionByName(queries).groupBy("block", "query_block").applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
