@@ -3,7 +3,9 @@
 Each function runs a restartable job on the record table (read as a file
 stream with the declared schema), keeps its checkpoint and output under a new
 folder of the cluster's shared checkpoint folder, and returns the job's final
-table read back from storage.
+table read back from storage. Where a job takes ``work``, a folder that all
+executors reach, it keeps them there instead: the next call with the same folder
+reads only record files that are new and continues where the last one ended.
 """
 
 from __future__ import annotations
@@ -42,24 +44,24 @@ def _first_deliveries(
     return first_deliveries_glob(f"{work}/firsts")
 
 
-def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-key running sum emitted for every record as the stream reads it.
 
     Each micro-batch is merged into a versioned per-key totals table: its new
     first deliveries get the batch's own running sums (hot keys split across
     tasks) plus the key's total before the batch, and are appended to the
-    output rows. The record-id check looks back one replay horizon.
+    output rows.
     """
-    work = new_work_dir(spark, "running_sum")
+    work = work or new_work_dir(spark, "running_sum")
     upsert_totals_stream(
         spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=True
     )
     return running_rows(spark, f"{work}/table").select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
 
-def cumulative_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_reset_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Hourly cumulative totals per key reset at UTC midnight, from a stream."""
-    work = new_work_dir(spark, "cumulative_reset")
+    work = work or new_work_dir(spark, "cumulative_reset")
     firsts = _first_deliveries(spark, data_dir, work)
     J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint")
     table = J.cumulative_table(spark, f"{work}/ticks")
@@ -67,46 +69,46 @@ def cumulative_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table")
 
 
-def stream_cumulative_reset(spark: SparkSession, data_dir: str, late_ms: int = 5_000) -> DataFrame:
+def stream_cumulative_reset(spark: SparkSession, data_dir: str, late_ms: int = 5_000, work: str | None = None) -> DataFrame:
     """As ``cumulative_reset_job``, dropping rows behind the processing-clock
     watermark (event time at or before arrival minus five seconds)."""
-    work = new_work_dir(spark, "stream_cumulative_reset")
+    work = work or new_work_dir(spark, "stream_cumulative_reset")
     firsts = _first_deliveries(spark, data_dir, work)
     J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms)
     return J.cumulative_table(spark, f"{work}/ticks")
 
 
-def stream_event_timer_totals(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
+def stream_event_timer_totals(spark: SparkSession, data_dir: str, delay_ms: int = 5_000, work: str | None = None) -> DataFrame:
     """Event-time timers five seconds after each kept record; late rows are
     dropped and counted in the query's ``late_rows`` metric."""
-    work = new_work_dir(spark, "stream_event_timers")
+    work = work or new_work_dir(spark, "stream_event_timers")
     firsts = _first_deliveries(spark, data_dir, work)
     J.timer_stream(spark, firsts, f"{work}/timers", f"{work}/checkpoint", delay_ms=delay_ms, horizon_ms=NO_DEDUPE)
     return J.timer_table(spark, f"{work}/timers")
 
 
-def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, horizon_ms: int = 15 * 60 * 1000) -> DataFrame:
+def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, horizon_ms: int = 15 * 60 * 1000, work: str | None = None) -> DataFrame:
     """Each record's earliest delivery, with de-duplication state kept for
     fifteen minutes of arrival time."""
-    work = new_work_dir(spark, "stream_dedupe")
+    work = work or new_work_dir(spark, "stream_dedupe")
     _first_deliveries(spark, data_dir, work, horizon_ms=horizon_ms)
     return spark.read.parquet(f"{work}/firsts").select(*J.RECORD_COLUMNS)
 
 
-def checkpointed_stamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpointed_stamp_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Good records stamped with their processing time as text; bad records
     (amount divisible by 30) go to the quarantine output."""
-    work = new_work_dir(spark, "checkpointed_stamp")
+    work = work or new_work_dir(spark, "checkpointed_stamp")
     firsts = _first_deliveries(spark, data_dir, work)
     J.stamp_and_quarantine_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     out = spark.read.schema(J.STAMPED_SCHEMA).parquet(f"{work}/out")
     return out.where(F.col("output") == "main").select("event_seq", "event_key", "amount", "processed_at")
 
 
-def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_validate_quarantine(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Raw rows split into a clean and a quarantine table, each invalid row
     with the first reason it failed; both tables together, read back."""
-    work = new_work_dir(spark, "ingest_validate")
+    work = work or new_work_dir(spark, "ingest_validate")
     J.validate_stream(spark, _source(data_dir), f"{work}/tables", f"{work}/checkpoint")
     both = spark.read.parquet(f"{work}/tables")
     return both.select("event_seq", "source_partition", "source_offset", "arrival_ts", "valid", "reason")
@@ -177,9 +179,9 @@ def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("event_seq", "event_key", F.col("running_total").alias("rolling_total"), "first_event_ms")
 
 
-def keyed_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_totals_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-key totals table merged from each micro-batch of the record stream."""
-    work = new_work_dir(spark, "keyed_totals_upsert")
+    work = work or new_work_dir(spark, "keyed_totals_upsert")
     upsert_totals_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint")
     return totals_table(spark, f"{work}/table")
 
@@ -216,17 +218,19 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def user_keyed_process(spark: SparkSession, data_dir: str, step: int = 1_000_000) -> DataFrame:
-    """User keyed code with per-key state: an alert row whenever a key's
-    running total crosses a new multiple of ``step``."""
-    work = new_work_dir(spark, "user_keyed_process")
+def user_keyed_process(spark: SparkSession, data_dir: str, step: int = 1_000_000, quiet_ms: int = 3_600_000, work: str | None = None) -> DataFrame:
+    """User keyed code with per-key state and timers: an alert row whenever a
+    key's running total crosses a new multiple of ``step``, and one without a
+    record id when nothing has arrived for the key in an hour."""
+    work = work or new_work_dir(spark, "user_keyed_process")
     J.keyed_process(
         spark,
         _first_deliveries(spark, data_dir, work),
         f"{work}/alerts",
         f"{work}/checkpoint",
-        ThresholdAlertProcessor(step, NO_DEDUPE),
+        ThresholdAlertProcessor(step, NO_DEDUPE, quiet_ms),
         ALERT_SCHEMA,
+        event_time="arrival_ts",
     )
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
 

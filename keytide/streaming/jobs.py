@@ -443,8 +443,18 @@ def keyed_process(
     schema: T.StructType,
     key: str = "event_key",
     max_files: int | None = None,
+    event_time: str | None = None,
+    late_by: str = "0 seconds",
 ) -> StreamingQuery:
     """Run a user ``StatefulProcessor`` per key over the record stream and
-    append whatever rows it emits."""
-    out = _records(spark, source, max_files).groupBy(key).transformWithStateInPandas(processor, schema, "Append", "None")
-    return resumable_run(out, output, checkpoint)
+    append whatever rows it emits.
+
+    With ``event_time``, a timestamp column, the processor may set timers: they fire
+    once the greatest value of that column less ``late_by`` has passed them. Rows
+    of a later micro-batch that are further behind than that are dropped by Spark.
+    """
+    rows = _records(spark, source, max_files)
+    if event_time is not None:
+        rows = rows.withWatermark(event_time, late_by)
+    mode = "None" if event_time is None else "EventTime"
+    return resumable_run(rows.groupBy(key).transformWithStateInPandas(processor, schema, "Append", mode), output, checkpoint)

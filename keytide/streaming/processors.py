@@ -277,13 +277,16 @@ class TimerTotalsProcessor(StatefulProcessor):
 class ThresholdAlertProcessor(StatefulProcessor):
     """Example of user keyed code: one alert row each time a key's running
     total (first deliveries, arrival order) crosses a new multiple of ``step``;
-    zero or more rows per input row."""
+    zero or more rows per input row. With ``quiet_ms`` a timer adds a row without
+    ``event_seq`` when no record of the key has arrived for that long."""
 
-    def __init__(self, step: int, horizon_ms: int | None = DEFAULT_HORIZON_MS):
+    def __init__(self, step: int, horizon_ms: int | None = DEFAULT_HORIZON_MS, quiet_ms: int | None = None):
         self.step = step
         self.horizon_ms = horizon_ms
+        self.quiet_ms = quiet_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         self.seen = _SeenRecords(handle, self.horizon_ms)
         self.total = handle.getValueState("total", TOTAL_SCHEMA)
 
@@ -300,6 +303,11 @@ class ThresholdAlertProcessor(StatefulProcessor):
         previous = np.concatenate([[np.floor_divide(np.int64(total), self.step)], level[:-1]])
         crossed = level > previous
         self.total.update((int(running[-1]), int(records) + len(fresh)))
+        if self.quiet_ms is not None:
+            fires = [*self.handle.listTimers(), int(_arrival_us(fresh).max()) // 1000 + self.quiet_ms]
+            for earlier in fires[:-1]:
+                self.handle.deleteTimer(earlier)
+            self.handle.registerTimer(max(fires))
         if crossed.any():
             hits = fresh[crossed]
             yield pd.DataFrame(
@@ -312,5 +320,18 @@ class ThresholdAlertProcessor(StatefulProcessor):
                 }
             )
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        total, _ = self.total.get()
+        last = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs() - self.quiet_ms, unit="ms", tz="UTC")
+        yield pd.DataFrame(
+            {
+                "event_key": [key[0]],
+                "event_seq": pd.array([None], dtype="Int64"),
+                "arrival_ts": [last],
+                "running_total": [int(total)],
+                "level": [int(total) // self.step * self.step],
+            }
+        )
+
     def close(self) -> None:
         pass

@@ -253,3 +253,33 @@ def test_manifest_text_must_be_one_object(spark):
     df = spark.createDataFrame([(i, "v1\n" + t) for i, t in enumerate(texts)], "i int, content string")
     got = [r[0] for r in df.orderBy("i").select(manifest_problem(F.col("content"))).collect()]
     assert got == [None, None] + ["bad_json"] * 6
+
+
+def test_timers_of_user_keyed_code_fire(spark):
+    """Key ``a`` falls silent after two seconds; the clock then moves on with ``b``."""
+    from keytide.plans.jobs import ALERT_SCHEMA
+    from keytide.streaming.processors import ThresholdAlertProcessor
+
+    work = tempfile.mkdtemp(prefix="kt-timers-")
+    rows = [record(1, 60, 1, 1), record(2, 50, 2, 2), record(3, 1, 100, 100, "b")]
+    write_batch(f"{work}/src", 0, rows)
+    processor = ThresholdAlertProcessor(100, None, quiet_ms=10_000)
+    J.keyed_process(spark, f"{work}/src", f"{work}/out", f"{work}/ckpt", processor, ALERT_SCHEMA, event_time="arrival_ts")
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/out").orderBy(F.col("event_seq").asc_nulls_last()).collect()
+    assert [(a.event_key, a.event_seq, a.running_total, a.level) for a in alerts] == [("a", 2, 110, 100), ("a", None, 110, 100)]
+    assert alerts[0].arrival_ts == alerts[1].arrival_ts
+
+
+def test_jobs_continue_in_the_callers_folder(spark):
+    """A second call takes only new files; a replay in them changes nothing."""
+    from keytide.plans import jobs
+
+    data = tempfile.mkdtemp(prefix="kt-continue-")
+    tables = {}
+    for n, rows in enumerate([[record(1, 7, 1, 1), record(2, 30, 2, 2)], [record(1, 7, 1, 50, attempt=2), record(3, 8, 60, 60)]]):
+        write_batch(f"{data}/counter_events.parquet", n, rows)
+        for job in (jobs.running_sum_job, jobs.checkpointed_stamp_job, jobs.keyed_totals_upsert):
+            tables[job.__name__] = job(spark, data, work=f"{data}/{job.__name__}")
+    assert sorted(r.running_total for r in tables["running_sum_job"].collect()) == [7, 37, 45]
+    assert sorted(r.event_seq for r in tables["checkpointed_stamp_job"].collect()) == [1, 3]
+    assert [(r.total, r.records) for r in tables["keyed_totals_upsert"].collect()] == [(45, 3)]
