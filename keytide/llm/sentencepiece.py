@@ -15,7 +15,6 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -123,7 +122,7 @@ def build_tokenizer(model: PieceModel):
             unk_token=None if unknown is None else model.pieces[unknown][0],
             fuse_unk=True,
             byte_fallback=model.byte_fallback,
-            cache_capacity=200_000,
+            cache_capacity=0,
         )
     else:
         raise ValueError(f"model type {model.model_type} is neither unigram nor BPE")
@@ -144,6 +143,7 @@ def build_tokenizer(model: PieceModel):
 WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 100
+WORDS_AT_ONCE = 500
 
 
 class PieceTokenizer:
@@ -153,6 +153,7 @@ class PieceTokenizer:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         import sentencepiece
+        from tokenizers import pre_tokenizers
 
         self.model = parse_model(data)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
@@ -161,7 +162,13 @@ class PieceTokenizer:
         self.plain = self.model.add_dummy_prefix and not self.model.charsmap and not self.model.remove_extra_whitespaces
         self.words = build_tokenizer(self.model)
         self.words.normalizer = None
-        self.cache: dict[str, list[int]] = {}
+        self.joined = build_tokenizer(self.model)
+        self.joined.normalizer = None
+        self.joined.pre_tokenizer = pre_tokenizers.Split(MARKER, "merged_with_next")
+        self.starts_word = np.array([p.startswith(MARKER) for p, _, _ in pieces])
+        # Word -> its ids as raw 32-bit integers: the words used last, and those before them.
+        self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # The bytes each id stands for; control pieces stand for none.
         self.bytes_of = [
             bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(MARKER, " ").encode() for p, _, kind in pieces
@@ -179,27 +186,44 @@ class PieceTokenizer:
             return MARKER + text.replace(" ", MARKER) if text else ""
         return self.whole.normalizer.normalize_str(text)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; an empty text has none."""
         if not self.by_word:
             mine = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
-            return [self._checked(a, b) for a, b in zip(mine, self.original.encode(texts, num_threads=1), strict=True)]
+            theirs = self.original.encode(texts, num_threads=1)
+            return [np.array(self._checked(a, b), np.int32) for a, b in zip(mine, theirs, strict=True)]
         split = [WORD.findall(self.normalized(t)) for t in texts]
-        self._learn({w for words in split for w in words})
-        cache = self.cache
-        return [list(chain.from_iterable([cache[w] for w in words])) for words in split]
+        self._learn(set().union(*split))
+        ids_of = self.cache.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, words)), np.int32) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = [w for w in words if w not in self.cache]
-        mine = self.words.encode_batch_fast(new, add_special_tokens=False)
-        if self.plain:
-            # The original puts the first marker in front itself.
-            theirs = self.original.encode([w.removeprefix(MARKER).replace(MARKER, " ") for w in new], num_threads=1)
-        for i, word in enumerate(new):
-            comparable = self.plain and word.startswith(MARKER) and word != MARKER
-            self.cache[word] = self._checked(mine[i].ids, theirs[i]) if comparable else mine[i].ids
+        """Put the words into the cache. When it is full it becomes the older one, whose
+        words move back as they are met again, so only words out of use are forgotten."""
+        if len(self.cache) > CACHED_WORDS // 2:
+            self.older, self.cache = self.cache, {}
+        missing = words - self.cache.keys()
+        known = missing & self.older.keys()
+        self.cache.update((w, self.older[w]) for w in known)
+        new = missing - known
+        # Words with one marker in front can be encoded together: a marker starts each.
+        usual = [w for w in new if w[0] == MARKER and len(w) > 1 and w[1] != MARKER]
+        groups = [usual[at : at + WORDS_AT_ONCE] for at in range(0, len(usual), WORDS_AT_ONCE)]
+        encoded = self.joined.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded, strict=True):
+            ids = found.ids
+            if self.plain:
+                # The original puts the first marker in front itself.
+                self._checked(ids, self.original.encode("".join(group)[1:].replace(MARKER, " ")))
+            flat = np.array(ids, np.int32)
+            cuts = np.flatnonzero(self.starts_word[flat])
+            if len(cuts) != len(group):
+                continue  # the model has no marker of its own: word by word below
+            raw, ends = flat.tobytes(), (4 * cuts).tolist()
+            self.cache.update(zip(group, map(raw.__getitem__, map(slice, ends, [*ends[1:], len(raw)])), strict=True))
+        rest = list(new - self.cache.keys())
+        for word, found in zip(rest, self.words.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.cache[word] = np.array(found.ids, np.int32).tobytes()
 
     @staticmethod
     def _checked(mine: list[int], theirs: list[int]) -> list[int]:
@@ -245,7 +269,7 @@ def encode_documents(documents: DataFrame, model: bytes, id_col: str = "doc_id",
     def encoded(texts: pd.Series) -> pd.DataFrame:
         tokenizer = tokenizer_for(shared.value, threads)
         given = texts.fillna("").tolist()
-        ids = [np.array(i, np.int32) for at in range(0, len(given), TEXTS_AT_ONCE) for i in tokenizer.encode(given[at : at + TEXTS_AT_ONCE])]
+        ids = [i for at in range(0, len(given), TEXTS_AT_ONCE) for i in tokenizer.encode(given[at : at + TEXTS_AT_ONCE])]
         same = [tokenizer.normalized(tokenizer.decode(i.tolist())) == tokenizer.normalized(t) for i, t in zip(ids, given, strict=True)]
         return pd.DataFrame({"token_ids": ids, "round_trip": same})
 
