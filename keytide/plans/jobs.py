@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from keytide.functions.text import tuple_text
 from keytide.plans.checkpoints import checkpoint_listing_job_of
+from keytide.plans.records import with_budget, with_failure_time, with_local_date
 from keytide.session import new_work_dir
 from keytide.sources.checkpoint import list_checkpoint, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
 from keytide.streaming.processors import ThresholdAlertProcessor
 from keytide.streaming import jobs as J
+from keytide.streaming import running as R
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.processors import NO_DEDUPE
 from keytide.streaming.upsert import running_rows, seed_totals, totals_table, upsert_totals_stream
@@ -179,6 +181,59 @@ def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("event_seq", "event_key", F.col("running_total").alias("rolling_total"), "first_event_ms")
 
 
+def stream_daily_reset_total(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Running total per record that restarts at each local midnight of the key, from a stream."""
+    work = work or new_work_dir(spark, "stream_daily_reset")
+    R.running_total_stream(
+        spark,
+        _first_deliveries(spark, data_dir, work),
+        f"{work}/table",
+        f"{work}/checkpoint",
+        ["event_key", "local_date"],
+        "amount",
+        prepare=lambda batch: with_local_date(batch, data_dir),
+    )
+    return R.result_rows(spark, f"{work}/table").select("event_seq", "event_key", "local_date", "running_total")
+
+
+def stream_failure_budget(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Good records of each key until its bad ones exceed the budget of the key,
+    else of its job, from a stream."""
+    work = work or new_work_dir(spark, "stream_failure_budget")
+    R.failure_budget_stream(
+        spark,
+        _first_deliveries(spark, data_dir, work),
+        f"{work}/table",
+        f"{work}/checkpoint",
+        F.col("_bad"),
+        "budget",
+        prepare=lambda batch: with_budget(batch, data_dir),
+    )
+    out = R.result_rows(spark, f"{work}/table")
+    return out.select("event_seq", "event_key", "amount", F.col("failures_before").cast("int"), F.col("budget").cast("int"))
+
+
+def stream_failure_rate(
+    spark: SparkSession, data_dir: str, interval_seconds: int = 5, max_failures: int = 5, work: str | None = None
+) -> DataFrame:
+    """Bad records with their key's number of failures in the five seconds before, and
+    whether those are too many, from a stream."""
+    work = work or new_work_dir(spark, "stream_failure_rate")
+    R.failure_rate_stream(
+        spark,
+        _first_deliveries(spark, data_dir, work),
+        f"{work}/table",
+        f"{work}/checkpoint",
+        "_us",
+        F.col("_bad"),
+        interval_seconds * 1_000_000,
+        max_failures,
+        prepare=lambda batch: with_failure_time(batch, data_dir),
+    )
+    out = R.result_rows(spark, f"{work}/table")
+    return out.select("event_seq", "event_key", "arrival_ts", "failure_count", "exceeded")
+
+
 def keyed_totals_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-key totals table merged from each micro-batch of the record stream."""
     work = work or new_work_dir(spark, "keyed_totals_upsert")

@@ -183,14 +183,18 @@ def daily_local_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"), _total())
 
 
-def daily_reset_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total per record, restarting at each local midnight of the key."""
-    rec = counter_records(spark, data_dir).where(F.col("event_ms").isNotNull())
-    zoned = _with_profile_zone(rec, read_table(spark, data_dir, "key_profiles")).select(
+def with_local_date(records: DataFrame, data_dir: str) -> DataFrame:
+    """Records that have an event time, with its date in the key's own zone."""
+    profiles = read_table(records.sparkSession, data_dir, "key_profiles")
+    return _with_profile_zone(records.where(F.col("event_ms").isNotNull()), profiles).select(
         "event_seq", "event_key", local_date("event_ms", "zone_used").alias("local_date"), "arrival_ts", "amount"
     )
+
+
+def daily_reset_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total per record, restarting at each local midnight of the key."""
     out = prefix_sum(
-        zoned,
+        with_local_date(counter_records(spark, data_dir), data_dir),
         ["event_key", "local_date"],
         ["arrival_ts", "event_seq"],
         "amount",
@@ -274,15 +278,19 @@ def budget_restart_job(spark: SparkSession, data_dir: str, budget: int = 3) -> D
     return out.select("event_seq", "event_key", "amount", F.col("failures_before").cast("int").alias("failures_before"))
 
 
+def with_budget(records: DataFrame, data_dir: str) -> DataFrame:
+    """Records with ``_bad``, by their job's rule, and the failure budget that holds for them."""
+    spark = records.sparkSession
+    rec = _bad_for_job(records, read_table(spark, data_dir, "job_configs"))
+    profiles = read_table(spark, data_dir, "key_profiles").select("event_key", "max_failures")
+    budget = F.coalesce(F.col("max_failures"), F.col("max_restarts")).alias("budget")
+    return rec.join(profiles, on="event_key", how="left").select("event_seq", "event_key", "arrival_ts", "amount", "_bad", budget)
+
+
 def key_failure_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good records of each key until its bad records exceed the key's own
     budget, else its job's restart limit, else no limit."""
-    rec = _bad_for_job(counter_records(spark, data_dir), read_table(spark, data_dir, "job_configs"))
-    profiles = read_table(spark, data_dir, "key_profiles").select("event_key", "max_failures")
-    budgeted = rec.join(profiles, on="event_key", how="left").withColumn(
-        "budget", F.coalesce(F.col("max_failures"), F.col("max_restarts"))
-    )
-    budgeted = budgeted.select("event_seq", "event_key", "arrival_ts", "amount", "_bad", "budget")
+    budgeted = with_budget(counter_records(spark, data_dir), data_dir)
     out = failure_budget(
         budgeted, "event_key", ["arrival_ts", "event_seq"], F.col("_bad"), "budget", stats_from=delivered_rows(spark, data_dir)
     )
@@ -295,11 +303,16 @@ def key_failure_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_failure_time(records: DataFrame, data_dir: str) -> DataFrame:
+    """Records with ``_bad``, by their job's rule, and their arrival in microseconds as ``_us``."""
+    jobs = read_table(records.sparkSession, data_dir, "job_configs")
+    return _bad_for_job(records, jobs).withColumn("_us", _arrival_us())
+
+
 def failure_rate_job(spark: SparkSession, data_dir: str, interval_seconds: int = 5, max_failures: int = 5) -> DataFrame:
     """Bad records that bring a key above five failures within five seconds of
     processing time (the failure-rate restart policy as a per-key check)."""
-    rec = _bad_for_job(counter_records(spark, data_dir), read_table(spark, data_dir, "job_configs"))
-    rec = rec.withColumn("_us", _arrival_us())
+    rec = with_failure_time(counter_records(spark, data_dir), data_dir)
     raw = delivered_rows(spark, data_dir).withColumn("_us", _arrival_us())
     out = failure_rate(
         rec, "event_key", "_us", F.col("_bad"), interval_seconds * 1_000_000, max_failures, stats_from=raw
