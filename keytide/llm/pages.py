@@ -140,6 +140,8 @@ def parse_page(source: str) -> Page:
             if counts[tag] and (depth := last_open({tag}, set())):
                 close(depth)
             continue
+        if tag == "svg" and found["attrs"].endswith("/>"):
+            continue  # a drawing that ends with its own tag has no inside
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
