@@ -451,10 +451,11 @@ def keyed_process(
 
     With ``event_time``, a timestamp column, the processor may set timers: they fire
     once the greatest value of that column less ``late_by`` has passed them. Rows
-    of a later micro-batch that are further behind than that are dropped by Spark.
+    further behind than that still reach the processor.
     """
     rows = _records(spark, source, max_files)
     if event_time is not None:
-        rows = rows.withWatermark(event_time, late_by)
+        # Spark drops late rows by the watermarked column; without it, the watermark only moves the timers.
+        rows = rows.withColumn("_clock", F.col(event_time)).withWatermark("_clock", late_by).drop("_clock")
     mode = "None" if event_time is None else "EventTime"
     return resumable_run(rows.groupBy(key).transformWithStateInPandas(processor, schema, "Append", mode), output, checkpoint)

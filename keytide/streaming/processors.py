@@ -30,6 +30,7 @@ RUNNING_SCHEMA = StructType(
     [StructField("total", LongType()), StructField("records", LongType()), StructField("first_event_ms", LongType())]
 )
 POINTS_SCHEMA = StructType([StructField("t", LongType()), StructField("amount", LongType())])
+LATEST_SCHEMA = StructType([StructField("arrival_ms", LongType())])
 BASE_SCHEMA = StructType([StructField("base", LongType()), StructField("clock_us", LongType())])
 
 DEFAULT_HORIZON_MS = 15 * 60 * 1000
@@ -278,7 +279,8 @@ class ThresholdAlertProcessor(StatefulProcessor):
     """Example of user keyed code: one alert row each time a key's running
     total (first deliveries, arrival order) crosses a new multiple of ``step``;
     zero or more rows per input row. With ``quiet_ms`` a timer adds a row without
-    ``event_seq`` when no record of the key has arrived for that long."""
+    ``event_seq`` when no record of the key has arrived for that long. Records that
+    arrived before others already counted add to the total and leave the timer."""
 
     def __init__(self, step: int, horizon_ms: int | None = DEFAULT_HORIZON_MS, quiet_ms: int | None = None):
         self.step = step
@@ -289,6 +291,7 @@ class ThresholdAlertProcessor(StatefulProcessor):
         self.handle = handle
         self.seen = _SeenRecords(handle, self.horizon_ms)
         self.total = handle.getValueState("total", TOTAL_SCHEMA)
+        self.latest = handle.getValueState("latest", LATEST_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _gather(rows)
@@ -304,10 +307,13 @@ class ThresholdAlertProcessor(StatefulProcessor):
         crossed = level > previous
         self.total.update((int(running[-1]), int(records) + len(fresh)))
         if self.quiet_ms is not None:
-            fires = [*self.handle.listTimers(), int(_arrival_us(fresh).max()) // 1000 + self.quiet_ms]
-            for earlier in fires[:-1]:
-                self.handle.deleteTimer(earlier)
-            self.handle.registerTimer(max(fires))
+            arrival_ms = int(_arrival_us(fresh).max()) // 1000
+            latest = self.latest.get()
+            if latest is None or arrival_ms > latest[0]:
+                for earlier in list(self.handle.listTimers()):
+                    self.handle.deleteTimer(earlier)
+                self.handle.registerTimer(arrival_ms + self.quiet_ms)
+                self.latest.update((arrival_ms,))
         if crossed.any():
             hits = fresh[crossed]
             yield pd.DataFrame(

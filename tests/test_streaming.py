@@ -270,6 +270,22 @@ def test_timers_of_user_keyed_code_fire(spark):
     assert alerts[0].arrival_ts == alerts[1].arrival_ts
 
 
+def test_user_keyed_code_counts_records_of_slower_sources(spark):
+    """The second file brings arrivals from before the first one's: they count, and
+    the silence of key ``a``, reported after the first file, is not reported again."""
+    from keytide.plans import jobs
+
+    data = tempfile.mkdtemp(prefix="kt-slower-")
+    first = [record(1, 60, 10, 10), record(2, 1, 100, 100, "b")]
+    second = [record(3, 50, 5, 5), record(4, 99, 50, 50, "b"), record(5, 100, 40, 40, "c")]
+    for n, rows in enumerate([first, second]):
+        write_batch(f"{data}/counter_events.parquet", n, rows)
+        alerts = jobs.user_keyed_process(spark, data, step=100, quiet_ms=20_000, work=f"{data}/work")
+    found = [(a.event_key, a.event_seq, a.running_total) for a in alerts.collect()]
+    expected = [("a", None, 60), ("a", 3, 110), ("b", 4, 100), ("c", 5, 100), ("c", None, 100)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_jobs_continue_in_the_callers_folder(spark):
     """A second call takes only new files; a replay in them changes nothing."""
     from keytide.plans import jobs
