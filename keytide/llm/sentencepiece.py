@@ -4,7 +4,8 @@ The model file is read as a protocol buffer and rebuilt from its parts:
 normaliser, white-space marker, unigram scores or merge ranks, byte fallback.
 Where no piece of the model crosses a word boundary, each distinct word is encoded
 once per worker, in batches over native threads, and compared with what the
-original library makes of it; texts are then put together from their words.
+original library makes of it; texts are then put together from their words. Where
+the model changes characters or white space first, whole texts are compared.
 """
 
 from __future__ import annotations
@@ -195,7 +196,12 @@ class PieceTokenizer:
         split = [WORD.findall(self.normalized(t)) for t in texts]
         self._learn(set().union(*split))
         ids_of = self.cache.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, words)), np.int32) for words in split]
+        found = [np.frombuffer(b"".join(map(ids_of, words)), np.int32) for words in split]
+        if not self.plain:
+            # Words are known only after the model's own normalising: compare whole texts.
+            for mine, theirs in zip(found, self.original.encode(texts, num_threads=1), strict=True):
+                self._checked(mine.tolist(), theirs)
+        return found
 
     def _learn(self, words: set[str]) -> None:
         """Put the words into the cache. When it is full it becomes the older one, whose
@@ -222,8 +228,13 @@ class PieceTokenizer:
             raw, ends = flat.tobytes(), (4 * cuts).tolist()
             self.cache.update(zip(group, map(raw.__getitem__, map(slice, ends, [*ends[1:], len(raw)])), strict=True))
         rest = list(new - self.cache.keys())
-        for word, found in zip(rest, self.words.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(found.ids, np.int32).tobytes()
+        mine = [e.ids for e in self.words.encode_batch_fast(rest, add_special_tokens=False)]
+        if rest and self.plain:
+            # Behind a letter, the original keeps all markers of a word as they are.
+            letter, *theirs = self.original.encode(["a", *("a" + w.replace(MARKER, " ") for w in rest)], num_threads=1)
+            for a, b in zip(mine, theirs, strict=True):
+                self._checked(letter + a, b)
+        self.cache.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(rest, mine, strict=True))
 
     @staticmethod
     def _checked(mine: list[int], theirs: list[int]) -> list[int]:
