@@ -295,7 +295,8 @@ def live_checkpoint_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint the way the listing jobs read a listing table: per operator and
     state partition, the latest state version, files and bytes."""
     work = new_work_dir(spark, "live_checkpoint")
-    J.key_totals_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.key_totals_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     return checkpoint_listing_job_of(list_checkpoint(spark, f"{work}/checkpoint"))
 
 
@@ -303,5 +304,6 @@ def live_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the keyed totals stream over the record table, then read its keyed
     state back: keys and summed totals per state partition, to see skew."""
     work = new_work_dir(spark, "live_state")
-    J.key_totals_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint")
+    firsts = _first_deliveries(spark, data_dir, work)
+    J.key_totals_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     return state_partitions(spark, f"{work}/checkpoint")

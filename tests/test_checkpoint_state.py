@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytide.plans import checkpoints as P
+from keytide.plans import jobs
 from keytide.sources import checkpoint as C
 from keytide.sources.tables import first_deliveries, read_table
 from keytide.streaming import jobs as J
 
 from tables_dir import data_root
+from test_streaming import record, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,13 @@ def test_state_files_name_versions_and_ssts(spark, live):
     assert versions.count() == int(C.state_operators(spark, live).first().numPartitions)
     assert files.where(F.col("sst_file").isNotNull()).count() > 0
     assert versions.where(~F.col("content").startswith("v1\n")).count() == 0
+
+
+def test_live_jobs_count_a_record_once_whatever_key_it_comes_under(spark):
+    """Made-up records: the first is delivered again two hours later under another key."""
+    data = tempfile.mkdtemp(prefix="kt-live-")
+    write_batch(f"{data}/counter_events.parquet", 0, [record(1, 5, 0, 0), record(2, 7, 1, 1), record(1, 5, 0, 7200, "b", attempt=2)])
+    held = jobs.live_state_partitions(spark, data).agg(F.sum("keys"), F.sum("total")).first()
+    assert tuple(held) == (1, 12)
+    listed = jobs.live_checkpoint_listing(spark, data)
+    assert listed.count() > 0
