@@ -42,9 +42,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def held_out(doc_id: Column, folds: int = 5) -> Column:
+def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
     """True for the rows (one in ``folds``) that no model may learn labels from."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 0
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
 _GAP = re.compile(r"\s")

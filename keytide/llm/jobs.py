@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keytide.llm.common import read_text_table
 from keytide.llm.exact_dedup import exact_groups
+from keytide.llm.language import identify_languages
 from keytide.llm.mixing import mix_sources
 from keytide.llm.pages import page_texts
 from keytide.llm.quality import quality_scores
@@ -67,3 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_texts(read_text_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones."""
+    return identify_languages(read_text_table(spark, data_dir, "documents"))
