@@ -20,18 +20,23 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(z @ self.weights[:-1] + self.weights[-1], -50, 50)))
 
 
+def constant(share: float, width: int) -> Logistic:
+    """A curve that gives ``share`` whatever the ``width`` features say."""
+    share = min(max(share, 1e-20), 1 - 1e-15)
+    return Logistic(np.zeros(width), np.ones(width), np.append(np.zeros(width), np.log(share / (1 - share))))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50) -> Logistic:
     """Newton's method on the ridge-penalised log-likelihood.
 
-    Without rows of both classes there is nothing to separate: the result then
-    gives every row the share of class 1 (0 when there are no rows at all).
+    Without rows of both classes there is nothing to separate: every row then gets
+    the share of class 1 (0 when there are no rows at all).
     """
     x = np.asarray(x, dtype=float).reshape(len(y), -1)
     y = np.asarray(y, dtype=float)
     width = x.shape[1]
     if len(set(y.tolist())) < 2:
-        share = y.mean() if len(y) else 0.0
-        return Logistic(np.zeros(width), np.ones(width), np.append(np.zeros(width), 50.0 if share else -50.0))
+        return constant(y.mean() if len(y) else 0.0, width)
     mean, scale = x.mean(axis=0), x.std(axis=0)
     scale[scale == 0] = 1
     z = np.column_stack([(x - mean) / scale, np.ones(len(y))])

@@ -78,3 +78,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         picked = part if picked is None else picked.unionAll(part)
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id")
+
+
+def label_share(sample: DataFrame) -> float:
+    """Share of class 1 in a labelled sample; 0 without rows."""
+    return sample.agg(F.avg("y")).first()[0] or 0.0
+
+
+def finished(spark: SparkSession, pattern: str) -> str | None:
+    """A folder that matches ``pattern`` and was written to its end."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    for status in found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []:
+        return status.getPath().getParent().toString()
+    return None

@@ -15,8 +15,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytide.llm.calibrate import Logistic, fit_logistic
-from keytide.llm.common import held_out, labelled_sample, prepare
+from keytide.llm.calibrate import Logistic, constant, fit_logistic
+from keytide.llm.common import held_out, label_share, labelled_sample, prepare
 
 BLOCK = 4096
 
@@ -84,8 +84,8 @@ def fit_quality(
     The dictionaries are built from at most ``sample_blocks`` blocks of 4,096
     characters per class, taken from anywhere in two thirds of those texts; the
     other third fits the curve. Rows of the held-out fold are never used. Where a
-    class has too little text for a dictionary, every text scores the share of
-    good labels (0 without any).
+    class has too little text for a dictionary or no text for the curve, every text
+    scores the share of good labels in the sample (0 without any).
     """
     spark = prepare(documents.sparkSession)
     sample = labelled_sample(documents, labels, label, sample_rows, id_col, text_col)
@@ -98,8 +98,7 @@ def fit_quality(
     try:
         bad, good = (zstandard.train_dictionary(dictionary_bytes, texts[y], k=256, d=8).as_bytes() for y in (0, 1))
     except zstandard.ZstdError:  # too little text
-        share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
-        return QualityModel(None, fit_logistic(np.zeros((1, 2)), np.array([share])))
+        return QualityModel(None, constant(label_share(sample), 2))
     shared = spark.sparkContext.broadcast(SizeDifference(good, bad))
 
     @F.pandas_udf("array<double>")
@@ -108,7 +107,8 @@ def fit_quality(
 
     rows = sample.where(part == 0).select("y", features("text").alias("x")).toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, 2)
-    return QualityModel(shared.value, fit_logistic(x, rows["y"].to_numpy()))
+    y = rows["y"].to_numpy()
+    return QualityModel(shared.value, fit_logistic(x, y) if len(set(y)) == 2 else constant(label_share(sample), 2))
 
 
 def quality_scores(
