@@ -94,22 +94,6 @@ def event_time_timer(
     return fired.select(*keys, F.timestamp_micros("_kt_fire").alias(fire_col), out)
 
 
-def processing_time_timer(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    arrival_ts: str,
-    value: str | Column,
-    delay_seconds: float,
-    fire_col: str = "fire_ts",
-    out: str = "total",
-    *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Timers on the processing clock: set at arrival + delay, summing rows
-    that arrived by the fire time. Same computation over the arrival column."""
-    return event_time_timer(df, keys, arrival_ts, value, delay_seconds, fire_col, out, hot_rows=hot_rows)
-
-
 def period_start_ms(time_ms: Column, period_ms: int | str | Column) -> Column:
     """Start of the period holding ``time_ms``; an instant on a boundary starts
     the new period. Periods are aligned to the epoch (UTC midnight for days)."""
@@ -126,6 +110,7 @@ def cumulative_with_reset(
     period_ms: int | str,
     out: str = "total",
     tick_col: str = "tick_end_ms",
+    sign: str | None = None,
 ) -> DataFrame:
     """Cumulative totals per key that reset at every period boundary.
 
@@ -134,9 +119,13 @@ def cumulative_with_reset(
     ``out`` = sum of ``value`` over the key's rows with
     ``period_start <= time < tick_end``. ``tick_ms`` must divide ``period_ms``;
     both may name columns (per-job settings). Rows with a null time are skipped.
+
+    ``sign`` names a column with 1 for rows that count and -1 for rows taken back.
+    The result then has a column ``records`` too: how many rows ``out`` rests on.
     """
     keys = _as_list(keys)
     val = F.col(value) if isinstance(value, str) else value
+    weight = F.lit(1) if sign is None else F.col(sign)
     tick = _lit_or_col(tick_ms)
     period = _lit_or_col(period_ms)
     t = F.col(time_ms)
@@ -148,16 +137,17 @@ def cumulative_with_reset(
             period.alias("_kt_period"),
             period_start_ms(t, period).alias("_kt_pstart"),
             t.alias("_kt_t"),
-            F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint")).alias("_kt_amt"),
+            (F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint")) * weight).alias("_kt_amt"),
+            weight.alias("_kt_n"),
         )
         .withColumn("_kt_idx", F.floor((F.col("_kt_t") - F.col("_kt_pstart")) / F.col("_kt_tick")).cast("bigint"))
         .groupBy(*keys, "_kt_tick", "_kt_period", "_kt_pstart", "_kt_idx")
-        .agg(F.sum("_kt_amt").alias("_kt_amt"))
+        .agg(F.sum("_kt_amt").alias("_kt_amt"), F.sum("_kt_n").alias("_kt_n"))
     )
     # One row per key and period holding at most period/tick partial sums.
     per_period = per_tick.groupBy(*keys, "_kt_tick", "_kt_period", "_kt_pstart").agg(
         F.min("_kt_idx").alias("_kt_first"),
-        F.collect_list(F.struct(F.col("_kt_idx").alias("i"), F.col("_kt_amt").alias("a"))).alias("_kt_parts"),
+        F.collect_list(F.struct(F.col("_kt_idx").alias("i"), F.col("_kt_amt").alias("a"), F.col("_kt_n").alias("n"))).alias("_kt_parts"),
     )
     ticks = per_period.select(
         *keys,
@@ -168,14 +158,16 @@ def cumulative_with_reset(
             F.sequence(F.col("_kt_first"), (F.col("_kt_period") / F.col("_kt_tick")).cast("bigint") - F.lit(1))
         ).alias("_kt_i"),
     )
+
+    def so_far(field: str) -> Column:
+        upto = F.filter("_kt_parts", lambda p: p["i"] <= F.col("_kt_i"))
+        return F.aggregate(upto, F.lit(0).cast("bigint"), lambda acc, p: acc + p[field])
+
     return ticks.select(
         *keys,
         (F.col("_kt_pstart") + (F.col("_kt_i") + F.lit(1)) * F.col("_kt_tick")).alias(tick_col),
-        F.aggregate(
-            F.filter("_kt_parts", lambda p: p["i"] <= F.col("_kt_i")),
-            F.lit(0).cast("bigint"),
-            lambda acc, p: acc + p["a"],
-        ).alias(out),
+        so_far("a").alias(out),
+        *([] if sign is None else [so_far("n").alias("records")]),
     )
 
 

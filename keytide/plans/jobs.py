@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keytide.functions.text import tuple_text
+from keytide.functions.text import timestamp_text, tuple_text
+from keytide.operators.failures import bad_by_modulus
+from keytide.operators.keyed import first_row_fields
 from keytide.plans.checkpoints import checkpoint_listing_job_of
 from keytide.plans.records import with_budget, with_failure_time, with_local_date
 from keytide.session import new_work_dir
@@ -22,10 +24,13 @@ from keytide.sources.checkpoint import list_checkpoint, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
 from keytide.streaming.processors import ThresholdAlertProcessor
 from keytide.streaming import jobs as J
+from keytide.streaming import policies as P
 from keytide.streaming import running as R
+from keytide.streaming import slots as S
+from keytide.streaming.changes import KEYED, change_stream, first_records, record_stream
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
+from keytide.streaming.parts import standing_rows
 from keytide.streaming.processors import NO_DEDUPE
-from keytide.streaming.upsert import running_rows, seed_totals, totals_table, upsert_totals_stream
 
 
 def _source(data_dir: str) -> str:
@@ -47,37 +52,63 @@ def _first_deliveries(
 
 
 def running_sum_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per-key running sum emitted for every record as the stream reads it.
-
-    Each micro-batch is merged into a versioned per-key totals table: its new
-    first deliveries get the batch's own running sums (hot keys split across
-    tasks) plus the key's total before the batch, and are appended to the
-    output rows.
-    """
+    """Per-key running sum emitted for every record as the stream reads it."""
     work = work or new_work_dir(spark, "running_sum")
-    upsert_totals_stream(
-        spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=True
-    )
-    return running_rows(spark, f"{work}/table").select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
+    R.running_total_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint")
+    return R.result_rows(spark, f"{work}/table").select("event_seq", "event_key", "arrival_ts", "amount", "running_total")
 
 
 def cumulative_reset_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Hourly cumulative totals per key reset at UTC midnight, from a stream."""
     work = work or new_work_dir(spark, "cumulative_reset")
-    firsts = _first_deliveries(spark, data_dir, work)
-    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint")
-    table = J.cumulative_table(spark, f"{work}/ticks")
-    table.write.mode("overwrite").parquet(f"{work}/table")
-    return spark.read.parquet(f"{work}/table")
+    S.cumulative_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint")
+    return S.cumulative_table(spark, f"{work}/table")
 
 
 def stream_cumulative_reset(spark: SparkSession, data_dir: str, late_ms: int = 5_000, work: str | None = None) -> DataFrame:
     """As ``cumulative_reset_job``, dropping rows behind the processing-clock
     watermark (event time at or before arrival minus five seconds)."""
     work = work or new_work_dir(spark, "stream_cumulative_reset")
-    firsts = _first_deliveries(spark, data_dir, work)
-    J.cumulative_stream(spark, firsts, f"{work}/ticks", f"{work}/checkpoint", drop_late_ms=late_ms)
-    return J.cumulative_table(spark, f"{work}/ticks")
+    S.cumulative_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", drop_late=True, delay_ms=late_ms)
+    return S.cumulative_table(spark, f"{work}/table")
+
+
+def day_close_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each key's daily total as published when the day closed, and as corrected by the
+    records that came later."""
+    work = work or new_work_dir(spark, "day_close")
+    S.day_close_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint")
+    return S.day_totals(spark, f"{work}/table")
+
+
+def midnight_clear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of every record since the processing clock's last midnight, with the
+    clock's text. Each key's sums at midnight are written beside it; the run leaves no checkpoint."""
+    work = new_work_dir(spark, "midnight_clear")
+    with J.transient_checkpoint(spark) as checkpoint:
+        R.running_total_stream(
+            spark,
+            _source(data_dir),
+            f"{work}/table",
+            checkpoint,
+            ["event_key", "arrival_day"],
+            prepare=lambda rows: rows.withColumn("arrival_day", F.to_date("arrival_ts")),
+            period="arrival_day",
+        )
+    sums = R.key_totals(spark, f"{work}/table", "event_key string, arrival_day date")
+    over = F.col("arrival_day") < F.lit(sums.agg(F.max("arrival_day")).first()[0])
+    sums.where(over).select("event_key", "arrival_day", "total").write.parquet(f"{work}/midnight_sums")
+    rows = R.result_rows(spark, f"{work}/table")
+    return rows.select("event_seq", "event_key", F.date_format("arrival_ts", "HH:mm:ss").alias("clock"), "running_total")
+
+
+def restart_policy_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Good records of every job until its own restart policy gives up, with the attempt
+    that handled them."""
+    work = work or new_work_dir(spark, "restart_policy")
+    policies = read_table(spark, data_dir, "job_configs")
+    P.restart_policy_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", policies)
+    return P.passed_records(spark, f"{work}/table")
 
 
 def stream_event_timer_totals(spark: SparkSession, data_dir: str, delay_ms: int = 5_000, work: str | None = None) -> DataFrame:
@@ -93,18 +124,23 @@ def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, horizon_m
     """Each record's earliest delivery, with de-duplication state kept for
     fifteen minutes of arrival time."""
     work = work or new_work_dir(spark, "stream_dedupe")
-    _first_deliveries(spark, data_dir, work, horizon_ms=horizon_ms)
-    return spark.read.parquet(f"{work}/firsts").select(*J.RECORD_COLUMNS)
+    change_stream(spark, _source(data_dir), f"{work}/changes", f"{work}/checkpoint", horizon_ms=horizon_ms)
+    return first_records(spark, f"{work}/changes")
 
 
 def checkpointed_stamp_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Good records stamped with their processing time as text; bad records
-    (amount divisible by 30) go to the quarantine output."""
+    (amount divisible by 30) are set aside with their error text."""
     work = work or new_work_dir(spark, "checkpointed_stamp")
-    firsts = _first_deliveries(spark, data_dir, work)
-    J.stamp_and_quarantine_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
-    out = spark.read.schema(J.STAMPED_SCHEMA).parquet(f"{work}/out")
-    return out.where(F.col("output") == "main").select("event_seq", "event_key", "amount", "processed_at")
+    bad = bad_by_modulus("amount", 30)
+    error = F.replace(F.lit("Bad data [%d]..."), F.lit("%d"), F.col("amount").cast("string"))
+
+    def stamped(records: DataFrame) -> DataFrame:
+        time, text = F.when(~bad, timestamp_text("arrival_ts")), F.when(bad, error)
+        return records.select("event_seq", "event_key", "amount", time.alias("processed_at"), text.alias("error"))
+
+    record_stream(spark, _source(data_dir), f"{work}/out", f"{work}/checkpoint", stamped, columns=KEYED)
+    return standing_rows(spark, f"{work}/out").where("error is null").select("event_seq", "event_key", "amount", "processed_at")
 
 
 def ingest_validate_quarantine(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -137,48 +173,42 @@ def _old_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return old.select("event_key", "total"), as_of_us
 
 
+def _ids_before(spark: SparkSession, data_dir: str, as_of_us: int) -> DataFrame:
+    """Ids delivered before an instant: the old version has counted them."""
+    return read_table(spark, data_dir, "counter_events").where(F.col("arrival_ts") < F.timestamp_micros(F.lit(as_of_us))).select("event_seq")
+
+
 def carry_state_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A changed job version started from the old version's per-key totals,
     continued with the records that arrived after the old checkpoint."""
     work = new_work_dir(spark, "carry_state")
     old, as_of = _old_state(spark, data_dir)
-    # Ids delivered before the old checkpoint count as seen, so all of them are read.
-    firsts = _first_deliveries(spark, data_dir, work)
-    J.key_totals_stream(
-        spark, firsts, f"{work}/out", f"{work}/checkpoint", initial_totals=old, since_us=as_of, horizon_ms=NO_DEDUPE
-    )
-    new = J.key_totals_table(spark, f"{work}/out")
-    carried = old.groupBy(F.struct("event_key").alias("_k")).agg(
-        F.coalesce(F.sum("total"), F.lit(0).cast("bigint")).alias("carried_total")
-    )
-    now = new.select(F.struct("event_key").alias("_k"), F.col("total").alias("_total"))
-    both = carried.join(now, on="_k", how="full")
-    carried_total = F.coalesce(F.col("carried_total"), F.lit(0).cast("bigint"))
-    total = F.coalesce(F.col("_total"), carried_total)
-    return both.select(
-        F.col("_k.event_key").alias("event_key"),
-        carried_total.alias("carried_total"),
-        (total - carried_total).alias("new_total"),
-        total.alias("total"),
+    R.seed_totals(spark, f"{work}/table", old)
+    counted = _ids_before(spark, data_dir, as_of)
+    R.running_total_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=False, since_us=as_of, counted=counted)
+    carried = old.groupBy(F.struct("event_key").alias("_k")).agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("carried_total"))
+    now = R.key_totals(spark, f"{work}/table").select(F.struct("event_key").alias("_k"), "total")
+    before = F.coalesce("carried_total", F.lit(0).cast("bigint"))
+    return now.join(carried, "_k", "left").select(
+        "_k.event_key", before.alias("carried_total"), (F.col("total") - before).alias("new_total"), "total"
     )
 
 
 def topology_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling per-key sum in a changed job version: its totals table starts
+    """Rolling per-key sum in a changed job version: its totals start
     from the old version's checkpointed totals, only records after the old
     checkpoint are read and added, each key keeps its first new record's event
     time, and the raw new records are written unchanged to a side output."""
     work = new_work_dir(spark, "topology_change")
     old, as_of = _old_state(spark, data_dir)
-    # Ids delivered before the old checkpoint count as seen, so all of them are read.
-    firsts = _first_deliveries(spark, data_dir, work)
-    seed_totals(f"{work}/table", old)
-    upsert_totals_stream(
-        spark, firsts, f"{work}/table", f"{work}/checkpoint", with_rows=True, since_us=as_of
-    )
+    R.seed_totals(spark, f"{work}/table", old)
+    counted = _ids_before(spark, data_dir, as_of)
+    R.running_total_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", out="rolling_total", since_us=as_of, counted=counted)
     J.raw_copy_stream(spark, _source(data_dir), f"{work}/side", f"{work}/side_checkpoint", since_us=as_of)
-    out = running_rows(spark, f"{work}/table")
-    return out.select("event_seq", "event_key", F.col("running_total").alias("rolling_total"), "first_event_ms")
+    rows = R.result_rows(spark, f"{work}/table")
+    firsts = first_row_fields(rows, ["event_key"], R.ORDER, ["event_ms"]).withColumnRenamed("event_ms", "first_event_ms")
+    by_key = rows.withColumn(firsts.columns[0], F.struct("event_key")).join(firsts, firsts.columns[0])
+    return by_key.select("event_seq", "event_key", "rolling_total", "first_event_ms")
 
 
 def stream_daily_reset_total(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -186,12 +216,13 @@ def stream_daily_reset_total(spark: SparkSession, data_dir: str, work: str | Non
     work = work or new_work_dir(spark, "stream_daily_reset")
     R.running_total_stream(
         spark,
-        _first_deliveries(spark, data_dir, work),
+        _source(data_dir),
         f"{work}/table",
         f"{work}/checkpoint",
         ["event_key", "local_date"],
         "amount",
-        prepare=lambda batch: with_local_date(batch, data_dir),
+        prepare=lambda rows: with_local_date(rows, data_dir),
+        period="local_date",
     )
     return R.result_rows(spark, f"{work}/table").select("event_seq", "event_key", "local_date", "running_total")
 
@@ -202,12 +233,13 @@ def stream_failure_budget(spark: SparkSession, data_dir: str, work: str | None =
     work = work or new_work_dir(spark, "stream_failure_budget")
     R.failure_budget_stream(
         spark,
-        _first_deliveries(spark, data_dir, work),
+        _source(data_dir),
         f"{work}/table",
         f"{work}/checkpoint",
         F.col("_bad"),
         "budget",
-        prepare=lambda batch: with_budget(batch, data_dir),
+        prepare=lambda rows: with_budget(rows, data_dir),
+        columns=P.NEEDED,
     )
     out = R.result_rows(spark, f"{work}/table")
     return out.select("event_seq", "event_key", "amount", F.col("failures_before").cast("int"), F.col("budget").cast("int"))
@@ -221,14 +253,14 @@ def stream_failure_rate(
     work = work or new_work_dir(spark, "stream_failure_rate")
     R.failure_rate_stream(
         spark,
-        _first_deliveries(spark, data_dir, work),
+        _source(data_dir),
         f"{work}/table",
         f"{work}/checkpoint",
         "_us",
         F.col("_bad"),
         interval_seconds * 1_000_000,
         max_failures,
-        prepare=lambda batch: with_failure_time(batch, data_dir),
+        prepare=lambda rows: with_failure_time(rows, data_dir),
     )
     out = R.result_rows(spark, f"{work}/table")
     return out.select("event_seq", "event_key", "arrival_ts", "failure_count", "exceeded")
@@ -237,8 +269,19 @@ def stream_failure_rate(
 def keyed_totals_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-key totals table merged from each micro-batch of the record stream."""
     work = work or new_work_dir(spark, "keyed_totals_upsert")
-    upsert_totals_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint")
-    return totals_table(spark, f"{work}/table")
+    R.running_total_stream(spark, _source(data_dir), f"{work}/table", f"{work}/checkpoint", with_rows=False)
+    return R.key_totals(spark, f"{work}/table")
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed totals job, stopped after every day of arrivals and started again from
+    its checkpoint; the result is that of one run."""
+    work = new_work_dir(spark, "resume_after_stop")
+    rows = read_table(spark, data_dir, "counter_events").withColumn("_day", F.to_date("arrival_ts"))
+    for day in [r[0] for r in rows.select("_day").distinct().orderBy("_day").collect()]:
+        rows.where(F.col("_day") == F.lit(day)).drop("_day").write.mode("append").parquet(f"{work}/source")
+        R.running_total_stream(spark, f"{work}/source", f"{work}/table", f"{work}/checkpoint", with_rows=False)
+    return R.key_totals(spark, f"{work}/table").select("event_key", "total", "records")
 
 
 def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:

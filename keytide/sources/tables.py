@@ -188,11 +188,6 @@ def first_deliveries(records: DataFrame, record_id: str = "event_seq", arrival:
     )
 
 
-def epoch_ms_to_ts(col: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
-
-
 def ts_to_epoch_ms(col: Column | str) -> Column:
     """Timestamp as whole epoch milliseconds, rounded down."""
     c = F.col(col) if isinstance(col, str) else col

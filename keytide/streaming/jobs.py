@@ -17,16 +17,17 @@ function folds them into the final table with one aggregation.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.functions.text import timestamp_text
 from keytide.operators.failures import bad_by_modulus, guard_records
-from keytide.operators.timers import cumulative_with_reset
 from keytide.operators.validation import validate_rows
+from keytide.session import new_work_dir
 from keytide.sources.tables import COUNTER_EVENTS, read_stream
 from keytide.streaming.processors import (
     DEFAULT_HORIZON_MS,
@@ -62,8 +63,8 @@ def run_to_end(writer, timeout_s: int | None = None) -> StreamingQuery:
 
 def write_sink(df: DataFrame, output: str | None, checkpoint: str | None, partition_by: str | None = None, fmt: str = "parquet"):
     """A stream's writer: appended files in ``output`` (``fmt="console"`` prints
-    rows for inspection instead). Without a checkpoint the run is transient:
-    Spark keeps its checkpoint in a temporary folder that goes when it stops."""
+    rows for inspection instead). Files need a checkpoint; ``transient_checkpoint``
+    gives one that goes when the run ends."""
     writer = df.writeStream.format(fmt).outputMode("append")
     if output is not None and fmt != "console":
         writer = writer.option("path", output)
@@ -73,6 +74,18 @@ def write_sink(df: DataFrame, output: str | None, checkpoint: str | None, partit
 
 
 
+@contextmanager
+def transient_checkpoint(spark: SparkSession) -> Iterator[str]:
+    """A new checkpoint folder on shared storage for one run, deleted when the run ends,
+    however it ends."""
+    folder = new_work_dir(spark, "transient")
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def resumable_run(
     df: DataFrame, output: str, checkpoint: str, partition_by: str | None = None, timeout_s: int | None = None
 ) -> StreamingQuery:
@@ -97,29 +110,6 @@ def _firsts(spark: SparkSession, source: str, max_files: int | None, horizon_ms:
     )
 
 
-# --- first deliveries ------------------------------------------------------------
-
-
-def first_delivery_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    horizon_ms: int | None = DEFAULT_HORIZON_MS,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Drop repeated deliveries: each record's earliest delivery passes once.
-
-    State is keyed by record key and keeps the ids seen within ``horizon_ms``
-    of arrival time; a delivery repeated later than that may pass again.
-    """
-    stream = _records(spark, source, max_files)
-    out = stream.groupBy("event_key").transformWithStateInPandas(
-        FirstDeliveryProcessor(RECORD_COLUMNS, horizon_ms), COUNTER_EVENTS, "Append", "None"
-    )
-    return resumable_run(out, output, checkpoint)
-
-
 # --- running totals ----------------------------------------------------------------
 
 RUNNING_SCHEMA = T.StructType(
@@ -226,67 +216,12 @@ def key_totals_table(spark: SparkSession, output: str) -> DataFrame:
     return latest.select("event_key", F.col("_l.total").alias("total"), F.col("_l.records").alias("records"))
 
 
-# --- cumulative totals with a reset -----------------------------------------------------
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("event_key", T.StringType()),
-        T.StructField("tick_end_ms", T.LongType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-
-
 def late_behind_clock(delay_ms: int):
     """Rows at or behind a watermark ``delay_ms`` before their own arrival."""
     arrival_ms = (F.unix_micros("arrival_ts") - F.pmod(F.unix_micros("arrival_ts"), F.lit(1000))) / F.lit(1000)
     return F.col("event_ms") <= arrival_ms.cast("bigint") - F.lit(delay_ms)
 
 
-def cumulative_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    tick_ms: int = 3_600_000,
-    period_ms: int = 86_400_000,
-    drop_late_ms: int | None = None,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Cumulative per-key totals that reset every ``period_ms``, reported on
-    every ``tick_ms``, as contributions per tick end.
-
-    Each micro-batch's rows add to the tick ends from their own tick through
-    the period end, so a micro-batch's contributions are the batch form of
-    the cumulative totals over that micro-batch alone. They are computed with
-    the batch operator inside ``foreachBatch`` and written to
-    ``<output>/batch_id=<b>`` (overwritten whole when a batch is replayed);
-    ``cumulative_table`` folds them. Nothing is kept in state, and a hot key
-    is split like any other aggregation key. Rows should be first deliveries.
-
-    With ``drop_late_ms``, rows at or behind the processing-clock watermark are
-    dropped and counted in the query's observed metric ``late_rows``.
-    """
-    stream = _records(spark, source, max_files).where(F.col("event_ms").isNotNull())
-    if drop_late_ms is not None:
-        late = late_behind_clock(drop_late_ms)
-        stream = stream.observe("late_rows", F.count_if(late).alias("late_rows")).where(~late)
-
-    def contribute(batch: DataFrame, batch_id: int) -> None:
-        deltas = cumulative_with_reset(batch, "event_key", "event_ms", "amount", tick_ms, period_ms, out="delta")
-        deltas.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(contribute).option("checkpointLocation", checkpoint)
-    return run_to_end(writer)
-
-
-def cumulative_table(spark: SparkSession, output: str) -> DataFrame:
-    """Fold tick contributions into ``(event_key, tick_end, total)``."""
-    deltas = spark.read.parquet(output).select(*[f.name for f in DELTA_SCHEMA.fields])
-    folded = deltas.groupBy("event_key", "tick_end_ms").agg(F.sum("delta").alias("total"))
-    return folded.select("event_key", F.timestamp_millis("tick_end_ms").alias("tick_end"), "total")
-
-
 # --- event-time timers ----------------------------------------------------------------
 
 TIMER_SCHEMA = T.StructType(
@@ -347,47 +282,6 @@ def raw_copy_stream(
 
 # --- guarded jobs ------------------------------------------------------------------------
 
-STAMPED_SCHEMA = T.StructType(
-    [
-        T.StructField("event_seq", T.LongType()),
-        T.StructField("event_key", T.StringType()),
-        T.StructField("amount", T.IntegerType()),
-        T.StructField("processed_at", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("output", T.StringType()),
-    ]
-)
-
-
-def stamp_and_quarantine_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    modulus: int = 30,
-    template: str = "Bad data [%d]...",
-    horizon_ms: int | None = DEFAULT_HORIZON_MS,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Stamp good records with their processing time as text and quarantine
-    bad ones with their error text, in one pass.
-
-    Output lands in ``output/output=main`` and ``output/output=quarantine``;
-    together they hold every first delivery exactly once. The checkpoint is
-    kept after the job stops, so a rerun resumes where it ended.
-    """
-    firsts = _firsts(spark, source, max_files, horizon_ms)
-    bad = bad_by_modulus("amount", modulus)
-    out = firsts.select(
-        "event_seq",
-        "event_key",
-        "amount",
-        F.when(~bad, timestamp_text("arrival_ts")).alias("processed_at"),
-        F.when(bad, F.replace(F.lit(template), F.lit("%d"), F.col("amount").cast("string"))).alias("error"),
-        F.when(bad, F.lit("quarantine")).otherwise(F.lit("main")).alias("output"),
-    )
-    return resumable_run(out, output, checkpoint, partition_by="output")
-
 
 def guarded_stream(
     spark: SparkSession,

@@ -22,6 +22,10 @@ SLOW = {
     "checkpointed_stamp_job",
     "ingest_validate_quarantine",
     "keyed_totals_upsert",
+    "resume_after_stop",
+    "day_close_job",
+    "midnight_clear_job",
+    "restart_policy_job",
 }
 
 

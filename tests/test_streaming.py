@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from keytide.plans import records
 from keytide.sources.tables import COUNTER_EVENTS
 from keytide.streaming import jobs as J
-from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
-from keytide.streaming.upsert import merge_batch, totals_table
+from keytide.streaming import running as R
+from keytide.streaming import slots as S
+from keytide.streaming.changes import KEYED, record_changes
+from keytide.streaming.dedupe import first_delivery_table_stream
 
 from tables_dir import data_root
 from oracle import assert_same
@@ -141,37 +143,39 @@ def test_stream_timers_equal_batch_over_kept_rows(spark, split_small):
 
 
 def test_stream_cumulative_equals_batch(spark, split_small):
-    first_delivery_table_stream(spark, f"{split_small}/src", f"{split_small}/fd", f"{split_small}/fd_ckpt", max_files=1)
-    J.cumulative_stream(spark, first_deliveries_glob(f"{split_small}/fd"), f"{split_small}/cu", f"{split_small}/cu_ckpt", max_files=1)
-    got = J.cumulative_table(spark, f"{split_small}/cu")
+    S.cumulative_stream(spark, f"{split_small}/src", f"{split_small}/cu", f"{split_small}/cu_ckpt", max_files=1)
+    got = S.cumulative_table(spark, f"{split_small}/cu")
     expected = records.cumulative_reset(spark, os.path.join(data_root(), "sf0.001"))
     assert_same(got.toPandas(), expected.toPandas())
 
 
+def totals_after(spark, parts):
+    """The totals table after micro-batches ``(number, deliveries)``."""
+    table = tempfile.mkdtemp(prefix="kt-upsert-")
+    merge = R.running_totals(spark, table, with_rows=False)
+    for batch_id, rows in parts:
+        merge(record_changes(rows, batch_id, f"{table}/changes", KEYED), batch_id)
+    return R.key_totals(spark, table)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_upsert_is_idempotent_and_split_independent(spark, folder):
     """Any split and order of the deliveries gives the same table, in every column."""
     data_dir = os.path.join(data_root(), folder)
     rows = spark.read.schema(COUNTER_EVENTS).parquet(f"{data_dir}/counter_events.parquet")
-    table = tempfile.mkdtemp(prefix="kt-upsert-")
     late_first = rows.where("attempt > 1 or event_seq % 7 = 0")
     parts = [late_first, *rows.exceptAll(late_first).randomSplit([0.5, 0.5], seed=3)]
-    for batch_id in (0, 1, 1, 2):
-        merge_batch(parts[batch_id], batch_id, table)
-    single = tempfile.mkdtemp(prefix="kt-upsert1-")
-    merge_batch(rows, 0, single)
-    assert_same(totals_table(spark, table).toPandas(), totals_table(spark, single).toPandas())
+    split = totals_after(spark, [(n, parts[n]) for n in (0, 1, 1, 2)])
+    assert_same(split.toPandas(), totals_after(spark, [(0, rows)]).toPandas())
 
 
 def test_an_earlier_delivery_replaces_the_counted_one(spark):
-    table = tempfile.mkdtemp(prefix="kt-upsert-")
     rows = spark.createDataFrame(
         [(1, "a", 5, 9, 2), (2, "a", 7, 4, 1), (3, "b", 1, 8, 2), (1, "a", 5, 3, 1), (3, "a", 2, 2, 1)],
         "event_seq long, event_key string, amount int, at long, attempt int",
     ).select("*", F.timestamp_seconds("at").alias("arrival_ts"), F.lit(0).cast("long").alias("event_ms"))
-    merge_batch(rows.where("attempt = 2"), 0, table)
-    merge_batch(rows.where("attempt = 1"), 1, table)
-    got = totals_table(spark, table).select("event_key", "total", "records", F.unix_seconds("last_arrival_ts")).collect()
+    totals = totals_after(spark, [(0, rows.where("attempt = 2")), (1, rows.where("attempt = 1"))])
+    got = totals.select("event_key", "total", "records", F.unix_seconds("last_arrival_ts")).collect()
     assert [tuple(r) for r in got] == [("a", 14, 3, 4)]
 
 
@@ -218,31 +222,27 @@ def test_first_delivery_stage_keeps_the_earliest_across_batches_and_keys(spark):
 
 
 def test_merged_running_rows_across_batches_and_restarts(spark):
-    from keytide.streaming.upsert import running_rows, upsert_totals_stream
-
     work = tempfile.mkdtemp(prefix="kt-rows-")
     batches = late_row_batches()
     for n, rows in enumerate(batches[:2]):
         write_batch(f"{work}/src", n, rows)
-    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True, horizon_ms=3_600_000)
+    R.running_total_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, horizon_ms=3_600_000)
     for n, rows in enumerate(batches[2:], start=2):
         write_batch(f"{work}/src", n, rows)
-    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True, horizon_ms=3_600_000)
-    out = running_rows(spark, f"{work}/table").orderBy("event_seq").collect()
+    R.running_total_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, horizon_ms=3_600_000)
+    out = R.result_rows(spark, f"{work}/table").orderBy("event_seq").collect()
     assert [(r.event_seq, r.running_total) for r in out] == [(1, 1), (2, 3), (3, 7), (4, 15), (5, 31)]
 
 
 def test_replays_count_once_however_late_they_come(spark):
-    from keytide.streaming.upsert import running_rows, upsert_totals_stream
-
     work = tempfile.mkdtemp(prefix="kt-late-replay-")
     batches = [[record(1, 5, 0, 0), record(2, 7, 1, 1)], [record(1, 5, 0, 7200, attempt=2), record(3, 1, 7200, 7200)]]
     for n, rows in enumerate(batches):
         write_batch(f"{work}/src", n, rows)
     first_delivery_table_stream(spark, f"{work}/src", f"{work}/firsts", f"{work}/first_ckpt", max_files=1)
     assert sorted(r.event_seq for r in spark.read.parquet(f"{work}/firsts").collect()) == [1, 2, 3]
-    upsert_totals_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1, with_rows=True)
-    assert [(r.event_seq, r.running_total) for r in running_rows(spark, f"{work}/table").orderBy("event_seq").collect()] == [(1, 5), (2, 12), (3, 13)]
+    R.running_total_stream(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1)
+    assert [(r.event_seq, r.running_total) for r in R.result_rows(spark, f"{work}/table").orderBy("event_seq").collect()] == [(1, 5), (2, 12), (3, 13)]
 
 
 def test_manifest_text_must_be_one_object(spark):
