@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,7 @@ from keytide.operators.failures import bad_by_modulus, guard_records
 from keytide.operators.validation import validate_rows
 from keytide.session import new_work_dir
 from keytide.sources.tables import COUNTER_EVENTS, read_stream
+from keytide.streaming import processors
 from keytide.streaming.processors import (
     DEFAULT_HORIZON_MS,
     FirstDeliveryProcessor,
@@ -37,6 +39,10 @@ from keytide.streaming.processors import (
     TimerTotalsProcessor,
 )
 
+# Spark also unpickles processors in a worker beside its driver, which does not get the
+# files shipped to executors. So their code travels with them.
+cloudpickle.register_pickle_by_value(processors)
+
 RECORD_COLUMNS = [f.name for f in COUNTER_EVENTS.fields]
 
 

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 SEEN_SCHEMA = StructType([StructField("seq", LongType()), StructField("arrival_us", LongType())])
 TOTAL_SCHEMA = StructType([StructField("total", LongType()), StructField("records", LongType())])
@@ -30,7 +30,7 @@ RUNNING_SCHEMA = StructType(
     [StructField("total", LongType()), StructField("records", LongType()), StructField("first_event_ms", LongType())]
 )
 POINTS_SCHEMA = StructType([StructField("t", LongType()), StructField("amount", LongType())])
-LATEST_SCHEMA = StructType([StructField("arrival_ms", LongType())])
+LATEST_SCHEMA = StructType([StructField("arrival_ms", LongType()), StructField("reported", BooleanType())])
 BASE_SCHEMA = StructType([StructField("base", LongType()), StructField("clock_us", LongType())])
 
 DEFAULT_HORIZON_MS = 15 * 60 * 1000
@@ -278,9 +278,12 @@ class TimerTotalsProcessor(StatefulProcessor):
 class ThresholdAlertProcessor(StatefulProcessor):
     """Example of user keyed code: one alert row each time a key's running
     total (first deliveries, arrival order) crosses a new multiple of ``step``;
-    zero or more rows per input row. With ``quiet_ms`` a timer adds a row without
-    ``event_seq`` when no record of the key has arrived for that long. Records that
-    arrived before others already counted add to the total and leave the timer."""
+    zero or more rows per input row.
+
+    With ``quiet_ms`` there is also a row without ``event_seq`` for every time that
+    no record of the key arrived for longer than that. Silences between two records are found when the
+    second one comes, the one that lasts by a timer, so it doesn't matter which records share a
+    micro-batch. Records that arrived before others already counted add to the total only."""
 
     def __init__(self, step: int, horizon_ms: int | None = DEFAULT_HORIZON_MS, quiet_ms: int | None = None):
         self.step = step
@@ -293,6 +296,38 @@ class ThresholdAlertProcessor(StatefulProcessor):
         self.total = handle.getValueState("total", TOTAL_SCHEMA)
         self.latest = handle.getValueState("latest", LATEST_SCHEMA)
 
+    def _alerts(self, key, seqs, arrivals, totals) -> Iterator[pd.DataFrame]:
+        totals = np.asarray(totals, dtype=np.int64)
+        if not len(totals):
+            return
+        yield pd.DataFrame(
+            {
+                "event_key": [key[0]] * len(totals),
+                "event_seq": pd.array(seqs, dtype="Int64"),
+                "arrival_ts": pd.to_datetime(arrivals, utc=True),
+                "running_total": totals,
+                "level": np.floor_divide(totals, self.step) * self.step,
+            }
+        )
+
+    def _silences(self, key, arrival_ms: np.ndarray, total: int, running: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Silences that the rows end; moves the timer to the last one."""
+        stored = self.latest.get()
+        latest, reported = stored if stored is not None else (None, True)
+        newer = np.full(len(arrival_ms), True) if latest is None else arrival_ms > latest
+        if not newer.any():
+            return
+        times, totals = arrival_ms[newer], running[newer]
+        if not reported:
+            earlier = running[~newer][-1] if (~newer).any() else total
+            times, totals = np.append(latest, times), np.append(earlier, totals)
+        ends = np.flatnonzero(np.diff(times) > self.quiet_ms)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(int(times[-1]) + self.quiet_ms + 1)
+        self.latest.update((int(times[-1]), False))
+        yield from self._alerts(key, [None] * len(ends), times[ends].astype("datetime64[ms]"), totals[ends])
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _gather(rows)
         if not len(frame):
@@ -307,37 +342,15 @@ class ThresholdAlertProcessor(StatefulProcessor):
         crossed = level > previous
         self.total.update((int(running[-1]), int(records) + len(fresh)))
         if self.quiet_ms is not None:
-            arrival_ms = int(_arrival_us(fresh).max()) // 1000
-            latest = self.latest.get()
-            if latest is None or arrival_ms > latest[0]:
-                for earlier in list(self.handle.listTimers()):
-                    self.handle.deleteTimer(earlier)
-                self.handle.registerTimer(arrival_ms + self.quiet_ms)
-                self.latest.update((arrival_ms,))
-        if crossed.any():
-            hits = fresh[crossed]
-            yield pd.DataFrame(
-                {
-                    "event_key": [key[0]] * int(crossed.sum()),
-                    "event_seq": hits["event_seq"].astype("int64").to_numpy(),
-                    "arrival_ts": hits["arrival_ts"].to_numpy(),
-                    "running_total": running[crossed],
-                    "level": level[crossed] * self.step,
-                }
-            )
+            yield from self._silences(key, _arrival_us(fresh) // 1000, total, running)
+        hits = fresh[crossed]
+        yield from self._alerts(key, hits["event_seq"].astype("int64"), hits["arrival_ts"].to_numpy(), running[crossed])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         total, _ = self.total.get()
-        last = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs() - self.quiet_ms, unit="ms", tz="UTC")
-        yield pd.DataFrame(
-            {
-                "event_key": [key[0]],
-                "event_seq": pd.array([None], dtype="Int64"),
-                "arrival_ts": [last],
-                "running_total": [int(total)],
-                "level": [int(total) // self.step * self.step],
-            }
-        )
+        latest, _ = self.latest.get()
+        self.latest.update((latest, True))
+        yield from self._alerts(key, [None], np.array([latest], dtype="datetime64[ms]"), [total])
 
     def close(self) -> None:
         pass

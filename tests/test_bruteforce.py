@@ -3,10 +3,13 @@ rows."""
 
 import datetime as dt
 import os
+import tempfile
 import unicodedata
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keytide.plans import jobs, records
 
@@ -62,18 +65,32 @@ def test_late_drops_against_a_loop(spark, data_dir):
     assert got == dict(dropped)
 
 
-def test_threshold_alerts_against_a_loop(spark):
-    data_dir = os.path.join(data_root(), "sf0.001")
-    step = 50_000
-    totals = defaultdict(int)
-    expected = set()
-    for seq, key, amount in first_rows(data_dir, "event_seq, event_key, amount"):
+@pytest.mark.parametrize("parts", [1, 3])
+def test_threshold_alerts_against_a_loop(spark, parts):
+    """Alerts and silences are the same however many micro-batches the records come in."""
+    folder, step, quiet = os.path.join(data_root(), "sf0.001"), 5_000, 3_600_000
+    rows = first_rows(folder, "event_seq, event_key, amount, epoch_us(arrival_ts) // 1000")
+    totals, latest, expected = defaultdict(int), {}, set()
+    for seq, key, amount, ms in rows:
         before = totals[key]
+        if key in latest and ms - latest[key] > quiet:
+            expected.add((key, None, latest[key], before))
         totals[key] += amount or 0
+        latest[key] = ms
         if totals[key] // step > before // step:
-            expected.add((key, seq, totals[key], totals[key] // step * step))
-    got = {(r.event_key, r.event_seq, r.running_total, r.level) for r in jobs.user_keyed_process(spark, data_dir, step).collect()}
-    assert got == expected
+            expected.add((key, seq, ms, totals[key]))
+    alerts = len([e for e in expected if e[1] is not None])
+    expected |= {(k, None, ms, totals[k]) for k, ms in latest.items() if rows[-1][3] - ms > quiet + 1}
+    data = tempfile.mkdtemp(prefix="kt-alerts-")
+    os.makedirs(f"{data}/counter_events.parquet")
+    table = pq.read_table(f"{folder}/counter_events.parquet").sort_by("arrival_ts")
+    for n in range(parts):
+        start, end = table.num_rows * n // parts, table.num_rows * (n + 1) // parts
+        pq.write_table(table.slice(start, end - start), f"{data}/counter_events.parquet/part-{n}.parquet")
+        found = jobs.user_keyed_process(spark, data, step, quiet, f"{data}/run")
+    got = [(r.event_key, r.event_seq, r.ms, r.running_total) for r in found.withColumn("ms", F.unix_millis("arrival_ts")).collect()]
+    assert alerts > 10 and len(expected) > alerts + 10
+    assert set(got) == expected and len(got) == len(expected)
 
 
 def test_user_map_records_keeps_every_row(spark, data_dir):

@@ -7,13 +7,17 @@ from the smallest record table.
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from keytide.plans import jobs as jobs_module
 from keytide.plans import records
 from keytide.sources.tables import COUNTER_EVENTS
 from keytide.streaming import jobs as J
@@ -299,3 +303,21 @@ def test_jobs_continue_in_the_callers_folder(spark):
     assert sorted(r.running_total for r in tables["running_sum_job"].collect()) == [7, 37, 45]
     assert sorted(r.event_seq for r in tables["checkpointed_stamp_job"].collect()) == [1, 3]
     assert [(r.total, r.records) for r in tables["keyed_totals_upsert"].collect()] == [(45, 3)]
+
+
+def test_stateful_streams_run_without_an_installed_package(spark):
+    """A process that only extends ``sys.path`` runs them, from any folder."""
+    work = tempfile.mkdtemp(prefix="kt-fresh-")
+    write_batch(f"{work}/data/counter_events.parquet", 0, [record(1, 7, 1, 1), record(2, 30, 2, 2, "b")])
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(jobs_module.__file__).parents[2])!r})
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", "{work}/shared").getOrCreate())
+from keytide.plans import jobs
+print([f(spark, "{work}/data").count() for f in (jobs.user_keyed_process, jobs.stream_event_timer_totals, jobs.live_state_partitions)])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=work, env=env, capture_output=True, text=True, timeout=600)
+    assert "[0, 2, 2]" in done.stdout, done.stderr[-3000:]
