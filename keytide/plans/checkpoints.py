@@ -264,3 +264,43 @@ def uncommitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def unretained_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roots left on storage by jobs that do not retain checkpoints."""
     return unretained_checkpoints_of(files_table(spark, data_dir), read_table(spark, data_dir, "job_configs"))
+
+
+def restore_points_of(files: DataFrame) -> DataFrame:
+    """Per checkpoint root: the newest state version, the newest one that a stopped job
+    can be restored from, and how many micro-batches it then runs again.
+
+    Version v is what micro-batch v - 1 left. It restores if that batch was committed and every state
+    partition has a readable manifest for it whose SST files are all there.
+    """
+    folder = ["checkpoint_root", "operator_id", "partition_id"]
+    partitions = _partition_files(with_parts(files)).select(*folder).distinct().groupBy("checkpoint_root").agg(F.count(F.lit(1)).alias("partitions"))
+    versions = manifests(files).select(*folder, "version", "_entries")
+    newest = versions.groupBy("checkpoint_root").agg(F.max("version").alias("newest_version"))
+    needed = versions.where(F.col("_entries").isNotNull()).select(*folder, "version", F.explode_outer("_entries.dfsSstFileName").alias("dfs_file"), (F.size("_entries") == 0).alias("_whole"))
+    present = sst_files(files).select(*folder, "dfs_file", F.lit(True).alias("_present")).distinct()
+    whole = (
+        needed.join(present, [*folder, "dfs_file"], "left")
+        .groupBy(*folder, "version")
+        .agg(F.bool_and(F.col("_whole") | F.coalesce("_present", F.lit(False))).alias("_whole"))
+        .where("_whole")
+        .groupBy("checkpoint_root", "version")
+        .agg(F.count(F.lit(1)).alias("partitions"))
+    )
+    batches = files.select(
+        F.regexp_extract("path", BATCH_PATTERN, 1).alias("checkpoint_root"),
+        F.regexp_extract("path", BATCH_PATTERN, 2).alias("kind"),
+        F.regexp_extract("path", BATCH_PATTERN, 3).try_cast("bigint").alias("batch"),
+    )
+    committed = batches.where("kind = 'commits'").select("checkpoint_root", (F.col("batch") + 1).alias("version")).distinct()
+    restorable = whole.join(partitions, ["checkpoint_root", "partitions"]).join(committed, ["checkpoint_root", "version"])
+    restore = restorable.groupBy("checkpoint_root").agg(F.max("version").alias("restore_version"))
+    roots = partitions.select("checkpoint_root").join(newest, "checkpoint_root", "left").join(restore, "checkpoint_root", "left")
+    planned = roots.join(batches.where("kind = 'offsets'").select("checkpoint_root", "batch"), "checkpoint_root", "left")
+    again = F.col("batch").isNotNull() & (F.col("restore_version").isNull() | (F.col("batch") >= F.col("restore_version")))
+    return planned.groupBy("checkpoint_root", "newest_version", "restore_version").agg(F.count_if(again).alias("rerun_batches"))
+
+
+def restore_point_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each kept checkpoint can really be restored."""
+    return restore_points_of(files_table(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from keytide.functions.text import timestamp_text, tuple_text
 from keytide.operators.failures import bad_by_modulus
 from keytide.operators.keyed import first_row_fields
+from keytide.operators.records import map_or_set_aside
 from keytide.plans.checkpoints import checkpoint_listing_job_of
 from keytide.plans.records import with_budget, with_failure_time, with_local_date
 from keytide.session import new_work_dir
@@ -305,6 +306,27 @@ def tuple_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def _guard(record: dict) -> dict:
+    """Example user code: refuses missing amounts and multiples of ten."""
+    amount = record["amount"]
+    if amount is None:
+        raise ValueError("No amount")
+    if amount % 10 == 0:
+        raise ValueError(f"Bad data [{amount}]...")
+    return record
+
+
+def user_code_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User code over every record, where an exception costs one record: passed records
+    go to the main table, the others with the error's text to a quarantine table."""
+    work = new_work_dir(spark, "user_code")
+    records = first_deliveries(read_table(spark, data_dir, "counter_events").select(*KEYED)).select("event_seq", "event_key", "amount")
+    tried = map_or_set_aside(records, _guard, "event_seq long, event_key string, amount int")
+    table = F.when(F.col("error").isNull(), F.lit("main")).otherwise(F.lit("quarantine"))
+    tried.withColumn("table", table).write.partitionBy("table").parquet(f"{work}/tables")
+    return spark.read.schema("event_seq long, event_key string, amount int, error string, table string").parquet(f"{work}/tables").drop("table")
+
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("event_key", T.StringType()),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytide.sources.tables import read_table, ts_to_epoch_ms
+from keytide.sources.tables import first_deliveries, read_table, ts_to_epoch_ms
 
 TOTALS_OPERATOR = 0
 
@@ -71,3 +71,30 @@ def pending_timer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.groupBy("checkpoint_id", ahead.alias("hours_ahead")).agg(
         F.count(F.lit(1)).alias("timers"), F.count_distinct("event_key").alias("keys")
     )
+
+
+def state_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's change between neighbouring checkpoints beside the sum of the records
+    that arrived between them; a difference means that state and input disagree.
+
+    Everything is a signed contribution to a checkpoint and key, so one aggregation
+    compares both sides without a join of the keys.
+    """
+    state = totals_state(spark, data_dir).select("checkpoint_id", "event_key", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"), "as_of_ts")
+    # One row per checkpoint: a handful, however many keys there are.
+    taken = state.groupBy("checkpoint_id").agg(F.max(F.unix_micros("as_of_ts")).alias("as_of")).orderBy("checkpoint_id").collect()
+    spans = [(p["checkpoint_id"], c["checkpoint_id"], p["as_of"], c["as_of"]) for p, c in zip(taken, taken[1:])]
+    pairs = F.broadcast(spark.createDataFrame(spans, "earlier long, later long, start long, end long"))
+    none = F.lit(0).cast("bigint")
+    own = state.join(pairs, state["checkpoint_id"] == pairs["later"]).select("later", "event_key", F.col("total").alias("state_change"), none.alias("input_change"))
+    before = state.join(pairs, state["checkpoint_id"] == pairs["earlier"]).select("later", "event_key", -F.col("total"), none)
+    arrived = F.unix_micros("arrival_ts")
+    span = F.lit(None).cast("bigint")
+    for _, later, start, end in reversed(spans):
+        span = F.when((arrived >= start) & (arrived < end), F.lit(later)).otherwise(span)
+    records = first_deliveries(read_table(spark, data_dir, "counter_events").select("event_seq", "event_key", "amount", "arrival_ts", "attempt"))
+    between = records.select(span.alias("later"), "event_key", none, F.coalesce(F.col("amount"), F.lit(0)).cast("bigint")).where("later is not null")
+    sums = own.unionAll(before).unionAll(between).groupBy(F.col("later").alias("checkpoint_id"), "event_key").agg(
+        F.sum("state_change").alias("state_change"), F.sum("input_change").alias("input_change")
+    )
+    return sums.withColumn("difference", F.col("state_change") - F.col("input_change"))
