@@ -51,6 +51,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/keytide/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, path: str):
+    """The path and the file system that holds it, as Spark's own readers find them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -8,13 +8,11 @@ it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keytide.session import ROCKSDB_PROVIDER, ship_package
+from keytide.session import ROCKSDB_PROVIDER, ship_package, stored_path
 
 COUNTER_EVENTS = T.StructType(
     [
@@ -139,13 +137,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_glob(path: str) -> str:
+def stream_glob(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The file source watches a folder or a glob. A single file becomes a glob
     that matches only itself, by bracketing its last character.
     """
-    if os.path.isfile(path):
+    found, store = stored_path(spark, path)
+    if store.exists(found) and store.getFileStatus(found).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -163,7 +162,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_glob(path))
+    return reader.parquet(stream_glob(spark, path))
 
 
 def first_deliveries(records: DataFrame, record_id: str = "event_seq", arrival: str = "arrival_ts") -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytide.operators.failures import bad_by_modulus, guard_records
 from keytide.operators.validation import validate_rows
-from keytide.session import new_work_dir
+from keytide.session import new_work_dir, stored_path
 from keytide.sources.tables import COUNTER_EVENTS, read_stream
 from keytide.streaming import processors
 from keytide.streaming.processors import (
@@ -88,8 +88,8 @@ def transient_checkpoint(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, store = stored_path(spark, folder)
+        store.delete(path, True)
 
 
 def resumable_run(

@@ -11,17 +11,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PART = re.compile(r"/batch_id=(-?\d+)/part=([^/]+)$")
-
+from keytide.session import stored_path
 
-def _path(spark: SparkSession, path: str):
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+_PART = re.compile(r"/batch_id=(-?\d+)/part=([^/]+)$")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
-    found, store = _path(spark, path)
+    found, store = stored_path(spark, path)
     return store.exists(found)
 
 
@@ -37,7 +34,7 @@ class Parts:
         self._own: set[int] = set()
 
     def _versions(self, before: int | None) -> list[tuple[int, str, str]]:
-        pattern, store = _path(self.spark, f"{self.folder}/batch_id=*/part=*")
+        pattern, store = stored_path(self.spark, f"{self.folder}/batch_id=*/part=*")
         paths = [s.getPath().toString() for s in store.globStatus(pattern) or []]
         found = [(int(m[1]), m[2], p) for p in paths if (m := _PART.search(p))]
         return sorted(v for v in found if before is None or v[0] < before)
@@ -65,7 +62,7 @@ class Parts:
         kept = set(self.newest(batch_id).values())
         for number, _, path in self._versions(batch_id):
             if number in self._own and path not in kept:
-                old, store = _path(self.spark, path)
+                old, store = stored_path(self.spark, path)
                 store.delete(old, True)
 
 
