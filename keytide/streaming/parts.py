@@ -54,7 +54,8 @@ class Parts:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the parts that ``rows`` names."""
         self._forget(batch_id)
-        rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/batch_id={batch_id}")
+        # Few files for small parts, several tasks for large ones.
+        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/batch_id={batch_id}")
         self._own.add(batch_id)
 
     def _forget(self, batch_id: int) -> None:
