@@ -25,6 +25,8 @@ from keytide.functions.manifests import (
 )
 from keytide.sources.tables import read_table
 
+# A state version or its checksum file; group 1 is the version.
+VERSION_OR_CHECKSUM = r"^(?=[0-9]+\.zip$|\.[0-9]+\.zip\.crc$)\.?([0-9]+)"
 ROOT_JOB_PATTERN = r"^[a-z0-9]+://[^/]+/([^/]+)/[^/]+$"
 
 
@@ -304,3 +306,34 @@ def restore_points_of(files: DataFrame) -> DataFrame:
 def restore_point_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each kept checkpoint can really be restored."""
     return restore_points_of(files_table(spark, data_dir))
+
+
+def removable_files_of(files: DataFrame) -> DataFrame:
+    """Files that a kept checkpoint no longer needs: ``path, checkpoint_root, size_bytes``.
+
+    A root can still be restored from its newest restorable version afterwards, and files
+    written since that version stay. Roots that can't be restored keep everything.
+    """
+    folder = ["checkpoint_root", "operator_id", "partition_id"]
+    points = restore_points_of(files).where("restore_version is not null").select("checkpoint_root", "restore_version")
+    batches = files.select(
+        "path",
+        F.regexp_extract("path", BATCH_PATTERN, 1).alias("checkpoint_root"),
+        "size_bytes",
+        F.regexp_extract("path", BATCH_PATTERN, 3).try_cast("bigint").alias("batch"),
+    )
+    old_batches = batches.join(points, "checkpoint_root").where(F.col("batch") < F.col("restore_version") - 1)
+    state = _partition_files(with_parts(files)).join(points, "checkpoint_root")
+    version = F.regexp_extract("_rest", VERSION_OR_CHECKSUM, 1).try_cast("bigint")
+    old_versions = state.where(version < F.col("restore_version"))
+    kept = manifests(files).join(points.withColumnRenamed("restore_version", "version"), ["checkpoint_root", "version"])
+    kept = kept.select(*folder, F.col("_entries.dfsSstFileName").alias("_named"), F.col("modified_ts").alias("_since"))
+    tables = state.withColumn("dfs_file", sst_name(F.col("_rest"))).where(F.col("dfs_file").isNotNull()).join(kept, folder)
+    old_tables = tables.where(~F.array_contains("_named", F.col("dfs_file")) & (F.col("modified_ts") < F.col("_since")))
+    columns = ["path", "checkpoint_root", "size_bytes"]
+    return old_batches.select(*columns).unionByName(old_versions.select(*columns)).unionByName(old_tables.select(*columns)).distinct()
+
+
+def checkpoint_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint files that can go while every checkpoint stays restorable."""
+    return removable_files_of(files_table(spark, data_dir))

@@ -21,13 +21,15 @@ from keytide.operators.records import map_or_set_aside
 from keytide.plans.checkpoints import checkpoint_listing_job_of
 from keytide.plans.records import with_budget, with_failure_time, with_local_date
 from keytide.session import new_work_dir
-from keytide.sources.checkpoint import list_checkpoint, state_partitions
+from keytide.sources.checkpoint import list_checkpoint, pending_timers, state_partitions
 from keytide.sources.tables import first_deliveries, read_table, table_path
 from keytide.streaming.processors import ThresholdAlertProcessor
 from keytide.streaming import jobs as J
+from keytide.streaming import nightly as N
 from keytide.streaming import policies as P
 from keytide.streaming import running as R
 from keytide.streaming import slots as S
+from keytide.streaming import waiting as W
 from keytide.streaming.changes import KEYED, change_stream, first_records, record_stream
 from keytide.streaming.dedupe import first_deliveries_glob, first_delivery_table_stream
 from keytide.streaming.parts import standing_rows
@@ -372,3 +374,35 @@ def live_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = _first_deliveries(spark, data_dir, work)
     J.key_totals_stream(spark, firsts, f"{work}/out", f"{work}/checkpoint", horizon_ms=NO_DEDUPE)
     return state_partitions(spark, f"{work}/checkpoint")
+
+
+def closed_hours_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Nightly runs that publish each key's hourly totals once the event-time watermark has
+    passed the hour. How many records each run dropped as too late is written beside them."""
+    work = work or new_work_dir(spark, "closed_hours")
+    for day, records in N.arrival_days(spark, _source(data_dir), f"{work}/days"):
+        dropped = N.closed_hours_run(spark, records, f"{work}/hours", f"{work}/checkpoint")
+        report = spark.range(1).select(F.lit(dropped).cast("bigint").alias("dropped"))
+        report.write.mode("append").parquet(f"{work}/dropped/arrival_day={day}")
+    return spark.read.schema("event_key string, hour_start timestamp, total long, records long").parquet(f"{work}/hours")
+
+
+def live_state_changes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The keys that each day's run of the keyed totals stream changed, and to what total,
+    as read from the stream's own checkpoint."""
+    work = work or new_work_dir(spark, "state_changes")
+    for day, records in N.arrival_days(spark, _source(data_dir), f"{work}/days"):
+        changed = N.key_sums_run(spark, records, f"{work}/checkpoint")
+        if changed is not None:
+            changed.write.mode("append").parquet(f"{work}/changes/arrival_day={day}")
+    rows = spark.read.schema("event_key string, total long, arrival_day date").parquet(f"{work}/changes")
+    return rows.select("arrival_day", "event_key", "total")
+
+
+def live_pending_timers(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Timers still waiting in the keyed timer stream's own checkpoint when its input ends;
+    they keep their keys' state alive."""
+    work = work or new_work_dir(spark, "pending_timers")
+    W.timer_requests(spark, _source(data_dir), f"{work}/timers", f"{work}/requests_checkpoint")
+    W.waiting_timers_stream(spark, f"{work}/timers", f"{work}/checkpoint")
+    return pending_timers(spark, f"{work}/checkpoint").select("key.event_key", "fire_ms")

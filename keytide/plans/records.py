@@ -616,3 +616,25 @@ def budget_exhausted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("arrival_ts", F.struct("arrival_ts", "event_seq")).alias("exhausted_at"),
         F.count_if(F.col("_kt_is_bad") == 0).alias("held_back"),
     )
+
+
+def version_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose sums differ between a job version that adds every delivery to 32-bit
+    totals and one that adds each record once to 64-bit totals, and why they do."""
+    rows = read_table(spark, data_dir, "counter_events").select("event_seq", "event_key", "amount", "arrival_ts", "attempt")
+    amount = F.coalesce(F.col("amount").cast("bigint"), F.lit(0))
+    order = Window.partitionBy("event_seq").orderBy("arrival_ts", "attempt")
+    first = F.row_number().over(order) == 1
+    sums = rows.select("event_key", amount.alias("amount"), first.alias("first")).groupBy("event_key").agg(
+        F.sum("amount").alias("all_total"),
+        F.sum(F.when(F.col("first"), F.col("amount")).otherwise(0)).alias("new_total"),
+    )
+    # What a 32-bit total holds after wrapping around.
+    wrapped = (F.pmod(F.col("all_total") + (1 << 31), F.lit(1 << 32)) - (1 << 31)).cast("int")
+    return sums.select(
+        "event_key",
+        wrapped.alias("old_total"),
+        "new_total",
+        (F.col("all_total") - F.col("new_total")).alias("repeated_total"),
+        (~F.col("all_total").between(-(1 << 31), (1 << 31) - 1)).alias("overflowed"),
+    ).where("old_total != new_total")

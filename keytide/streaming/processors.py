@@ -275,6 +275,43 @@ class TimerTotalsProcessor(StatefulProcessor):
         pass
 
 
+class WaitingTimersProcessor(StatefulProcessor):
+    """Keeps one timer per key and time for as long as records ask for it.
+
+    Rows ``fire_ms, records`` add to how many do; at zero the timer is deleted.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.asking = handle.getMapState("asking", "fire_ms long", "records long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = _gather(rows)
+        if len(frame):
+            asked = frame.dropna(subset=["fire_ms"]).groupby("fire_ms")["records"].sum()
+            for fire_ms, records in asked.items():
+                time = (int(fire_ms),)
+                before = self.asking.getValue(time)[0] if self.asking.containsKey(time) else 0
+                now = before + int(records)
+                if now > 0 >= before:
+                    self.handle.registerTimer(time[0])
+                elif before > 0 >= now:
+                    self.handle.deleteTimer(time[0])
+                if now:
+                    self.asking.updateValue(time, (now,))
+                elif before:
+                    self.asking.removeKey(time)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fire_ms = expiredTimerInfo.getExpiryTimeInMs()
+        self.asking.removeKey((fire_ms,))
+        yield pd.DataFrame({"event_key": [key[0]], "fire_ms": [fire_ms]})
+
+    def close(self) -> None:
+        pass
+
+
 class ThresholdAlertProcessor(StatefulProcessor):
     """Example of user keyed code: one alert row each time a key's running
     total (first deliveries, arrival order) crosses a new multiple of ``step``;

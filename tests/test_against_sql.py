@@ -26,6 +26,9 @@ SLOW = {
     "day_close_job",
     "midnight_clear_job",
     "restart_policy_job",
+    "closed_hours_job",
+    "live_state_changes",
+    "live_pending_timers",
 }
 
 

@@ -30,6 +30,7 @@ JOBS = {
     jobs.stream_daily_reset_total: "daily_reset_running_total",
     jobs.stream_failure_budget: "key_failure_budget",
     jobs.stream_failure_rate: "failure_rate_job",
+    jobs.live_pending_timers: "live_pending_timers",
 }
 
 
