@@ -26,6 +26,10 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)", re.S
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# The words of a name, also of one in camel case.
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What ends a sentence, or parts one.
+MARKS = re.compile(r"[.!?,;:\u2026\u3001\u3002](?=\s|$)")
 # Elements whose inside is never text of the page.
 RAW = {"script", "style", "title", "textarea", "iframe", "noscript", "template", "select", "svg", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -83,21 +87,26 @@ class Page:
     names: list[str] = field(default_factory=list)
     text_size: list[int] = field(default_factory=list)
     link_size: list[int] = field(default_factory=list)
+    marks: list[int] = field(default_factory=list)
     # (node, line, text): texts of one line stand in one block without a break.
     texts: list[tuple[int, int, str]] = field(default_factory=list)
 
 
 def name_kind(attrs: str) -> str:
-    """Whether the element's class, id or role names it furniture, content or neither."""
-    words = {w for m in NAMES.findall(attrs) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-    return "furniture" if words & FURNITURE_NAMES else "content" if words & CONTENT_NAMES else "none"
+    """Whether the element's class, id or role names it furniture, content or neither.
+    Names that speak for both are ``mixed`` and leave the choice to other evidence."""
+    kinds = set()
+    for name in " ".join("".join(m) for m in NAMES.findall(attrs)).split():
+        words = {w.lower() for w in WORDS.findall(name)}
+        kinds.add("furniture" if words & FURNITURE_NAMES else "content" if words & CONTENT_NAMES else "none")
+    return "mixed" if {"furniture", "content"} <= kinds else "furniture" if "furniture" in kinds else "content" if "content" in kinds else "none"
 
 
 def parse_page(source: str) -> Page:
     """Blocks and texts of a page, with the usual repairs: unclosed paragraphs, list
     items and cells end where the next begins, stray end tags are ignored. Inline
     elements belong to their block unless their name marks them as furniture."""
-    page = Page([-1], ["html"], ["none"], [0], [0])
+    page = Page([-1], ["html"], ["none"], [0], [0], [0])
     open_: list[tuple[str, int]] = [("html", 0)]  # tag, node in force
     counts: Counter = Counter()
     line = at = links = 0
@@ -109,6 +118,7 @@ def parse_page(source: str) -> Page:
             page.texts.append((node, line, piece))
             size = len(piece.strip())
             page.text_size[node] += size
+            page.marks[node] += len(MARKS.findall(piece))
             if links:
                 page.link_size[node] += size
 
@@ -157,7 +167,7 @@ def parse_page(source: str) -> Page:
         node = open_[-1][1]
         kind = name_kind(found["attrs"]) if "=" in found["attrs"] else "none"
         if block and tag != "html" or kind == "furniture":
-            for column, value in ((page.parent, node), (page.tag, tag), (page.names, kind), (page.text_size, 0), (page.link_size, 0)):
+            for column, value in ((page.parent, node), (page.tag, tag), (page.names, kind), (page.text_size, 0), (page.link_size, 0), (page.marks, 0)):
                 column.append(value)
             node = len(page.parent) - 1
         open_.append((tag, node))
@@ -167,14 +177,16 @@ def parse_page(source: str) -> Page:
     for i in range(len(page.parent) - 1, 0, -1):
         page.text_size[page.parent[i]] += page.text_size[i]
         page.link_size[page.parent[i]] += page.link_size[i]
+        page.marks[page.parent[i]] += page.marks[i]
     return page
 
 
 def looks(page: Page, i: int) -> tuple[tuple[str, object], ...]:
-    """What the model sees of a node: its tag, its name, and how much of its text is links."""
+    """What the model sees of a node: its tag, its name, how much of its text is links, how
+    long it is and how many sentence marks it has."""
     size = page.text_size[i]
     linked = page.link_size[i] / size if size else 0
-    return ("tag", page.tag[i]), ("name", page.names[i]), ("links", 0 if linked < 0.3 else 1 if linked < 0.7 else 2), ("size", min(size, 400).bit_length() // 3)
+    return ("tag", page.tag[i]), ("name", page.names[i]), ("links", 0 if linked < 0.3 else 1 if linked < 0.7 else 2), ("size", min(size, 400).bit_length() // 3), ("marks", min(page.marks[i], 3))
 
 
 def markup_labels(page: Page) -> list[int] | None:
