@@ -316,22 +316,25 @@ def removable_files_of(files: DataFrame) -> DataFrame:
     """
     folder = ["checkpoint_root", "operator_id", "partition_id"]
     points = restore_points_of(files).where("restore_version is not null").select("checkpoint_root", "restore_version")
-    batches = files.select(
+    kept = manifests(files).join(points.withColumnRenamed("restore_version", "version"), ["checkpoint_root", "version"])
+    kept = kept.select(*folder, F.col("_entries.dfsSstFileName").alias("_named"), F.col("modified_ts").alias("_since"))
+    state = state_parts(F.col("path"))
+    listed = files.select(
         "path",
-        F.regexp_extract("path", BATCH_PATTERN, 1).alias("checkpoint_root"),
         "size_bytes",
+        "modified_ts",
+        F.coalesce(state["root"], F.regexp_extract("path", BATCH_PATTERN, 1)).alias("checkpoint_root"),
+        state["operator_id"].alias("operator_id"),
+        state["partition_id"].alias("partition_id"),
         F.regexp_extract("path", BATCH_PATTERN, 3).try_cast("bigint").alias("batch"),
+        F.regexp_extract(state["rest"], VERSION_OR_CHECKSUM, 1).try_cast("bigint").alias("version"),
+        sst_name(state["rest"]).alias("dfs_file"),
     )
-    old_batches = batches.join(points, "checkpoint_root").where(F.col("batch") < F.col("restore_version") - 1)
-    state = _partition_files(with_parts(files)).join(points, "checkpoint_root")
-    version = F.regexp_extract("_rest", VERSION_OR_CHECKSUM, 1).try_cast("bigint")
-    old_versions = state.where(version < F.col("restore_version"))
-    kept = manifests(files).join(points.withColumnRenamed("restore_version", "version"), ["checkpoint_root", "version"])
-    kept = kept.select(*folder, F.col("_entries.dfsSstFileName").alias("_named"), F.col("modified_ts").alias("_since"))
-    tables = state.withColumn("dfs_file", sst_name(F.col("_rest"))).where(F.col("dfs_file").isNotNull()).join(kept, folder)
-    old_tables = tables.where(~F.array_contains("_named", F.col("dfs_file")) & (F.col("modified_ts") < F.col("_since")))
-    columns = ["path", "checkpoint_root", "size_bytes"]
-    return old_batches.select(*columns).unionByName(old_versions.select(*columns)).unionByName(old_tables.select(*columns)).distinct()
+    old_batch = F.col("batch") < F.col("restore_version") - 1
+    old_version = F.col("version") < F.col("restore_version")
+    old_table = ~F.array_contains("_named", F.col("dfs_file")) & (F.col("modified_ts") < F.col("_since"))
+    old = listed.join(points, "checkpoint_root").join(kept, folder, "left").where(old_batch | old_version | old_table)
+    return old.select("path", "checkpoint_root", "size_bytes").distinct()
 
 
 def checkpoint_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
