@@ -54,3 +54,26 @@ def test_cleanup_keeps_every_restore_point(spark):
     assert names == state | {"offsets/0", "offsets/1", "commits/0", "commits/1"}
     left = files.join(gone, "path", "left_anti")
     assert {r.restore_version for r in restore_points_of(left).collect()} == {3, None}
+
+
+def test_hours_left_by_a_run_are_published_by_the_next(spark):
+    work = tempfile.mkdtemp(prefix="kt-catching-up-")
+    dropped = []
+    for day, rows in enumerate([[(1, "a", 5, 0.5, 1), (2, "a", 1, 20, 20)], [(3, "a", 9, 0.7, 25), (4, "a", 2, 30, 30)]]):
+        write_records(spark, f"{work}/day{day}", rows)
+        dropped.append(closed_hours_run(spark, f"{work}/day{day}/*.parquet", f"{work}/hours", f"{work}/checkpoint", catching_up=day == 0))
+        # The first run leaves out the micro-batch without data.
+        assert len(spark.read.text(f"{work}/checkpoint/commits").where("value like '{%'").collect()) == (1, 3)[day]
+    assert dropped == [0, 1]
+    assert {(r.total, r.records) for r in spark.read.parquet(f"{work}/hours").collect()} == {(5, 1), (1, 1)}
+
+
+def test_changed_sums_need_no_log_of_earlier_runs(spark):
+    work = tempfile.mkdtemp(prefix="kt-sums-")
+    found = []
+    for day, rows in enumerate([[(1, "a", 5, 1, 1), (2, "b", 1, 1, 1)], [(3, "a", 0, 25, 25)]]):
+        write_records(spark, f"{work}/day{day}", rows)
+        found.append({(r.event_key, r.total) for r in key_sums_run(spark, f"{work}/day{day}/*.parquet", f"{work}/checkpoint").collect()})
+    assert found == [{("a", 5), ("b", 1)}, {("a", 5)}]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{work}/checkpoint/state")
+    assert files.where("path like '%.changelog'").isEmpty()
