@@ -5,49 +5,41 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Weights over standardised features; the last weight is the intercept."""
+    """One weight per feature, and the intercept."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
+    intercept: float
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        z = (np.asarray(x, dtype=float) - self.mean) / self.scale
-        return 1 / (1 + np.exp(-np.clip(z @ self.weights[:-1] + self.weights[-1], -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(np.asarray(x, dtype=float) @ self.weights + self.intercept, -50, 50)))
 
 
 def constant(share: float, width: int) -> Logistic:
     """A curve that gives ``share`` whatever the ``width`` features say."""
     share = min(max(share, 1e-20), 1 - 1e-15)
-    return Logistic(np.zeros(width), np.ones(width), np.append(np.zeros(width), np.log(share / (1 - share))))
+    return Logistic(np.zeros(width), float(np.log(share / (1 - share))))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50) -> Logistic:
-    """Newton's method on the ridge-penalised log-likelihood.
+def fit_logistic(rows: DataFrame, ridge: float = 1.0) -> Logistic | None:
+    """Fit on all ``rows``: ``y`` (0 or 1) and ``x``, an array of features.
 
-    Without rows of both classes there is nothing to separate: every row then gets
-    the share of class 1 (0 when there are no rows at all).
+    ``ridge`` is the penalty on the squared weights of the standardised features, against
+    the summed log-likelihood. None unless there are rows of both classes.
     """
-    x = np.asarray(x, dtype=float).reshape(len(y), -1)
-    y = np.asarray(y, dtype=float)
-    width = x.shape[1]
-    if len(set(y.tolist())) < 2:
-        return constant(y.mean() if len(y) else 0.0, width)
-    mean, scale = x.mean(axis=0), x.std(axis=0)
-    scale[scale == 0] = 1
-    z = np.column_stack([(x - mean) / scale, np.ones(len(y))])
-    w = np.zeros(width + 1)
-    penalty = np.diag([ridge] * width + [1e-6])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -50, 50)))
-        gradient = z.T @ (p - y) + penalty @ w
-        hessian = (z * (p * (1 - p))[:, None]).T @ z + penalty
-        step = np.linalg.solve(hessian, gradient)
-        w -= step
-        if np.abs(step).max() < 1e-8:
-            break
-    return Logistic(mean, scale, w)
+    points = rows.select(F.col("y").cast("double").alias("label"), array_to_vector("x").alias("features")).persist()
+    try:
+        found = points.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("label").alias("classes")).first()
+        if found["classes"] < 2:
+            return None
+        fitted = LogisticRegression(regParam=ridge / found["rows"]).fit(points)
+        return Logistic(fitted.coefficients.toArray(), fitted.intercept)
+    finally:
+        points.unpersist()

@@ -62,27 +62,23 @@ def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
     yield text[start:]
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, id_col: str, text_col: str) -> DataFrame:
-    """Up to ``rows`` labelled texts of each class outside the held-out fold.
+# Up to this many labels, every executor gets them all; beyond, the texts are shuffled to them.
+LABELS_IN_MEMORY = 4_000_000
 
-    Returns ``doc_id, y, text`` for the ids with the smallest hash, so the sample
-    is the same on every run. Only ids and labels are ranked; the texts are then
-    picked by a join with at most ``2 * rows`` ids.
-    """
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str) -> DataFrame:
+    """Every labelled text outside the held-out fold, as ``doc_id, y, text``."""
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label).cast("int").alias("y")).where(
-        F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+        F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("y").isin(0, 1)
     )
-    picked = None
-    for y in (0, 1):
-        part = known.where(F.col("y") == y).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        picked = part if picked is None else picked.unionAll(part)
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(picked), "doc_id")
+    known = known.distinct()
+    return texts.join(F.broadcast(known) if labels.count() <= LABELS_IN_MEMORY else known, "doc_id")
 
 
-def label_share(sample: DataFrame) -> float:
-    """Share of class 1 in a labelled sample; 0 without rows."""
-    return sample.agg(F.avg("y")).first()[0] or 0.0
+def label_share(labelled: DataFrame) -> float:
+    """Share of class 1 among labelled texts; 0 without rows."""
+    return labelled.agg(F.avg("y")).first()[0] or 0.0
 
 
 def finished(spark: SparkSession, pattern: str) -> str | None:

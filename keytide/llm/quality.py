@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytide.llm.calibrate import Logistic, constant, fit_logistic
-from keytide.llm.common import held_out, label_share, labelled_sample, prepare
+from keytide.llm.common import held_out, label_share, labelled_texts, prepare
 
 BLOCK = 4096
 
@@ -69,46 +69,71 @@ class QualityModel:
         return good_probability(text)
 
 
+def _dictionary(blocks: list[bytes], size: int) -> bytes | None:
+    """A dictionary of what occurs often in ``blocks``; None where they are too little text."""
+    try:
+        return zstandard.train_dictionary(size, blocks, k=256, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return None
+
+
+def fit_dictionaries(blocks: DataFrame, size: int, group_blocks: int = 2000) -> dict[int, bytes | None]:
+    """One dictionary per class ``y`` from all of its ``blocks`` (``y, id, block``).
+
+    Where a class has over ``group_blocks`` blocks, Spark builds a dictionary from every group
+    of about that many, and the dictionaries' own blocks take the place of the texts.
+    """
+
+    size_blocks = -(-size // BLOCK)
+    group_blocks = max(group_blocks, 2 * size_blocks)
+
+    def condense(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["id", "block"])
+        found = _dictionary(list(group["block"]), size) or b"".join(group["block"])
+        cut = [found[at : at + BLOCK] for at in range(0, len(found), BLOCK)]
+        number = int(group["group"].iloc[0])
+        return pd.DataFrame({"y": group["y"].iloc[0], "id": [(number << 32) + at for at in range(len(cut))], "block": cut})
+
+    most = blocks.groupBy("y").count().agg(F.max("count")).first()[0] or 0
+    while most > group_blocks:
+        groups = -(-most // group_blocks)
+        numbered = blocks.withColumn("group", F.pmod(F.xxhash64("id", F.lit(groups)), F.lit(groups)))
+        blocks = numbered.groupBy("y", "group").applyInPandas(condense, "y int, id long, block binary")
+        most = groups * size_blocks
+    rows = blocks.orderBy("id", "block").collect()
+    return {y: _dictionary([bytes(r["block"]) for r in rows if r["y"] == y], size) for y in (0, 1)}
+
+
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_rows: int = 3000,
-    sample_blocks: int = 2000,
     dictionary_bytes: int = 110_000,
 ) -> QualityModel:
-    """Fit on at most ``sample_rows`` labelled texts of each class.
+    """Fit on every labelled text outside the held-out fold.
 
-    The dictionaries are built from at most ``sample_blocks`` blocks of 4,096
-    characters per class, taken from anywhere in two thirds of those texts; the
-    other third fits the curve. Rows of the held-out fold are never used. Where a
-    class has too little text for a dictionary or no text for the curve, every text
-    scores the share of good labels in the sample (0 without any).
+    The dictionaries are built from two thirds of them, in blocks of 4,096 characters; the
+    other third fits the curve. Where a class has too little text for a dictionary or no
+    text for the curve, every text scores the share of good labels (0 without any).
     """
     spark = prepare(documents.sparkSession)
-    sample = labelled_sample(documents, labels, label, sample_rows, id_col, text_col)
+    labelled = labelled_texts(documents, labels, label, id_col, text_col)
     part = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(3))
-    blocks = sample.where(part != 0).select("y", "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))).alias("at", "block"))
-    texts = {
-        y: [r["block"].encode() for r in blocks.where(F.col("y") == y).orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(sample_blocks).select("block").collect()]
-        for y in (0, 1)
-    }
-    try:
-        bad, good = (zstandard.train_dictionary(dictionary_bytes, texts[y], k=256, d=8).as_bytes() for y in (0, 1))
-    except zstandard.ZstdError:  # too little text
-        return QualityModel(None, constant(label_share(sample), 2))
-    shared = spark.sparkContext.broadcast(SizeDifference(good, bad))
+    cut = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))).alias("at", "block")
+    blocks = labelled.where(part != 0).select("y", "doc_id", cut).select("y", F.xxhash64("doc_id", "at").alias("id"), F.col("block").cast("binary").alias("block"))
+    found = fit_dictionaries(blocks, dictionary_bytes)
+    if None in found.values():
+        return QualityModel(None, constant(label_share(labelled), 2))
+    shared = spark.sparkContext.broadcast(SizeDifference(found[1], found[0]))
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(shared.value.features(t)))
 
-    rows = sample.where(part == 0).select("y", features("text").alias("x")).toPandas()
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, 2)
-    y = rows["y"].to_numpy()
-    return QualityModel(shared.value, fit_logistic(x, y) if len(set(y)) == 2 else constant(label_share(sample), 2))
+    curve = fit_logistic(labelled.where(part == 0).select("y", features("text").alias("x")))
+    return QualityModel(shared.value, curve or constant(label_share(labelled), 2))
 
 
 def quality_scores(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytide.llm.calibrate import Logistic, constant, fit_logistic
-from keytide.llm.common import held_out, label_share, labelled_sample, prepare, slices
+from keytide.llm.common import held_out, label_share, labelled_texts, prepare, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 300_000
@@ -146,45 +147,47 @@ def fit_toxicity(
     label: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_rows: int = 5000,
     order: int = 5,
 ) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` labelled texts of each class.
+    """Fit on every labelled text outside the held-out fold.
 
     Spark counts the words of four fifths of them per class; the last fifth,
-    which the counts have not seen, fits the curve. Rows of the held-out fold
-    are never used. Unless both parts hold labels of both classes, every text scores
-    the share of toxic labels in the sample (0 without any).
+    which the counts have not seen, fits the curve. Only the counts of different runs of
+    ``order`` letters reach the driver. Unless both parts hold labels of both classes,
+    every text scores the share of toxic labels (0 without any).
     """
     spark = prepare(documents.sparkSession)
-    sample = labelled_sample(documents, labels, label, sample_rows, id_col, text_col)
+    labelled = labelled_texts(documents, labels, label, id_col, text_col)
     part = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5))
 
-    @F.pandas_udf("array<string>")
-    def words_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: WORD.findall(t.lower()))
+    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for y, texts in batch.groupby("y")["text"]:
+                counts: Counter = Counter()
+                for text in texts:
+                    for piece in slices(text):
+                        counts.update(WORD.findall(piece.lower()))
+                yield pd.DataFrame({"y": y, "word": list(counts), "n": list(counts.values())})
 
     @F.pandas_udf("array<string>")
     def grams_of(words: pd.Series) -> pd.Series:
         return words.map(lambda w: word_grams(w, order))
 
-    words = sample.where(part != 0).select("y", F.explode(words_of("text")).alias("word")).groupBy("y", "word").count()
-    counted = words.select("y", "count", F.explode(grams_of("word")).alias("gram")).groupBy("y", "gram").agg(F.sum("count").alias("n")).toPandas()
+    words = labelled.where(part != 0).select("y", "text").mapInPandas(count_words, "y int, word string, n long").groupBy("y", "word").agg(F.sum("n").alias("n"))
+    counted = words.select("y", "n", F.explode(grams_of("word")).alias("gram")).groupBy("y", "gram").agg(F.sum("n").alias("n")).toPandas()
     by_class = [Counter(dict(zip(g["gram"], g["n"].tolist(), strict=True))) for g in (counted[counted["y"] == y] for y in (0, 1))]
     ratio = fit_class_ratio(*by_class, order=order)
     if not all(by_class):
-        return ToxicityModel(ratio, constant(label_share(sample), 2))
+        return ToxicityModel(ratio, constant(label_share(labelled), 2))
     shared = spark.sparkContext.broadcast(ratio)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(likelihood_features(shared.value, t)))
 
-    rows = sample.where(part == 0).select("y", features("text").alias("x")).toPandas()
+    curve = fit_logistic(labelled.where(part == 0).select("y", features("text").alias("x")))
     shared.destroy()
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, 2)
-    y = rows["y"].to_numpy()
-    return ToxicityModel(ratio, fit_logistic(x, y) if len(set(y)) == 2 else constant(label_share(sample), 2))
+    return ToxicityModel(ratio, curve or constant(label_share(labelled), 2))
 
 
 def toxicity_scores(

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytide.llm import exact_dedup, mixing, pages, quality, repeats, sentencepiece, simhash, token_counts, toxicity
-from keytide.llm.common import slices
+from keytide.llm.common import held_out, slices
 from keytide.llm.components import connected_components
 from keytide.llm.vector_search import nearest_vectors
 
@@ -198,6 +198,23 @@ def test_held_out_accuracy(spark, job, label, least):
     assert (rows["predicted"] == rows[label]).mean() > least
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    word = F.translate(F.lpad(F.col("doc_id").cast("string"), 5, "0"), "0123456789", "abcdefghij")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id")).withColumn("text", word)
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    counted = docs.where(~held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) != 0))
+    assert {r.text for r in counted.collect()} <= set(model.ratio.grams)
+
+
+def test_quality_dictionaries_are_built_from_every_text(spark):
+    rnd = random.Random(5)
+    said = [f"{name} says the same thing over and over again, " for name in ("amber", "birch", "coral", "dune")]
+    texts = [said[i % 4] + "".join(rnd.choice("abcdefgh ") for _ in range(400)) for i in range(800)]
+    blocks = spark.createDataFrame([(y, i, (t * 3).encode()) for y in (0, 1) for i, t in enumerate(texts)], "y int, id long, block binary")
+    for found in quality.fit_dictionaries(blocks, 40_000, 200).values():
+        assert all(name in found for name in (b"amber", b"birch", b"coral", b"dune"))
+
+
 def test_main_text_of_pages():
     counts = Counter()
     model = pages.PageModel({}, ((1 / 3,) * 3,) * 3)
