@@ -3,9 +3,10 @@
 A slot, such as an hour or a day, closes once the stream's clock, the latest arrival so
 far, is ``delay_ms`` past its end. Under the table folder a micro-batch writes
 
-* ``open/batch_id=<b>``      -- what its records add to slots, closed ones left out;
-* ``published/batch_id=<b>`` -- the slots that close with it, summed over all micro-batches,
-  and the new sums of slots closed before to which it still adds something;
+* ``open/batch_id=<b>``      -- what its records add to slots that stay open after it;
+* ``published/batch_id=<b>`` -- the slots that close with it, summed over all micro-batches;
+* ``corrected/batch_id=<b>`` -- the new sums of slots closed before to which it still adds
+  something, if there are any;
 * ``clock/batch_id=<b>``     -- its clock.
 
 What was added to a slot is not read again once the slot is closed: a correction builds on
@@ -60,9 +61,9 @@ def slot_stream(
 ) -> StreamingQuery:
     """Publish sums per key and slot as slots close.
 
-    ``contribute`` turns changes (records with ``_sign``) into rows of ``event_key,
-    slot_end_ms``, the ``sums`` and ``records``, how many records they rest on. All of them
-    are added up over micro-batches; slots without records are no slots.
+    ``contribute`` turns changes (records with ``_sign``) into one row per ``event_key``
+    and ``slot_end_ms`` with the ``sums`` and ``records``, how many records they rest on. All
+    of them are added up over micro-batches; slots without records are no slots.
     """
 
     def publish(changes: DataFrame, batch_id: int) -> None:
@@ -70,19 +71,21 @@ def slot_stream(
         latest = changes.agg(F.max(ts_to_epoch_ms("arrival_ts"))).first()[0]
         now = before if latest is None else max(before, latest)
         added = contribute(changes).select(F.struct("event_key").alias("_k"), "slot_end_ms", *sums, "records").persist()
-        closed = F.col("slot_end_ms") + delay_ms <= before
-        added.where(~closed).write.mode("overwrite").parquet(f"{table}/open/batch_id={batch_id}")
-        waiting = spark.read.schema(_schema(sums, "batch_id long")).parquet(f"{table}/open").where(F.col("batch_id") <= batch_id)
-        due = _summed(waiting.where(~closed & (F.col("slot_end_ms") + delay_ms <= now)), sums)
-        late = _summed(added.where(closed), sums)
+        closed, closes = (F.col("slot_end_ms") + delay_ms <= clock for clock in (before, now))
+        due = added.where(~closed & closes)
+        if exists(spark, f"{table}/open"):
+            waiting = spark.read.schema(_schema(sums, "batch_id long")).parquet(f"{table}/open").where(F.col("batch_id") < batch_id)
+            due = _summed(due.unionByName(waiting.where(~closed & closes).drop("batch_id")), sums)
+        due.write.mode("overwrite").parquet(f"{table}/published/batch_id={batch_id}")
+        added.where(~closes).write.mode("overwrite").parquet(f"{table}/open/batch_id={batch_id}")
+        late = added.where(closed)
         low = late.agg(F.min("slot_end_ms")).first()[0]
         if low is not None:
             stands = published_slots(spark, table, sums, batch_id)
             if stands is not None:
                 touched = stands.where(F.col("slot_end_ms") >= low).join(late.select(*SLOT), SLOT, "left_semi")
                 late = _summed(late.unionByName(touched), sums)
-            due = due.unionByName(late)
-        due.write.mode("overwrite").parquet(f"{table}/published/batch_id={batch_id}")
+            late.write.mode("overwrite").parquet(f"{table}/corrected/batch_id={batch_id}")
         spark.range(1).select(F.lit(now).cast("bigint").alias("clock_ms")).write.mode("overwrite").parquet(f"{table}/clock/batch_id={batch_id}")
         added.unpersist()
 
@@ -93,10 +96,14 @@ def published_slots(spark: SparkSession, table: str, sums: Sequence[str], before
     """The latest published sums of every closed slot: ``_k, slot_end_ms``, the sums, ``records``."""
     if not exists(spark, f"{table}/published"):
         return None
-    rows = spark.read.schema(_schema(sums, "batch_id long")).parquet(f"{table}/published")
-    values = F.struct(*sums, "records")
-    rows = rows if before is None else rows.where(F.col("batch_id") < before)
-    return rows.groupBy(*SLOT).agg(F.max_by(values, "batch_id").alias("_v")).select(*SLOT, "_v.*")
+    earlier = F.lit(True) if before is None else F.col("batch_id") < before
+    published, corrected = (f"{table}/{name}" for name in ("published", "corrected"))
+    rows = spark.read.schema(_schema(sums, "batch_id long")).parquet(published).where(earlier).drop("batch_id")
+    if exists(spark, corrected):
+        again = spark.read.schema(_schema(sums, "batch_id long")).parquet(corrected).where(earlier)
+        latest = again.groupBy(*SLOT).agg(F.max_by(F.struct(*sums, "records"), "batch_id").alias("_v")).select(*SLOT, "_v.*")
+        rows = rows.join(latest.select(*SLOT), SLOT, "left_anti").unionByName(latest)
+    return rows
 
 
 def slot_rows(spark: SparkSession, table: str, sums: Sequence[str], delay_ms: int = 5_000) -> DataFrame:

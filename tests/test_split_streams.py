@@ -96,6 +96,14 @@ def test_a_day_is_published_at_its_close_and_corrected_later(spark):
     assert [(r.closed_total, r.late_records, r.corrected_total) for r in published().collect()] == [(13, 1, 13)]
 
 
+@pytest.mark.parametrize("job", [jobs.cumulative_reset_job])
+def test_hours_that_close_at_once_are_stored_once(spark, job):
+    data = tempfile.mkdtemp(prefix="kt-hours-")
+    add_records(spark, data, [(1, "a", 5, 10.0, 11.0, 1, 1), (2, "a", 7, DAY + 10.0, DAY + 11.0, 1, 1)])
+    assert job(spark, data, work=f"{data}/run").count() == 48
+    assert [spark.read.parquet(f"{data}/run/table/{name}").count() for name in ("published", "open")] == [24, 24]
+
+
 def test_jobs_stop_where_their_policy_gives_up(spark):
     data = tempfile.mkdtemp(prefix="kt-policy-")
     rows = [("none", 1, None, None), ("fixed_delay", 1, None, None), ("default", None, None, None), ("failure_rate", None, 1, 5_000)]
