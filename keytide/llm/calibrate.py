@@ -39,7 +39,9 @@ def fit_logistic(rows: DataFrame, ridge: float = 1.0) -> Logistic | None:
         found = points.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("label").alias("classes")).first()
         if found["classes"] < 2:
             return None
-        fitted = LogisticRegression(regParam=ridge / found["rows"]).fit(points)
+        # Spark averages the log-likelihood and standardises by n - 1.
+        penalty = ridge * (found["rows"] - 1) / found["rows"] ** 2
+        fitted = LogisticRegression(regParam=penalty, tol=1e-12).fit(points)
         return Logistic(fitted.coefficients.toArray(), fitted.intercept)
     finally:
         points.unpersist()
