@@ -17,6 +17,7 @@ from keytide.operators.records import (
     stamp_time,
 )
 from keytide.operators.validation import validate_rows
+from keytide.plans import records
 from keytide.sources.counter import sequence_source
 from keytide.sources.tables import COUNTER_EVENTS, keyed_scan
 
@@ -106,3 +107,15 @@ def test_keyed_scan_and_format_records(spark):
     )
     out = format_records(rows, "ts", "arrival", "amount", F.col("amount") % 30 == 0, "Bad data [%d]...", "Asia/Kolkata").first()
     assert (out.clock, out.processed_at, out.message) == ("17:30:00", "2026-03-01 12:00:05.12", "Bad data [60]...")
+
+
+@pytest.mark.parametrize("job", [records.format_record_text])
+def test_zones_come_to_the_records(spark, sf0001, job):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, usual)
+    assert "BroadcastHashJoin [event_key" in plan and "hashpartitioning(event_key" not in plan
