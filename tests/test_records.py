@@ -109,7 +109,7 @@ def test_keyed_scan_and_format_records(spark):
     assert (out.clock, out.processed_at, out.message) == ("17:30:00", "2026-03-01 12:00:05.12", "Bad data [60]...")
 
 
-@pytest.mark.parametrize("job", [records.format_record_text])
+@pytest.mark.parametrize("job", [records.format_record_text, records.daily_reset_running_total])
 def test_zones_come_to_the_records(spark, sf0001, job):
     name = "spark.sql.autoBroadcastJoinThreshold"
     usual = spark.conf.get(name)
