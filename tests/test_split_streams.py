@@ -96,7 +96,7 @@ def test_a_day_is_published_at_its_close_and_corrected_later(spark):
     assert [(r.closed_total, r.late_records, r.corrected_total) for r in published().collect()] == [(13, 1, 13)]
 
 
-@pytest.mark.parametrize("job", [jobs.cumulative_reset_job])
+@pytest.mark.parametrize("job", [jobs.cumulative_reset_job, jobs.stream_cumulative_reset])
 def test_hours_that_close_at_once_are_stored_once(spark, job):
     data = tempfile.mkdtemp(prefix="kt-hours-")
     add_records(spark, data, [(1, "a", 5, 10.0, 11.0, 1, 1), (2, "a", 7, DAY + 10.0, DAY + 11.0, 1, 1)])
