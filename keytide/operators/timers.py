@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytide.operators.keyed import DEFAULT_HOT_ROWS, _as_list, prefix_sum
@@ -126,48 +126,44 @@ def cumulative_with_reset(
     keys = _as_list(keys)
     val = F.col(value) if isinstance(value, str) else value
     weight = F.lit(1) if sign is None else F.col(sign)
-    tick = _lit_or_col(tick_ms)
-    period = _lit_or_col(period_ms)
+    # Settings that are the same for all rows don't travel with them.
+    settings = {"_kt_tick": tick_ms, "_kt_period": period_ms}
+    per_row = [c for c, setting in settings.items() if not isinstance(setting, int)]
+    tick, period = (F.col(c) if c in per_row else _lit_or_col(setting) for c, setting in settings.items())
     t = F.col(time_ms)
     per_tick = (
         df.where(t.isNotNull())
         .select(
             *keys,
-            tick.alias("_kt_tick"),
-            period.alias("_kt_period"),
-            period_start_ms(t, period).alias("_kt_pstart"),
+            *[_lit_or_col(settings[c]).alias(c) for c in per_row],
+            period_start_ms(t, period_ms).alias("_kt_pstart"),
             t.alias("_kt_t"),
             (F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint")) * weight).alias("_kt_amt"),
             weight.alias("_kt_n"),
         )
-        .withColumn("_kt_idx", F.floor((F.col("_kt_t") - F.col("_kt_pstart")) / F.col("_kt_tick")).cast("bigint"))
-        .groupBy(*keys, "_kt_tick", "_kt_period", "_kt_pstart", "_kt_idx")
+        .withColumn("_kt_idx", F.floor((F.col("_kt_t") - F.col("_kt_pstart")) / tick).cast("bigint"))
+        .groupBy(*keys, *per_row, "_kt_pstart", "_kt_idx")
         .agg(F.sum("_kt_amt").alias("_kt_amt"), F.sum("_kt_n").alias("_kt_n"))
     )
-    # One row per key and period holding at most period/tick partial sums.
-    per_period = per_tick.groupBy(*keys, "_kt_tick", "_kt_period", "_kt_pstart").agg(
-        F.min("_kt_idx").alias("_kt_first"),
-        F.collect_list(F.struct(F.col("_kt_idx").alias("i"), F.col("_kt_amt").alias("a"), F.col("_kt_n").alias("n"))).alias("_kt_parts"),
-    )
-    ticks = per_period.select(
+    # A tick's sums hold up to the next tick with rows, or the period end.
+    ordered = Window.partitionBy(*keys, *per_row, "_kt_pstart").orderBy("_kt_idx")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (period / tick).cast("bigint") - F.lit(1)
+    summed = per_tick.select(
         *keys,
-        "_kt_tick",
+        *per_row,
         "_kt_pstart",
-        "_kt_parts",
-        F.explode(
-            F.sequence(F.col("_kt_first"), (F.col("_kt_period") / F.col("_kt_tick")).cast("bigint") - F.lit(1))
-        ).alias("_kt_i"),
+        "_kt_idx",
+        F.sum("_kt_amt").over(so_far).alias("_kt_sum"),
+        F.sum("_kt_n").over(so_far).alias("_kt_records"),
+        F.least(F.lead("_kt_idx").over(ordered) - F.lit(1), last).alias("_kt_until"),
     )
-
-    def so_far(field: str) -> Column:
-        upto = F.filter("_kt_parts", lambda p: p["i"] <= F.col("_kt_i"))
-        return F.aggregate(upto, F.lit(0).cast("bigint"), lambda acc, p: acc + p[field])
-
+    ticks = summed.where(F.col("_kt_idx") <= F.col("_kt_until")).withColumn("_kt_i", F.explode(F.sequence("_kt_idx", "_kt_until")))
     return ticks.select(
         *keys,
-        (F.col("_kt_pstart") + (F.col("_kt_i") + F.lit(1)) * F.col("_kt_tick")).alias(tick_col),
-        so_far("a").alias(out),
-        *([] if sign is None else [so_far("n").alias("records")]),
+        (F.col("_kt_pstart") + (F.col("_kt_i") + F.lit(1)) * tick).alias(tick_col),
+        F.col("_kt_sum").alias(out),
+        *([] if sign is None else [F.col("_kt_records").alias("records")]),
     )
 
 

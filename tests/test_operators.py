@@ -125,6 +125,15 @@ def test_cumulative_with_reset_fills_quiet_ticks(spark):
     assert got == sorted([("a", s, t) for s, t in expected_a] + [("b", s, t) for s, t in expected_b])
 
 
+def test_cumulative_with_reset_keeps_no_lists(spark):
+    rows = cumulative_input(spark).withColumns({"tick": F.lit(5_000) + F.col("value") * 0, "period": F.lit(20_000) + F.col("value") * 0})
+    fixed = cumulative_with_reset(rows, "key", "t", "value", 5_000, 20_000)
+    named = cumulative_with_reset(rows, "key", "t", "value", "tick", "period")
+    assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, named.collect()))
+    plan = fixed._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_running_total_resets_each_period(spark):
     df = cumulative_input(spark).withColumn("period", F.floor((F.col("t") - BASE_MS) / 20_000))
     out = running_total_reset(df, "key", "period", "t", "value", "rt")
