@@ -19,7 +19,7 @@ from keytide.operators.records import (
 from keytide.operators.validation import validate_rows
 from keytide.plans import records
 from keytide.sources.counter import sequence_source
-from keytide.sources.tables import COUNTER_EVENTS, keyed_scan
+from keytide.sources.tables import COUNTER_EVENTS, first_deliveries, keyed_scan
 
 from tables_dir import data_root
 
@@ -119,3 +119,11 @@ def test_zones_come_to_the_records(spark, sf0001, job):
     finally:
         spark.conf.set(name, usual)
     assert "BroadcastHashJoin [event_key" in plan and "hashpartitioning(event_key" not in plan
+
+
+def test_records_are_not_sorted_before_they_are_dealt_out(spark):
+    rows = spark.createDataFrame([(1, 3, 1), (1, 2, 2), (1, 2, 1), (2, 9, 1), (2, None, 1)], "event_seq long, arrival_ts long, attempt int")
+    firsts = first_deliveries(rows)
+    assert sorted(map(tuple, firsts.collect())) == [(1, 2, 1), (2, 9, 1)]
+    _, below = first_deliveries(rows)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" not in below and "WindowGroupLimit" not in below
